@@ -10,8 +10,13 @@ DAY = 86400
 
 
 def event_time(epoch_seconds: Column) -> Column:
-    """Epoch seconds (double) as a timestamp, microseconds kept."""
-    return F.timestamp_seconds(epoch_seconds)
+    """Epoch seconds (double) as a timestamp, rounded to the nearest microsecond.
+
+    The scaling is done in decimal, so a value such as 1709896702.6179864 keeps its
+    microseconds (a double product would round it up).
+    """
+    micros = F.round(epoch_seconds.cast("decimal(38,9)") * F.lit(1_000_000), 0)
+    return F.timestamp_micros(micros.cast("long"))
 
 
 def floor_seconds(epoch_seconds: Column, step: int) -> Column:

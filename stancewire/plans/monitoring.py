@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..functions.json import preview_url
-from ..functions.time import DAY, HOUR, floor_seconds, ts_seconds
+from ..functions.time import DAY, HOUR, event_time, floor_seconds, ts_seconds
 from ..operators import records
 from ..operators.approx import approx_distinct, approx_quantiles
 from .feed import comment_archive, comment_landings, post_landings
@@ -22,8 +22,8 @@ def thread_comment_counts(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("comments"),
         F.count_distinct("author").alias("authors"),
         F.sum("ups").cast("bigint").alias("ups"),
-        F.timestamp_seconds(F.min("created_utc")).alias("first_created"),
-        F.timestamp_seconds(F.max("created_utc")).alias("last_created"),
+        event_time(F.min("created_utc")).alias("first_created"),
+        event_time(F.max("created_utc")).alias("last_created"),
     )
 
 
