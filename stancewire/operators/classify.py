@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ..config import LABELS, LEXICON
-from ..functions.labels import context_post, context_title, lexicon_label, prompt
+from ..functions.labels import argmax_label, context_post, context_title, prompt
+from ..functions.text import count_in, tokens
 
 
 def build_context(df: DataFrame) -> DataFrame:
@@ -41,7 +42,13 @@ class LexiconScorer:
         self.labels = labels
 
     def label(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("label", lexicon_label(F.col("prompt"), self.lexicon, self.labels))
+        counts = [f"_lexicon_{i}" for i in range(len(self.lexicon))]
+        # Tokens are computed once per row; each count reads the same array.
+        toks = df.withColumn("_tokens", tokens(F.col("prompt")))
+        counted = toks.withColumns({name: count_in(F.col("_tokens"), words)
+                                    for name, words in zip(counts, self.lexicon)})
+        labelled = counted.withColumn("label", argmax_label([F.col(c) for c in counts], self.labels))
+        return labelled.drop("_tokens", *counts)
 
 
 def label_comments(df: DataFrame, scorer=None) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from ..config import LABELS, MAX_PROMPT_TOKENS, TOKEN_PATTERN
+from ..session import ship_package
 
 # Fields the classifier reads, each with its own feature namespace.
 TEXT_FIELDS = ("title", "post", "comment")
@@ -173,6 +174,7 @@ def encode_texts(df: DataFrame, column: str, vocab: list[str],
     ``truncated`` tells whether the window cut the text. The vocabulary is broadcast once.
     """
     spark = df.sparkSession
+    ship_package(spark)
     vocab_bc = spark.sparkContext.broadcast(tuple(vocab))
 
     @F.pandas_udf(ENCODING_TYPE)

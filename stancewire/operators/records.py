@@ -125,13 +125,15 @@ def decode_messages(records: DataFrame, schema=COMMENT_MESSAGE,
     as a JSON object at all.
     """
     value = F.col("value")
-    parsed = F.from_json(value, schema)
     is_object = F.json_object_keys(value).isNotNull()
-    return records.select(
-        *[F.col(c) for c in keep],
-        *[F.when(is_object, parsed.getField(f.name)).alias(f.name) for f in schema.fields],
-        is_object.alias("_is_object"),
-    )
+    # The parsed struct comes out of a one-row generator: filters on its fields then stay
+    # above it instead of being pushed down and re-parsing the JSON once per field.
+    parsed_row = F.struct(is_object.alias("_is_object"),
+                          F.when(is_object, F.from_json(value, schema)).alias("_m"))
+    parsed = records.select(*[F.col(c) for c in keep], F.inline(F.array(parsed_row)))
+    return parsed.select(*[F.col(c) for c in keep],
+                         *[F.col("_m").getField(f.name).alias(f.name) for f in schema.fields],
+                         "_is_object")
 
 
 def message_reject_reason(is_object: Column) -> Column:

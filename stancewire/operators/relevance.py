@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ..config import DEFAULT_KEYWORDS
+from ..session import ship_package
 from ..functions.text import post_text, stem_tokens, stem_words, tokens, without_stop_words
 
 
-def tokenize_posts(posts: DataFrame) -> DataFrame:
-    """``post_id, tokens`` of title and text, lower-cased."""
-    return posts.select("post_id", tokens(post_text(F.col("title"), F.col("selftext"))).alias("tokens"))
+def tokenize_posts(posts: DataFrame, keys=("post_id",)) -> DataFrame:
+    """``post_id, tokens`` of title and text, lower-cased (``keys`` are carried along)."""
+    return posts.select(*keys, tokens(post_text(F.col("title"), F.col("selftext"))).alias("tokens"))
 
 
 def remove_stop_words(df: DataFrame, column: str = "tokens", stop_words=None) -> DataFrame:
@@ -24,14 +25,15 @@ def remove_stop_words(df: DataFrame, column: str = "tokens", stop_words=None) ->
 
 
 def stem_corpus(df: DataFrame, column: str = "tokens", output: str = "stems") -> DataFrame:
-    """Add the Porter stems of a token column."""
+    """Add the Porter stems of a token column (an Arrow-batched Python UDF)."""
+    ship_package(df.sparkSession)
     return df.withColumn(output, stem_tokens(F.col(column)))
 
 
-def post_stems(posts: DataFrame, stop_words=None) -> DataFrame:
+def post_stems(posts: DataFrame, stop_words=None, keys=("post_id",)) -> DataFrame:
     """``post_id, stems``: stems of the non-stop-word tokens of each post."""
-    toks = remove_stop_words(tokenize_posts(posts), stop_words=stop_words)
-    return stem_corpus(toks).select("post_id", "stems")
+    toks = remove_stop_words(tokenize_posts(posts, keys), stop_words=stop_words)
+    return stem_corpus(toks).select(*keys, "stems")
 
 
 def _keyword_table(keywords, stem_keywords: bool):
@@ -41,7 +43,7 @@ def _keyword_table(keywords, stem_keywords: bool):
 
 
 def match_keywords(posts: DataFrame, keywords=DEFAULT_KEYWORDS, stem_keywords: bool = True,
-                   stop_words=None) -> DataFrame:
+                   stop_words=None, keys=("post_id",)) -> DataFrame:
     """``post_id, relevant, matched``: which keywords match a stem of the post.
 
     With ``stem_keywords`` a keyword matches when its stem equals a token's stem; without,
@@ -49,11 +51,11 @@ def match_keywords(posts: DataFrame, keywords=DEFAULT_KEYWORDS, stem_keywords: b
     ``matched`` is distinct and sorted.
     """
     pairs = _keyword_table(keywords, stem_keywords)
-    stems = post_stems(posts, stop_words)
+    stems = post_stems(posts, stop_words, keys)
     hits = [F.when(F.array_contains(F.col("stems"), target), F.lit(kw)) for kw, target in pairs]
     matched = F.array_sort(F.array_distinct(F.filter(F.array(*hits), lambda x: x.isNotNull())))
-    return stems.select("post_id", matched.alias("matched")).select(
-        "post_id", (F.size("matched") > 0).alias("relevant"), "matched")
+    return stems.select(*keys, matched.alias("matched")).select(
+        *keys, (F.size("matched") > 0).alias("relevant"), "matched")
 
 
 def relevant_post_ids(posts: DataFrame, keywords=DEFAULT_KEYWORDS, stem_keywords: bool = True,

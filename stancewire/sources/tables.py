@@ -57,3 +57,27 @@ def read_messages(spark: SparkSession, fmt: str, path: str | None = None,
             "CAST(NULL AS TIMESTAMP) AS log_time", "CAST(NULL AS STRING) AS topic", "value",
         )
     raise ValueError(f"unknown message format {fmt!r}")
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
+def stream_table(spark: SparkSession, root: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landed table as a file stream with its declared schema.
+
+    A table stored as a folder of files streams file by file (in modification order); one
+    stored as a single file streams from its parent folder, filtered to that file name.
+    """
+    path = table_path(root, name)
+    reader = spark.readStream.schema(TABLES[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    parent, _, file_name = path.rpartition("/")
+    return reader.option("pathGlobFilter", file_name).parquet(parent or ".")
