@@ -116,15 +116,21 @@ def relevant_posts_unstemmed(spark: SparkSession, root: str, keywords=DEFAULT_KE
 
 
 def keyword_hits(spark: SparkSession, root: str, keywords=DEFAULT_KEYWORDS) -> DataFrame:
-    """Posts made relevant by each keyword and their share of all posts."""
+    """Posts made relevant by each keyword and their share of all posts.
+
+    One aggregate pass counts all posts and each keyword's posts together; the single
+    result row is then turned into one row per keyword.
+    """
     matched = relevance.match_keywords(_current_posts(spark, root), keywords)
-    all_posts = matched.agg(F.count(F.lit(1))).scalar()
-    hits = matched.select("post_id", F.explode("matched").alias("keyword")) \
-        .groupBy("keyword").agg(F.count(F.lit(1)).alias("posts"))
-    kw = spark.createDataFrame([(k.lower(),) for k in dict.fromkeys(keywords)], "keyword string")
-    return kw.join(hits, "keyword", "left").select(
-        "keyword", F.coalesce("posts", F.lit(0)).cast("bigint").alias("posts"),
-        F.try_divide(F.coalesce("posts", F.lit(0)).cast("double"), all_posts.cast("double")).alias("share"))
+    words = list(dict.fromkeys(k.lower() for k in keywords))
+    totals = matched.agg(F.count(F.lit(1)).alias("_all"),
+                         *[F.count(F.when(F.array_contains("matched", k), 1)).alias(f"_k{i}")
+                           for i, k in enumerate(words)])
+    per_keyword = F.array(*[F.struct(F.lit(k).alias("keyword"), F.col(f"_k{i}").alias("posts"))
+                            for i, k in enumerate(words)])
+    rows = totals.select("_all", F.inline(per_keyword))
+    return rows.select("keyword", F.col("posts").cast("bigint").alias("posts"),
+                       F.try_divide(F.col("posts").cast("double"), F.col("_all").cast("double")).alias("share"))
 
 
 def keyword_trend(spark: SparkSession, root: str, keywords=DEFAULT_KEYWORDS) -> DataFrame:
@@ -222,15 +228,29 @@ def thread_stance_summary(spark: SparkSession, root: str, scorer=None) -> DataFr
 
 
 def reply_stance_pairs(spark: SparkSession, root: str, scorer=None) -> DataFrame:
-    """Stance of replies against the stance of the comments they answer (all nine pairs)."""
-    labelled = labelled_feed_comments(spark, root, scorer).select("comment_id", "parent_id", "label")
-    parents = labelled.select(F.col("comment_id").alias("_parent_key"), F.col("label").alias("parent_label"))
-    replies = labelled.select(records.parent_comment_id(F.col("parent_id")).alias("_parent_key"),
-                              F.col("label").alias("reply_label")).where(F.col("_parent_key").isNotNull())
-    counts = replies.join(parents, "_parent_key").groupBy("parent_label", "reply_label") \
-        .agg(F.count(F.lit(1)).alias("pairs"))
+    """Stance of replies against the stance of the comments they answer (all nine pairs).
+
+    Each labelled comment is emitted twice, keyed by its own id (as a possible parent) and
+    by its parent's id (as a reply), and one grouped pass per key pairs a parent's label
+    with the label counts of its replies. Counts are combined before the shuffle, so a
+    comment with very many replies costs no more than its share of input splits.
+    """
+    labelled = labelled_feed_comments(spark, root, scorer)
+    roles = F.array(
+        F.struct(F.col("comment_id").alias("_key"), F.lit(True).alias("_parent"), F.col("label").alias("_label")),
+        F.struct(records.parent_comment_id(F.col("parent_id")).alias("_key"), F.lit(False).alias("_parent"),
+                 F.col("label").alias("_label")))
+    keyed = labelled.select(F.inline(roles)).where(F.col("_key").isNotNull())
+    per_key = keyed.groupBy("_key").agg(
+        F.max(F.when(F.col("_parent"), F.col("_label"))).alias("parent_label"),
+        *[F.count(F.when(~F.col("_parent") & (F.col("_label") == lab), 1)).alias(f"_r{i}")
+          for i, lab in enumerate(LABELS)])
+    sums = per_key.where(F.col("parent_label").isNotNull()).groupBy("parent_label").agg(
+        *[F.sum(f"_r{i}").alias(f"_r{i}") for i in range(len(LABELS))])
+    cells = sums.select("parent_label", F.inline(F.array(*[
+        F.struct(F.lit(lab).alias("reply_label"), F.col(f"_r{i}").alias("pairs")) for i, lab in enumerate(LABELS)])))
     grid = spark.createDataFrame([(p, r) for p in LABELS for r in LABELS], "parent_label string, reply_label string")
-    return grid.join(counts, ["parent_label", "reply_label"], "left").select(
+    return grid.join(cells, ["parent_label", "reply_label"], "left").select(
         "parent_label", "reply_label", F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"))
 
 
