@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+from typing import Iterator, Tuple
+
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -50,7 +52,7 @@ def _features_text(df: DataFrame) -> DataFrame:
 
 def train_classifier(examples: DataFrame, label_col: str = "stance",
                      num_features: int = 1 << 16, reg_param: float = 1.0,
-                     max_iter: int = 50) -> PipelineModel:
+                     max_iter: int = 20) -> PipelineModel:
     """Fit a three-class stance classifier on ``title, post, comment`` and a label column.
 
     Rows whose normalised label is unknown are dropped; repeats are kept. The pipeline is
@@ -115,9 +117,11 @@ def fit_wordpiece_vocab(texts: DataFrame, column: str, size: int = 30_000,
     aggregate; only the bounded top of it reaches the driver.
     """
     words = texts.select(F.explode(F.regexp_extract_all(F.lower(F.col(column)), F.lit(_PRETOKEN), 0)).alias("w"))
-    counts = words.groupBy("w").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
-    chars = (words.select(F.explode(F.split(F.col("w"), "")).alias("c")).where(F.col("c") != "")
-             .groupBy("c").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
+    all_counts = words.groupBy("w").agg(F.count(F.lit(1)).alias("n")).persist()
+    counts = all_counts.where(F.col("n") >= min_count)
+    # Character counts come from the (much smaller) table of distinct words, weighted.
+    chars = (all_counts.select(F.explode(F.split(F.col("w"), "")).alias("c"), "n").where(F.col("c") != "")
+             .groupBy("c").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
              .orderBy(F.desc("n"), "c").limit(max(0, size // 4)).collect())
     vocab = list(SPECIAL_TOKENS)
     seen = set(vocab)
@@ -131,6 +135,7 @@ def fit_wordpiece_vocab(texts: DataFrame, column: str, size: int = 30_000,
         if row["w"] not in seen:
             seen.add(row["w"])
             vocab.append(row["w"])
+    all_counts.unpersist()
     return vocab
 
 
@@ -194,3 +199,80 @@ def encode_texts(df: DataFrame, column: str, vocab: list[str],
 
     out = df.withColumn("_enc", encode(F.col(column)))
     return out.select(*[c for c in df.columns], "_enc.*")
+
+
+# ---- caller-supplied transformer -------------------------------------------------------------
+
+_SESSIONS: dict = {}
+
+
+def _onnx_session(path: str):
+    session = _SESSIONS.get(path)
+    if session is None:
+        import onnxruntime
+
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        session = onnxruntime.InferenceSession(path, options, providers=["CPUExecutionProvider"])
+        _SESSIONS[path] = session
+    return session
+
+
+class OnnxScorer:
+    """Scores prompts with a fine-tuned transformer exported to ONNX, on the executors.
+
+    The model file is shipped once with ``addFile`` and loaded once per Python worker;
+    prompts are encoded to word pieces, padded per Arrow batch and scored in batches of
+    ``batch_size``. The label is the arg-max of the logits (native expression). The graph
+    takes ``input_ids`` and ``attention_mask`` (int64, batch x length) and returns logits
+    (batch x labels) as its first output.
+    """
+
+    def __init__(self, model_path: str, vocab: list[str], max_length: int = MAX_PROMPT_TOKENS,
+                 batch_size: int = 32, labels=LABELS):
+        self.model_path = model_path
+        self.vocab = vocab
+        self.max_length = max_length
+        self.batch_size = batch_size
+        self.labels = labels
+
+    def logits(self, df: DataFrame, column: str = "prompt") -> DataFrame:
+        import os
+
+        import numpy as np
+        from pyspark import SparkFiles
+
+        spark = df.sparkSession
+        spark.sparkContext.addFile(self.model_path)
+        file_name = os.path.basename(self.model_path)
+        batch_size = self.batch_size
+        encoded = encode_texts(df, column, self.vocab, self.max_length)
+
+        @F.pandas_udf(T.ArrayType(T.DoubleType()))
+        def score(batches: Iterator[Tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+            session = _onnx_session(SparkFiles.get(file_name))
+            names = [i.name for i in session.get_inputs()]
+            for ids, masks in batches:
+                out = []
+                for start in range(0, len(ids), batch_size):
+                    chunk_ids = ids.iloc[start:start + batch_size]
+                    chunk_masks = masks.iloc[start:start + batch_size]
+                    width = max(len(x) for x in chunk_ids)
+                    id_arr = np.zeros((len(chunk_ids), width), dtype=np.int64)
+                    mask_arr = np.zeros((len(chunk_ids), width), dtype=np.int64)
+                    for row, (a, m) in enumerate(zip(chunk_ids, chunk_masks)):
+                        id_arr[row, :len(a)] = a
+                        mask_arr[row, :len(m)] = m
+                    feeds = dict(zip(names, (id_arr, mask_arr)))
+                    result = session.run(None, feeds)[0]
+                    out.extend(result.astype(np.float64).tolist())
+                yield pd.Series(out)
+
+        scored = encoded.withColumn("logits", score(F.col("input_ids"), F.col("attention_mask")))
+        return scored.drop("input_ids", "attention_mask", "n_tokens")
+
+    def label(self, df: DataFrame) -> DataFrame:
+        from ..functions.labels import decode_logits
+
+        scored = self.logits(df)
+        return scored.withColumn("label", decode_logits(F.col("logits"), self.labels))

@@ -236,16 +236,19 @@ def reply_stance_pairs(spark: SparkSession, root: str, scorer=None) -> DataFrame
     comment with very many replies costs no more than its share of input splits.
     """
     labelled = labelled_feed_comments(spark, root, scorer)
+    # Labels travel as their index, so every aggregate buffer is fixed-width (hash aggregation).
+    index = F.array_position(F.array(*[F.lit(lab) for lab in LABELS]), F.col("label")).cast("int")
     roles = F.array(
-        F.struct(F.col("comment_id").alias("_key"), F.lit(True).alias("_parent"), F.col("label").alias("_label")),
+        F.struct(F.col("comment_id").alias("_key"), F.lit(True).alias("_parent"), index.alias("_label")),
         F.struct(records.parent_comment_id(F.col("parent_id")).alias("_key"), F.lit(False).alias("_parent"),
-                 F.col("label").alias("_label")))
+                 index.alias("_label")))
     keyed = labelled.select(F.inline(roles)).where(F.col("_key").isNotNull())
     per_key = keyed.groupBy("_key").agg(
-        F.max(F.when(F.col("_parent"), F.col("_label"))).alias("parent_label"),
-        *[F.count(F.when(~F.col("_parent") & (F.col("_label") == lab), 1)).alias(f"_r{i}")
-          for i, lab in enumerate(LABELS)])
-    sums = per_key.where(F.col("parent_label").isNotNull()).groupBy("parent_label").agg(
+        F.max(F.when(F.col("_parent"), F.col("_label"))).alias("_parent_index"),
+        *[F.count(F.when(~F.col("_parent") & (F.col("_label") == i + 1), 1)).alias(f"_r{i}")
+          for i in range(len(LABELS))])
+    sums = per_key.where(F.col("_parent_index").isNotNull()).groupBy(
+        F.element_at(F.array(*[F.lit(lab) for lab in LABELS]), F.col("_parent_index")).alias("parent_label")).agg(
         *[F.sum(f"_r{i}").alias(f"_r{i}") for i in range(len(LABELS))])
     cells = sums.select("parent_label", F.inline(F.array(*[
         F.struct(F.lit(lab).alias("reply_label"), F.col(f"_r{i}").alias("pairs")) for i, lab in enumerate(LABELS)])))

@@ -78,3 +78,13 @@ def truncated_prompts(spark: SparkSession, root: str, vocab_path: str | None = N
     encoded = encode_prompts(spark, root, vocab_path, max_length)
     return encoded.where("truncated").select(
         "partition", "offset", "id", "n_tokens", (F.col("n_tokens") - F.lit(max_length)).alias("tokens_cut"))
+
+
+def score_with_external_model(spark: SparkSession, root: str, model_path: str,
+                              vocab_path: str | None = None,
+                              max_length: int = MAX_PROMPT_TOKENS) -> DataFrame:
+    """Label every valid message with a caller's fine-tuned transformer (ONNX) by arg-max,
+    keeping the logits and whether the prompt was cut to the model window."""
+    scorer = models.OnnxScorer(model_path, message_vocab(spark, root, vocab_path), max_length)
+    labelled = scorer.label(_prompts(spark, root))
+    return labelled.select("partition", "offset", "id", "logits", "truncated", "label")

@@ -1,0 +1,81 @@
+"""A tiny ONNX graph written directly in protobuf wire format, for tests only.
+
+logits = ReduceSum(float(input_ids), axis 1) * W + B, with W = [0, 1, -1] and
+B = [bias, 0, 0]: the label is index 1 when the id sum exceeds ``bias``, else index 0.
+"""
+
+from __future__ import annotations
+
+import struct
+
+
+def _varint(n: int) -> bytes:
+    out = bytearray()
+    n &= (1 << 64) - 1
+    while True:
+        byte = n & 0x7F
+        n >>= 7
+        if n:
+            out.append(byte | 0x80)
+        else:
+            out.append(byte)
+            return bytes(out)
+
+
+def _key(field: int, wire: int) -> bytes:
+    return _varint((field << 3) | wire)
+
+
+def _int(field: int, value: int) -> bytes:
+    return _key(field, 0) + _varint(value)
+
+
+def _bytes(field: int, value: bytes) -> bytes:
+    return _key(field, 2) + _varint(len(value)) + value
+
+
+def _str(field: int, value: str) -> bytes:
+    return _bytes(field, value.encode())
+
+
+def _attr_int(name: str, value: int) -> bytes:
+    return _str(1, name) + _int(20, 2) + _int(3, value)
+
+
+def _attr_ints(name: str, values) -> bytes:
+    return _str(1, name) + _int(20, 7) + b"".join(_int(8, v) for v in values)
+
+
+def _node(op: str, inputs, outputs, attrs=()) -> bytes:
+    body = b"".join(_str(1, i) for i in inputs) + b"".join(_str(2, o) for o in outputs)
+    body += _str(3, op + "_" + outputs[0]) + _str(4, op)
+    body += b"".join(_bytes(5, a) for a in attrs)
+    return body
+
+
+def _tensor(name: str, dims, values) -> bytes:
+    raw = struct.pack("<%df" % len(values), *values)
+    return b"".join(_int(1, d) for d in dims) + _int(2, 1) + _str(8, name) + _bytes(9, raw)
+
+
+def _value_info(name: str, elem_type: int, dims) -> bytes:
+    shape = b"".join(_bytes(1, _str(2, d) if isinstance(d, str) else _int(1, d)) for d in dims)
+    tensor_type = _int(1, elem_type) + _bytes(2, shape)
+    return _str(1, name) + _bytes(2, _bytes(1, tensor_type))
+
+
+def sum_threshold_model(bias: float) -> bytes:
+    nodes = [
+        _node("Cast", ["input_ids"], ["ids_f"], [_attr_int("to", 1)]),
+        _node("ReduceSum", ["ids_f"], ["total"], [_attr_ints("axes", [1]), _attr_int("keepdims", 1)]),
+        _node("MatMul", ["total", "W"], ["scaled"]),
+        _node("Add", ["scaled", "B"], ["logits"]),
+    ]
+    graph = b"".join(_bytes(1, n) for n in nodes) + _str(2, "sum_threshold")
+    graph += _bytes(5, _tensor("W", [1, 3], [0.0, 1.0, -1.0]))
+    graph += _bytes(5, _tensor("B", [3], [bias, 0.0, 0.0]))
+    graph += _bytes(11, _value_info("input_ids", 7, ["batch", "length"]))
+    graph += _bytes(11, _value_info("attention_mask", 7, ["batch", "length"]))
+    graph += _bytes(12, _value_info("logits", 1, ["batch", 3]))
+    opset = _str(1, "") + _int(2, 11)
+    return _int(1, 7) + _str(2, "tests") + _bytes(7, graph) + _bytes(8, opset)

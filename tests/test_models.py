@@ -58,3 +58,27 @@ def test_fitted_vocabulary_is_bounded(spark, small):
     vocab = models.fit_wordpiece_vocab(prompts, "prompt", size=500)
     assert len(vocab) <= 500 and vocab[:5] == list(models.SPECIAL_TOKENS)
     assert len(set(vocab)) == len(vocab)
+
+
+def test_external_model_scores_on_executors(spark, small, scratch):
+    import os
+
+    from stancewire.plans.models import message_vocab, score_with_external_model
+
+    from .onnx_graph import sum_threshold_model
+
+    vocab = message_vocab(spark, small)
+    encoded = {(r.partition, r.offset): r for r in models.encode_texts(
+        topic.build_stance_prompts(spark, small), "prompt", vocab).collect()}
+    sums = sorted(sum(r.input_ids) for r in encoded.values())
+    bias = float(sums[len(sums) // 2])
+    path = os.path.join(scratch, "stance.onnx")
+    with open(path, "wb") as fh:
+        fh.write(sum_threshold_model(bias=bias))
+    scored = score_with_external_model(spark, small, path).collect()
+    assert len(scored) == len(encoded)
+    for r in scored:
+        total = sum(encoded[(r.partition, r.offset)].input_ids)
+        assert r.logits == [bias, float(total), -float(total)]
+        assert r.label == ("with palestine" if total > bias else "neutral")
+    assert {r.label for r in scored} == {"neutral", "with palestine"}
