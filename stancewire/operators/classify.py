@@ -8,7 +8,7 @@ A scorer failure fails the task; nothing is labelled by an error message.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ..config import LABELS, LEXICON
 from ..functions.labels import argmax_label, context_post, context_title, prompt
@@ -51,6 +51,34 @@ class LexiconScorer:
         return labelled.drop("_tokens", *counts)
 
 
+def with_lexicon_counts(df: DataFrame, text: Column, output: str, lexicon=LEXICON) -> DataFrame:
+    """Add ``output``: per label, how many tokens of ``text`` are in its word list."""
+    toks = df.withColumn("_lexicon_tokens", tokens(text))
+    counts = F.array(*[count_in(F.col("_lexicon_tokens"), words) for words in lexicon])
+    return toks.withColumn(output, counts).drop("_lexicon_tokens")
+
+
+def thread_text(title: Column, selftext: Column) -> Column:
+    """Title and thread text as one string whose tokens are those of both prompt parts."""
+    return F.concat(F.coalesce(title, F.lit("")), F.lit("\n"), F.coalesce(selftext, F.lit("")))
+
+
+def reply_text(parent_content: Column, body: Column) -> Column:
+    """Parent reply and body as one string whose tokens are those of both prompt parts."""
+    return F.concat(F.coalesce(parent_content, F.lit("")), F.lit("\n"), body)
+
+
+def label_from_counts(df: DataFrame, parts: list[str], labels=LABELS) -> DataFrame:
+    """Add ``label`` from per-part lexicon count arrays.
+
+    Prompt tokens never cross the fixed separators between title, thread text, parent and
+    body, so the prompt's counts are the sums of its parts' counts. A thread's counts can
+    then be computed once per post instead of once per comment.
+    """
+    total = [sum([F.get(F.col(p), i) for p in parts[1:]], F.get(F.col(parts[0]), i)) for i in range(len(labels))]
+    return df.withColumn("label", argmax_label(total, labels))
+
+
 def label_comments(df: DataFrame, scorer=None) -> DataFrame:
     """Context, prompt and label for comment messages; the helper columns are dropped."""
     scorer = scorer or LexiconScorer()

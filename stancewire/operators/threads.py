@@ -31,11 +31,13 @@ def attach_parent(comments: DataFrame, archive: DataFrame, on_missing: str = "nu
 def attach_submission(comments: DataFrame, posts: DataFrame) -> DataFrame:
     """Add the thread's ``submission_title`` and ``submission_text``; unknown threads drop.
 
-    ``posts`` holds ``post_id, title, selftext`` unique by post id.
+    ``posts`` holds ``post_id, title, selftext`` unique by post id; any further post columns
+    (other than ``fetched_at``) are carried along.
     """
+    extra = [c for c in posts.columns if c not in ("post_id", "title", "selftext", "fetched_at")]
     starters = posts.select(F.col("post_id").alias("_post_key"),
                             F.col("title").alias("submission_title"),
-                            F.col("selftext").alias("submission_text"))
+                            F.col("selftext").alias("submission_text"), *extra)
     keyed = comments.withColumn("_post_key", thread_id(F.col("link_id")))
     return keyed.join(starters, "_post_key", "inner").drop("_post_key")
 

@@ -9,7 +9,8 @@ from ..config import DEFAULT_KEYWORDS, LABELS
 from ..functions.labels import argmax_label
 from ..operators import records, relevance, threads
 from ..operators.aggregate import hourly_stance_counts
-from ..operators.classify import label_comments
+from ..operators.classify import (label_comments, label_from_counts, reply_text, thread_text,
+                                  with_lexicon_counts)
 from ..sources.tables import read_table
 
 
@@ -146,12 +147,15 @@ def keyword_trend(spark: SparkSession, root: str, keywords=DEFAULT_KEYWORDS) ->
 # ---- ingestion ---------------------------------------------------------------------------
 
 def on_topic_comments(spark: SparkSession, root: str, communities=None,
-                      keywords=DEFAULT_KEYWORDS, stem_keywords: bool = True) -> DataFrame:
+                      keywords=DEFAULT_KEYWORDS, stem_keywords: bool = True,
+                      thread_counts: bool = False) -> DataFrame:
     """Current comments of tracked communities, complete, in on-topic threads, with context.
 
     Order of work: community and completeness filters on the comments, relevance once per
     post, then the thread join (only relevant posts), then the parent lookup against the
-    unfiltered archive. Keeps ``comment_id, parent_id, link_id`` for thread reports.
+    unfiltered archive. Keeps ``comment_id, parent_id, link_id`` for thread reports. With
+    ``thread_counts`` each row also carries ``_thread_counts``, the lexicon counts of its
+    thread's title and text, computed once per post.
     """
     archive = comment_archive(spark, root)
     names = tracked_communities(spark, root) if communities is None else communities
@@ -161,6 +165,9 @@ def on_topic_comments(spark: SparkSession, root: str, communities=None,
     on_topic = posts.join(
         relevance.relevant_post_ids(posts.select("post_id", "title", "selftext"), keywords, stem_keywords),
         "post_id", "left_semi")
+    if thread_counts:
+        on_topic = with_lexicon_counts(on_topic, thread_text(F.col("title"), F.col("selftext")),
+                                       "_thread_counts")
     with_post = threads.attach_submission(candidates, on_topic)
     return threads.attach_parent(with_post, archive.select("comment_id", "body"))
 
@@ -204,12 +211,18 @@ def publish_comment_messages(spark: SparkSession, root: str) -> DataFrame:
 # ---- stance from the feeds -------------------------------------------------------------------
 
 def labelled_feed_comments(spark: SparkSession, root: str, scorer=None) -> DataFrame:
-    """On-topic comments with their stance label (lexicon by default)."""
-    shaped = on_topic_comments(spark, root).select(
-        "comment_id", "parent_id", "link_id",
-        *[F.col(c) for c in ("created_utc", "body", "subreddit", "ups", "parent_content",
-                             "submission_title", "submission_text")])
-    return label_comments(shaped, scorer)
+    """On-topic comments with their stance label (lexicon by default).
+
+    The lexicon label is computed from part counts: the thread's title and text are counted
+    once per post, the parent and body once per comment.
+    """
+    cols = ["comment_id", "parent_id", "link_id", "created_utc", "body", "subreddit", "ups",
+            "parent_content", "submission_title", "submission_text"]
+    if scorer is not None:
+        return label_comments(on_topic_comments(spark, root).select(*cols), scorer)
+    rows = on_topic_comments(spark, root, thread_counts=True).select(*cols, "_thread_counts")
+    counted = with_lexicon_counts(rows, reply_text(F.col("parent_content"), F.col("body")), "_reply_counts")
+    return label_from_counts(counted, ["_thread_counts", "_reply_counts"]).drop("_thread_counts", "_reply_counts")
 
 
 def stance_counts_from_feed(spark: SparkSession, root: str, scorer=None) -> DataFrame:
