@@ -84,3 +84,16 @@ def label_comments(df: DataFrame, scorer=None) -> DataFrame:
     scorer = scorer or LexiconScorer()
     labelled = scorer.label(build_prompt(build_context(df)))
     return labelled.drop("title", "post", "comment", "prompt")
+
+
+def score_prompts(df: DataFrame, scorer) -> DataFrame:
+    """Add ``logits`` from a scorer that produces them (Spark ML or ONNX), prompts in ``prompt``."""
+    return scorer.logits(df)
+
+
+def decode_labels(df: DataFrame, logits_col: str = "logits", output: str = "label",
+                  labels=LABELS) -> DataFrame:
+    """Add the label of the greatest logit (ties to the lowest index; null for bad arrays)."""
+    from ..functions.labels import decode_logits
+
+    return df.withColumn(output, decode_logits(F.col(logits_col), labels))

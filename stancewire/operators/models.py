@@ -83,6 +83,14 @@ class MLlibScorer:
         self.model = model
         self.labels = labels
 
+    def logits(self, df: DataFrame) -> DataFrame:
+        """Add ``logits``: the model's raw class scores, in label order."""
+        from pyspark.ml.functions import vector_to_array
+
+        scored = self.model.transform(_features_text(df))
+        return scored.withColumn("logits", vector_to_array(F.col("_raw"))).drop(
+            "_features_text", "_words", "_tf", "_features", "_raw", "_probability", "_prediction")
+
     def predict(self, df: DataFrame, output: str = "label") -> DataFrame:
         scored = self.model.transform(_features_text(df))
         label = F.element_at(F.array(*[F.lit(x) for x in self.labels]),

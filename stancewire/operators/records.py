@@ -77,6 +77,34 @@ def filter_communities(df: DataFrame, names, column: str = "subreddit") -> DataF
     return df.where(F.lower(F.col(column)).isin(lowered))
 
 
+def split_rejects(df: DataFrame, required) -> tuple[DataFrame, DataFrame]:
+    """``(valid, rejects)`` by required non-null columns, checked in the given order.
+
+    ``required`` is a list of column names (reason ``missing_<name>``) or a mapping from
+    column name to reason. Rejects keep every column plus ``reason``, the first check that
+    failed; no row is lost or appears in both.
+    """
+    checks = required.items() if isinstance(required, dict) else [(c, f"missing_{c}") for c in required]
+    reason = None
+    for column, why in checks:
+        test = F.col(column).isNull()
+        reason = F.when(test, F.lit(why)) if reason is None else reason.when(test, F.lit(why))
+    marked = df.withColumn("reason", reason if reason is not None else F.lit(None).cast("string"))
+    return marked.where(F.col("reason").isNull()).drop("reason"), marked.where(F.col("reason").isNotNull())
+
+
+def with_event_time(df: DataFrame, seconds_col: str = "timestamp", output: str = "event_time") -> DataFrame:
+    """Add the event time of epoch seconds as a timestamp (microsecond precision)."""
+    from ..functions.time import event_time
+
+    return df.withColumn(output, event_time(F.col(seconds_col)))
+
+
+def extract_preview(df: DataFrame, column: str = "preview", output: str = "preview") -> DataFrame:
+    """Replace (or add) the preview image URL taken from a preview JSON column."""
+    return df.withColumn(output, preview_url(F.col(column)))
+
+
 def comment_reject_reason(author: Column, body: Column, post_known: Column) -> Column:
     """First failed check of a comment landing, or null when it passes."""
     return (F.when(author.isNull(), F.lit("missing_author"))

@@ -14,6 +14,11 @@ from ..session import ship_package
 from ..functions.text import post_text, stem_tokens, stem_words, tokens, without_stop_words
 
 
+def tokenize_text(df: DataFrame, column: str, output: str = "tokens") -> DataFrame:
+    """Add the lower-case word tokens of a text column (compounds with - or / kept whole)."""
+    return df.withColumn(output, tokens(F.col(column)))
+
+
 def tokenize_posts(posts: DataFrame, keys=("post_id",)) -> DataFrame:
     """``post_id, tokens`` of title and text, lower-cased (``keys`` are carried along)."""
     return posts.select(*keys, tokens(post_text(F.col("title"), F.col("selftext"))).alias("tokens"))

@@ -33,6 +33,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def publish_messages(df: DataFrame, kind: str, target: str, fmt: str = "text",
+                     options: dict | None = None) -> None:
+    """Publish a batch of shaped messages of one kind (``comments`` or ``posts``).
+
+    Each message becomes one JSON object with nulls kept, sent without a message key: to
+    the kind's topic (``fmt="kafka"``, topic from ``options`` or the kind) or as JSON lines
+    under ``target/kind``.
+    """
+    payload = to_json_messages(df)
+    if fmt == "kafka":
+        opts = dict(options or {})
+        opts.setdefault("topic", kind)
+        payload.write.format("kafka").options(**opts).save()
+        return
+    payload.write.mode("append").text(f"{target.rstrip('/')}/{kind}")
+
+
 def publish_batch(messages: DataFrame, target: str, batch_id: int, fmt: str = "text",
                   options: dict | None = None) -> bool:
     """Publish one micro-batch of messages exactly once.

@@ -71,6 +71,12 @@ def run_stance_counts(records_stream: DataFrame, sink: str, checkpoint: str,
     return started
 
 
+def run_pipeline(source: DataFrame, sink: str, checkpoint: str, trigger: str = TRIGGER_INTERVAL,
+                 **options) -> list[StreamingQuery]:
+    """The live job end to end: topic records in, hourly totals upserted (see run_stance_counts)."""
+    return run_stance_counts(source, sink, checkpoint, trigger=trigger, **options)
+
+
 def drain(queries: list[StreamingQuery]) -> None:
     """Wait for ``availableNow`` queries to finish; re-raise a failure."""
     for q in queries:
