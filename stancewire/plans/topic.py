@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..functions.time import event_time, single_precision
+from ..functions.time import HOUR, event_time, floor_timestamp, single_precision
 from ..operators import records
 from ..operators.aggregate import hourly_stance_counts
 from ..operators.approx import approx_distinct
@@ -101,3 +101,36 @@ def approx_hourly_messages(spark: SparkSession, root: str) -> DataFrame:
     valid = valid_messages(spark, root)
     return valid.groupBy(hour_start(F.col("timestamp")).alias("date"), "subreddit") \
         .agg(approx_distinct(F.col("id")).alias("comments"))
+
+
+REJECT_REASONS = ("unparseable", "missing_id", "missing_time", "missing_subreddit", "missing_body")
+
+
+def topic_reject_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour of the log: records, valid ones, rejects by reason and the rejected share.
+
+    A monitor of the live job's input: a jump in one reason points at a producer fault.
+    """
+    decoded = records.decode_messages(topic_records(spark, root), keep=("log_time",))
+    reason = records.message_reject_reason(F.col("_is_object"))
+    hours = decoded.select(floor_timestamp(F.col("log_time"), HOUR).alias("hour"), reason.alias("reason"))
+    counted = hours.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("valid"),
+        *[F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in REJECT_REASONS])
+    return counted.withColumn(
+        "reject_share", F.try_divide((F.col("records") - F.col("valid")).cast("double"), F.col("records").cast("double")))
+
+
+def late_message_rate(spark: SparkSession, root: str, delay_seconds: float = 900.0) -> DataFrame:
+    """Per community: valid messages, those the live job may drop as late, and their share.
+
+    Tells whether the 15-minute allowance suits each community's delivery delays.
+    """
+    valid = valid_messages(spark, root).select("partition", "offset", "log_time", "subreddit", "timestamp")
+    late = late_rows(valid, "log_time", "timestamp", delay_seconds).select(
+        "partition", "offset", F.lit(True).alias("_late"))
+    marked = valid.join(late, ["partition", "offset"], "left")
+    counted = marked.groupBy("subreddit").agg(F.count(F.lit(1)).alias("messages"),
+                                              F.count(F.col("_late")).alias("late"))
+    return counted.withColumn("share", F.try_divide(F.col("late").cast("double"), F.col("messages").cast("double")))
