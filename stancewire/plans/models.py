@@ -21,22 +21,46 @@ def _split_examples(spark: SparkSession, root: str):
     return examples.where(~held), examples.where(held)
 
 
+# Fitted models and vocabularies of this driver process, per application and tables root,
+# so the jobs of one session that need the same model fit it once.
+_FITTED: dict = {}
+
+
+def _session_key(spark: SparkSession, root: str, what: str):
+    return (spark.sparkContext.applicationId, root.rstrip("/"), what)
+
+
 def fit_stance_model(spark: SparkSession, root: str, model_path: str | None = None):
-    """Fit the classifier on the training part of the annotated examples; save it if asked."""
-    train, _ = _split_examples(spark, root)
-    model = models.train_classifier(train)
+    """Fit the classifier on the training part of the annotated examples; save it if asked.
+
+    The fitted pipeline is kept for the rest of the session, so jobs that score with it
+    (evaluation, counts labelled by the model) reuse it instead of fitting again.
+    """
+    key = _session_key(spark, root, "stance_model")
+    model = _FITTED.get(key)
+    if model is None:
+        train, _ = _split_examples(spark, root)
+        model = models.train_classifier(train)
+        _FITTED[key] = model
     if model_path:
         model.write().overwrite().save(model_path)
     return model
 
 
 def train_stance_model(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
-    """Held-out examples (example_id divisible by 5) with normalised truth and prediction."""
+    """Held-out examples (example_id divisible by 5) with normalised truth and prediction.
+
+    With ``model_path`` the fitted pipeline is saved there and the held-out report is
+    written beside it (``<model_path>_metrics``).
+    """
     model = fit_stance_model(spark, root, model_path)
     _, held = _split_examples(spark, root)
     held = held.withColumn("truth", models.normalise_stance(F.col("stance"))).where(F.col("truth").isNotNull())
-    predicted = models.MLlibScorer(model).predict(held, "predicted")
-    return predicted.select("example_id", "truth", "predicted")
+    predicted = models.MLlibScorer(model).predict(held, "predicted").select("example_id", "truth", "predicted")
+    if model_path:
+        report = evaluate.classification_report(predicted.withColumn("model_name", F.lit("trained")))
+        report.write.mode("overwrite").parquet(f"{model_path.rstrip('/')}_metrics")
+    return predicted
 
 
 def evaluate_trained_model(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +84,10 @@ def message_vocab(spark: SparkSession, root: str, vocab_path: str | None = None)
     """The caller's vocabulary file, or one fitted on the topic's prompts."""
     if vocab_path:
         return models.read_vocab_file(vocab_path)
-    return models.fit_wordpiece_vocab(_prompts(spark, root), "prompt")
+    key = _session_key(spark, root, "vocab")
+    if key not in _FITTED:
+        _FITTED[key] = models.fit_wordpiece_vocab(_prompts(spark, root), "prompt")
+    return _FITTED[key]
 
 
 def encode_prompts(spark: SparkSession, root: str, vocab_path: str | None = None,

@@ -20,8 +20,16 @@ def test_held_out_accuracy_and_determinism(spark):
     assert {r.predicted for r in rows} <= set(LABELS)
     accuracy = sum(r.truth == r.predicted for r in rows) / len(rows)
     assert accuracy >= 0.60
-    again = {r.example_id: r.predicted for r in model_jobs.train_stance_model(spark, root).collect()}
-    assert again == {r.example_id: r.predicted for r in rows}
+    from stancewire.sources.tables import read_table
+
+    examples = read_table(spark, root, "stance_examples")
+    train = examples.where(F.col("example_id") % 5 != 0)
+    held = examples.where(F.col("example_id") % 5 == 0)
+    fits = [models.MLlibScorer(models.train_classifier(train)).predict(held, "p") for _ in range(2)]
+    first_fit, second_fit = ({r.example_id: r.p for r in f.collect()} for f in fits)
+    assert first_fit == second_fit
+    normalised = {r.example_id for r in rows}
+    assert {k: v for k, v in first_fit.items() if k in normalised} == {r.example_id: r.predicted for r in rows}
 
 
 def test_report_support_is_fixed_by_data(spark, medium):
@@ -82,3 +90,19 @@ def test_external_model_scores_on_executors(spark, small, scratch):
         assert r.logits == [bias, float(total), -float(total)]
         assert r.label == ("with palestine" if total > bias else "neutral")
     assert {r.label for r in scored} == {"neutral", "with palestine"}
+
+
+def test_saved_model_and_metrics(spark, small, scratch):
+    import os
+
+    from pyspark.ml import PipelineModel
+    from stancewire.sources.tables import read_table
+
+    path = os.path.join(scratch, "model")
+    held = model_jobs.train_stance_model(spark, small, model_path=path)
+    examples = read_table(spark, small, "stance_examples")
+    rows = held.join(examples, "example_id")
+    again = models.MLlibScorer(PipelineModel.load(path)).predict(rows, "again")
+    assert again.where("again != predicted").count() == 0
+    metrics = spark.read.parquet(path + "_metrics")
+    assert {r.row for r in metrics.collect()} >= {"accuracy", "macro avg", "weighted avg"}
