@@ -54,6 +54,7 @@ def test_mllib_scorer_logits_agree_with_labels(spark, small):
 
 
 def test_publish_messages_keeps_nulls(spark, scratch):
+    # A made-up comment message.
     row = (1.5, "c1", "body", None, "t5_a", "news", None, None, "title", "")
     df = spark.createDataFrame([row], COMMENT_MESSAGE)
     sinks.publish_messages(df, "comments", scratch)
