@@ -72,3 +72,11 @@ def test_publish_batch_is_idempotent(spark, scratch):
     assert sinks.publish_batch(df, scratch, 0)
     assert not sinks.publish_batch(df, scratch, 0)
     assert spark.read.text(scratch).count() == 1
+
+
+def test_filter_communities_all_and_case(spark):
+    df = spark.createDataFrame([("News",), ("news ",), ("NEWS",), ("other",)], "subreddit string")
+    assert records.filter_communities(df, ["all"]).count() == 4
+    assert [r.subreddit for r in records.filter_communities(df, ["news"]).collect()] == ["News", "NEWS"]
+    names = spark.createDataFrame([("nEwS",)], "name string")
+    assert records.filter_communities(df, names).count() == 2

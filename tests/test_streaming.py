@@ -175,3 +175,32 @@ def test_comment_ingest_independent_of_batch_sizes(spark, small, scratch):
 
     got = {r.id: tuple(r) for r in ingest.read_published(spark, out, "comments", COMMENT_MESSAGE).collect()}
     assert got == brute_force_comment_ingest(spark, small)
+
+
+def test_post_ingest_stream_first_accepted_landing(spark, small):
+    posts = read_table(spark, small, "post_feed").toPandas()
+    tracked = {r.display_name.lower() for r in read_table(spark, small, "communities").collect() if r.tracked}
+    expected = {}
+    for r in posts.sort_values("fetched_at").itertuples():
+        if r.post_id in expected or r.subreddit.lower() not in tracked or r.author is None:
+            continue
+        expected[r.post_id] = (r.created_utc, r.title, r.selftext if isinstance(r.selftext, str) else None,
+                               r.author, int(r.ups), int(r.num_comments))
+    got = {r.id: (r.timestamp, r.title, r.text, r.author, r.ups, r.num_comments)
+           for r in streams.ingest_post_stream(spark, small).collect()}
+    assert got == expected
+
+
+def test_feed_stream_counts_are_bounded_by_published_rows(spark, small):
+    from stancewire.operators.aggregate import hourly_stance_counts
+    from stancewire.operators.classify import label_comments
+
+    published = streams.ingest_comment_stream(spark, small)
+    full = {(r.date, r.subreddit, r.label): (r.comments_count, r.total_ups)
+            for r in hourly_stance_counts(label_comments(published)).collect()}
+    got = {(r.date, r.subreddit, r.label): (r.comments_count, r.total_ups)
+           for r in streams.stance_counts_feed_stream(spark, small).collect()}
+    assert set(got) <= set(full)
+    assert all(got[k][0] <= full[k][0] for k in got)
+    # Drained in one micro-batch nothing is late, so every key is complete.
+    assert got == full
