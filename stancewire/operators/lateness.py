@@ -2,9 +2,7 @@
 
 The live job's watermark at a record is the greatest event time seen among earlier records
 (in log order) minus the allowed delay. That is a running maximum in log order, computed
-here without a global sort: records are cut into short log-time buckets; a bucket's own
-running maximum is a window over that bucket only, and the maximum of all earlier buckets
-comes from a prefix over one row per bucket.
+here without a global sort of the records (see ``running_watermark``).
 """
 
 from __future__ import annotations
@@ -14,39 +12,43 @@ from pyspark.sql import DataFrame, Window, functions as F
 from ..functions.time import HOUR
 
 
-def running_watermark(df: DataFrame, order_col: str, event_col: str, delay_seconds: float,
-                      bucket_seconds: int = 1) -> DataFrame:
+def running_watermark(df: DataFrame, order_col: str, event_col: str, delay_seconds: float) -> DataFrame:
     """Add ``watermark`` (epoch seconds): max ``event_col`` over rows whose ``order_col`` is at
     or before this row's, the row itself excluded, minus ``delay_seconds``. Null when there is
     no earlier row.
 
-    ``order_col`` is a timestamp and ``event_col`` epoch seconds.
+    ``order_col`` is a timestamp and ``event_col`` epoch seconds. The running maximum is
+    assembled from three bounded levels: records within one second of log time, seconds
+    within one minute, and a prefix over one row per minute. No window partition holds more
+    than one second of records, sixty seconds, or the minutes of the log.
     """
-    micros = F.unix_micros(F.col(order_col))
-    rows = df.withColumn("_t", micros).withColumn(
-        "_bucket", F.floor(F.col("_t") / F.lit(bucket_seconds * 1_000_000)))
-    # Per bucket maximum, then the maximum over all strictly earlier buckets.
-    buckets = rows.groupBy("_bucket").agg(F.max(event_col).alias("_bmax"))
-    prefix = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.select("_bucket", F.max("_bmax").over(prefix).alias("_before"))
-    # Inside a bucket: max over strictly earlier times, and over equal times except itself.
-    within = Window.partitionBy("_bucket").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
-    peers = Window.partitionBy("_bucket", "_t")
+    e = F.col(event_col)
+    rows = (df.withColumn("_t", F.unix_micros(F.col(order_col)))
+            .withColumn("_sec", F.floor(F.col("_t") / F.lit(1_000_000)))
+            .withColumn("_min", F.floor(F.col("_sec") / F.lit(60))))
+    seconds = rows.groupBy("_min", "_sec").agg(F.max(event_col).alias("_smax"))
+    minutes = seconds.groupBy("_min").agg(F.max("_smax").alias("_mmax"))
+    # Maximum over all earlier minutes: one row per minute of the log.
+    minutes = minutes.select("_min", F.max("_mmax").over(
+        Window.orderBy("_min").rowsBetween(Window.unboundedPreceding, -1)).alias("_before_min"))
+    # Maximum over the earlier seconds of the same minute: at most sixty rows per partition.
+    seconds = seconds.select("_sec", F.max("_smax").over(
+        Window.partitionBy("_min").orderBy("_sec").rowsBetween(Window.unboundedPreceding, -1)).alias("_before_sec"))
+    # Inside a second: max over strictly earlier times, and over equal times except itself.
+    within = Window.partitionBy("_sec").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    peers = Window.partitionBy("_sec", "_t")
+    rows = rows.withColumns({"_earlier": F.max(e).over(within), "_peer_max": F.max(e).over(peers)})
     rows = rows.withColumns({
-        "_earlier": F.max(event_col).over(within),
-        "_peer_max": F.max(event_col).over(peers),
+        "_peer_top": F.count(F.when(e == F.col("_peer_max"), 1)).over(peers),
+        "_peer_second": F.max(F.when(e < F.col("_peer_max"), e)).over(peers),
     })
-    rows = rows.withColumns({
-        "_peer_top": F.count(F.when(F.col(event_col) == F.col("_peer_max"), 1)).over(peers),
-        "_peer_second": F.max(F.when(F.col(event_col) < F.col("_peer_max"), F.col(event_col))).over(peers),
-    })
-    peer_others = (F.when(F.col(event_col) < F.col("_peer_max"), F.col("_peer_max"))
+    peer_others = (F.when(e < F.col("_peer_max"), F.col("_peer_max"))
                    .when(F.col("_peer_top") > 1, F.col("_peer_max"))
                    .otherwise(F.col("_peer_second")))
-    rows = rows.join(buckets, "_bucket", "left")
-    seen = F.greatest(F.col("_before"), F.col("_earlier"), peer_others)
+    rows = rows.join(minutes, "_min", "left").join(seconds, "_sec", "left")
+    seen = F.greatest(F.col("_before_min"), F.col("_before_sec"), F.col("_earlier"), peer_others)
     return rows.withColumn("watermark", seen - F.lit(delay_seconds)).drop(
-        "_t", "_bucket", "_earlier", "_peer_max", "_peer_top", "_peer_second", "_before")
+        "_t", "_sec", "_min", "_earlier", "_peer_max", "_peer_top", "_peer_second", "_before_min", "_before_sec")
 
 
 def late_rows(df: DataFrame, order_col: str, event_col: str, delay_seconds: float,

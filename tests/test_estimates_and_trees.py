@@ -98,3 +98,25 @@ def test_reply_depth_long_chain(spark):
     df = spark.createDataFrame(rows, "comment_id string, parent_id string")
     got = {r.comment_id: (r.depth, r.root_id) for r in threads.reply_depth(df).collect()}
     assert all(got[f"c{i}"] == (i + 1, "c0") for i in range(n))
+
+
+def test_running_watermark_against_brute_force(spark):
+    import datetime as dt
+    import random
+
+    from stancewire.operators.lateness import running_watermark
+
+    rng = random.Random(7)
+    base = dt.datetime(2024, 1, 1, 10)
+    rows = []
+    for i in range(400):
+        # Log times cluster in a few seconds and minutes, with ties; event times wander.
+        logged = base + dt.timedelta(seconds=rng.choice([0, 1, 1, 59, 60, 61, 3600, 3601]),
+                                     microseconds=rng.choice([0, 0, 5, 999999]))
+        rows.append((i, logged, 1_704_103_200.0 + rng.randint(-7200, 7200)))
+    df = spark.createDataFrame(rows, "n int, log_time timestamp, ts double")
+    got = {r.n: r.watermark for r in running_watermark(df, "log_time", "ts", 900.0).collect()}
+    for n, logged, ts in rows:
+        earlier = [t for m, lt, t in rows if m != n and lt <= logged]
+        expected = max(earlier) - 900.0 if earlier else None
+        assert got[n] == expected, (n, got[n], expected)
