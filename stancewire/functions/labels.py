@@ -1,12 +1,10 @@
-"""Prompt assembly, lexicon scores and arg-max decoding as native expressions."""
+"""Prompt assembly and arg-max decoding as native expressions."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-from ..config import (LABELS, LEXICON, POST_PARENT_SEPARATOR, PROMPT_COMMENT, PROMPT_POST,
-                      PROMPT_TITLE)
-from .text import count_in, tokens
+from ..config import LABELS, POST_PARENT_SEPARATOR, PROMPT_COMMENT, PROMPT_POST, PROMPT_TITLE
 
 
 def context_title(title: Column) -> Column:
@@ -40,12 +38,6 @@ def argmax_label(scores: list[Column], labels=LABELS) -> Column:
     return expr
 
 
-def lexicon_label(text: Column, lexicon=LEXICON, labels=LABELS) -> Column:
-    """Lexicon scorer: count the text's tokens in each label's word list, highest wins."""
-    toks = tokens(text)
-    return argmax_label([count_in(toks, words) for words in lexicon], labels)
-
-
 def decode_logits(logits: Column, labels=LABELS) -> Column:
     """Label at the index of the greatest logit, ties to the lowest index.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..functions.json import preview_url
-from ..functions.time import DAY, HOUR, event_time, floor_seconds, ts_seconds
+from ..functions.time import day_start, event_time, hour_start, ts_seconds
 from ..operators import records
 from ..operators.approx import approx_distinct, approx_quantiles
 from .feed import comment_archive, comment_landings, post_landings
@@ -34,7 +34,7 @@ def top_threads_per_hour(spark: SparkSession, root: str, k: int = 3) -> DataFram
     shuffle, so an hour's threads are never all sorted in one task.
     """
     comments = comment_archive(spark, root, ["comment_id", "fetched_at", "link_id", "created_utc"])
-    per_thread = comments.groupBy(floor_seconds(F.col("created_utc"), HOUR).alias("hour"), "link_id") \
+    per_thread = comments.groupBy(hour_start(F.col("created_utc")).alias("hour"), "link_id") \
         .agg(F.count(F.lit(1)).alias("comments"))
     order = Window.partitionBy("hour").orderBy(F.desc("comments"), F.asc("link_id"))
     ranked = per_thread.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
@@ -44,7 +44,7 @@ def top_threads_per_hour(spark: SparkSession, root: str, k: int = 3) -> DataFram
 def hourly_comment_volume(spark: SparkSession, root: str) -> DataFrame:
     """Raw comments, authors and votes per hour and community, before any topic filter."""
     comments = comment_archive(spark, root, ["comment_id", "fetched_at", "subreddit", "author", "ups", "created_utc"])
-    return comments.groupBy(floor_seconds(F.col("created_utc"), HOUR).alias("hour"), "subreddit").agg(
+    return comments.groupBy(hour_start(F.col("created_utc")).alias("hour"), "subreddit").agg(
         F.count(F.lit(1)).alias("comments"),
         F.count_distinct("author").alias("authors"),
         F.sum("ups").cast("bigint").alias("ups"))
@@ -94,7 +94,7 @@ def extract_post_preview(spark: SparkSession, root: str) -> DataFrame:
 def approx_active_authors(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct authors per UTC day and community (HLL sketches)."""
     comments = comment_archive(spark, root, ["comment_id", "fetched_at", "subreddit", "author", "created_utc"])
-    return comments.groupBy(floor_seconds(F.col("created_utc"), DAY).alias("day"), "subreddit") \
+    return comments.groupBy(day_start(F.col("created_utc")).alias("day"), "subreddit") \
         .agg(approx_distinct(F.col("author")).alias("authors"))
 
 

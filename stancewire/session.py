@@ -66,15 +66,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root}/stancewire-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path of a ``file:`` URI or bare path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[5:]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
-
-
 _SHIPPED: set = set()
 
 

@@ -95,14 +95,13 @@ def test_external_model_scores_on_executors(spark, small, scratch):
 def test_saved_model_and_metrics(spark, small, scratch):
     import os
 
-    from pyspark.ml import PipelineModel
     from stancewire.sources.tables import read_table
 
     path = os.path.join(scratch, "model")
     held = model_jobs.train_stance_model(spark, small, model_path=path)
     examples = read_table(spark, small, "stance_examples")
     rows = held.join(examples, "example_id")
-    again = models.MLlibScorer(PipelineModel.load(path)).predict(rows, "again")
+    again = models.load_scorer(path).predict(rows, "again")
     assert again.where("again != predicted").count() == 0
     metrics = spark.read.parquet(path + "_metrics")
     assert {r.row for r in metrics.collect()} >= {"accuracy", "macro avg", "weighted avg"}

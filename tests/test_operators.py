@@ -80,3 +80,22 @@ def test_filter_communities_all_and_case(spark):
     assert [r.subreddit for r in records.filter_communities(df, ["news"]).collect()] == ["News", "NEWS"]
     names = spark.createDataFrame([("nEwS",)], "name string")
     assert records.filter_communities(df, names).count() == 2
+
+
+def test_read_feed_batch_and_stream(spark, small, scratch):
+    from stancewire.sources.tables import read_feed, read_table
+
+    folder = os.path.join(scratch, "posts")
+    read_table(spark, small, "post_feed").write.json(folder)
+    batch = read_feed(spark, folder, "posts", fmt="json")
+    assert batch.count() == read_table(spark, small, "post_feed").count()
+    stream = read_feed(spark, folder, "posts", streaming=True, fmt="json", max_files_per_trigger=1)
+    assert stream.isStreaming and stream.schema == batch.schema
+
+
+def test_filter_relevant_keeps_whole_posts(spark):
+    posts = spark.createDataFrame([("a", "Hamas statement", None, 1), ("b", "Weather report", "", 2)],
+                                  "post_id string, title string, selftext string, ups int")
+    kept = relevance.filter_relevant(posts).collect()
+    assert [(r.post_id, r.ups) for r in kept] == [("a", 1)]
+    assert relevance.filter_relevant(posts, stem_keywords=False).count() == 0

@@ -52,8 +52,8 @@ def _hours(df):
 
 def _run(spark, src, run, files_per_trigger=1):
     stream = read_messages(spark, "text", src, {"maxFilesPerTrigger": str(files_per_trigger)}, streaming=True)
-    counts.drain(counts.run_stance_counts(stream, f"{run}/sink", f"{run}/ckpt", trigger="availableNow",
-                                          rejects=f"{run}/rejects"))
+    counts.drain(counts.run_pipeline(stream, f"{run}/sink", f"{run}/ckpt", trigger="availableNow",
+                                     rejects=f"{run}/rejects"))
     return read_upserts(spark, f"{run}/sink")
 
 
