@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..config import DEFAULT_KEYWORDS, LABELS
 from ..functions.labels import argmax_label
+from ..functions.time import day_start
 from ..operators import records, relevance, threads
 from ..operators.aggregate import hourly_stance_counts
 from ..operators.classify import (label_comments, label_from_counts, reply_text, thread_text,
@@ -288,3 +289,22 @@ def community_relevance_rate(spark: SparkSession, root: str, keywords=DEFAULT_KE
     return out.select("subreddit", comments_col.alias("comments"),
                       F.coalesce("relevant", F.lit(0)).cast("bigint").alias("relevant"),
                       F.try_divide(F.col("relevant").cast("double"), F.col("comments").cast("double")).alias("share"))
+
+
+def daily_topic_intensity(spark: SparkSession, root: str, keywords=DEFAULT_KEYWORDS) -> DataFrame:
+    """Per UTC day and tracked community: comments, those in on-topic threads, and their share.
+
+    The daily view of how much of each community's discussion the topic takes; days with no
+    comment in a community are absent. Comments of unknown posts count as not on the topic.
+    """
+    comments = comment_archive(spark, root, ["comment_id", "fetched_at", "subreddit", "link_id", "created_utc"])
+    flags = relevance.match_keywords(_current_posts(spark, root), keywords).select(
+        F.col("post_id").alias("_post_key"), F.col("relevant").alias("_relevant"))
+    tracked = records.filter_communities(comments, tracked_communities(spark, root))
+    judged = tracked.withColumn("_post_key", records.thread_id(F.col("link_id"))).join(flags, "_post_key", "left")
+    names = tracked_communities(spark, root).select(F.col("name").alias("subreddit"), F.lower("name").alias("_lname"))
+    per_day = judged.groupBy(day_start(F.col("created_utc")).alias("day"), F.lower("subreddit").alias("_lname")).agg(
+        F.count(F.lit(1)).alias("comments"), F.count(F.when(F.col("_relevant"), 1)).alias("on_topic"))
+    out = per_day.join(names, "_lname")
+    return out.select("day", "subreddit", "comments", "on_topic",
+                      F.try_divide(F.col("on_topic").cast("double"), F.col("comments").cast("double")).alias("share"))

@@ -95,4 +95,14 @@ FEED_RESULTS_SQL = {
                      unnest(r.matched) AS keyword
               FROM p JOIN relevance r USING (post_id))
         SELECT day, keyword, count(DISTINCT post_id) AS posts FROM e GROUP BY ALL""",
+    "daily_topic_intensity": f"""
+        WITH c AS ({LATEST_C}),
+        t AS (SELECT display_name, lower(display_name) AS lname FROM communities WHERE tracked),
+        j AS (SELECT to_timestamp(floor(c.created_utc / 86400) * 86400) AS day, t.display_name AS subreddit,
+                     coalesce(r.relevant, false) AS rel
+              FROM c JOIN t ON lower(c.subreddit) = t.lname
+              LEFT JOIN relevance r ON r.post_id = regexp_replace(c.link_id, '^t3_', ''))
+        SELECT day, subreddit, count(*) AS comments, count(*) FILTER (WHERE rel) AS on_topic,
+               count(*) FILTER (WHERE rel) / count(*) AS share
+        FROM j GROUP BY ALL""",
 }

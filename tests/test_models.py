@@ -105,3 +105,22 @@ def test_saved_model_and_metrics(spark, small, scratch):
     assert again.where("again != predicted").count() == 0
     metrics = spark.read.parquet(path + "_metrics")
     assert {r.row for r in metrics.collect()} >= {"accuracy", "macro avg", "weighted avg"}
+
+
+def test_external_scores_do_not_depend_on_batch_size(spark, small, scratch):
+    import os
+
+    from stancewire.plans.models import message_vocab
+
+    from .onnx_graph import sum_threshold_model
+
+    path = os.path.join(scratch, "stance.onnx")
+    with open(path, "wb") as fh:
+        fh.write(sum_threshold_model(bias=5000.0))
+    prompts = topic.build_stance_prompts(spark, small)
+    vocab = message_vocab(spark, small)
+    runs = [models.OnnxScorer(path, vocab, batch_size=b).label(prompts).select("partition", "offset", "logits", "label")
+            for b in (1, 7, 64)]
+    first = runs[0]
+    for other in runs[1:]:
+        assert first.exceptAll(other).count() == 0 and other.exceptAll(first).count() == 0
