@@ -226,18 +226,56 @@ def _onnx_session(path: str):
     return session
 
 
+# Files handed to ``addFile`` in this driver process: (application, file name) -> source.
+_DISTRIBUTED: dict = {}
+
+
+def distribute_file(spark, path: str) -> str:
+    """Ship a file to every executor once and return the name to look up with SparkFiles.
+
+    Spark keys shipped files by name, so a different file under a name already shipped in
+    this application is first copied to a unique name in the shared scratch folder.
+    """
+    import os
+    import uuid
+
+    from ..session import scratch_path
+
+    jvm = spark.sparkContext._jvm
+    src = jvm.org.apache.hadoop.fs.Path(path)
+    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(src)
+    identity = (str(status.getPath()), status.getLen(), status.getModificationTime())
+    name = os.path.basename(path)
+    key = (spark.sparkContext.applicationId, name)
+    if key in _DISTRIBUTED and _DISTRIBUTED[key] != identity:
+        name = f"{uuid.uuid4().hex[:12]}-{name}"
+        copy = jvm.org.apache.hadoop.fs.Path(f"{scratch_path(spark, 'files')}/{name}")
+        jvm.org.apache.hadoop.fs.FileUtil.copy(fs, src, copy.getFileSystem(
+            spark.sparkContext._jsc.hadoopConfiguration()), copy, False,
+            spark.sparkContext._jsc.hadoopConfiguration())
+        path = str(copy)
+        key = (spark.sparkContext.applicationId, name)
+    if key not in _DISTRIBUTED:
+        spark.sparkContext.addFile(path)
+        _DISTRIBUTED[key] = identity
+    return name
+
+
 class OnnxScorer:
     """Scores prompts with a fine-tuned transformer exported to ONNX, on the executors.
 
-    The model file is shipped once with ``addFile`` and loaded once per Python worker;
+    The model file is shipped once (``distribute_file``) and loaded once per Python worker;
     prompts are encoded to word pieces, padded per Arrow batch and scored in batches of
     ``batch_size``. The label is the arg-max of the logits (native expression). The graph
     takes ``input_ids`` and ``attention_mask`` (int64, batch x length) and returns logits
-    (batch x labels) as its first output.
+    (batch x labels) as its first output. A source with few partitions (a topic with one
+    partition) would score in few tasks; ``partitions`` spreads the rows first.
     """
 
     def __init__(self, model_path: str, vocab: list[str], max_length: int = MAX_PROMPT_TOKENS,
-                 batch_size: int = 32, labels=LABELS):
+                 batch_size: int = 32, labels=LABELS, partitions: int | None = None):
+        self.partitions = partitions
         self.model_path = model_path
         self.vocab = vocab
         self.max_length = max_length
@@ -245,15 +283,14 @@ class OnnxScorer:
         self.labels = labels
 
     def logits(self, df: DataFrame, column: str = "prompt") -> DataFrame:
-        import os
-
         import numpy as np
         from pyspark import SparkFiles
 
         spark = df.sparkSession
-        spark.sparkContext.addFile(self.model_path)
-        file_name = os.path.basename(self.model_path)
+        file_name = distribute_file(spark, self.model_path)
         batch_size = self.batch_size
+        if self.partitions:
+            df = df.repartition(self.partitions)
         encoded = encode_texts(df, column, self.vocab, self.max_length)
 
         @F.pandas_udf(T.ArrayType(T.DoubleType()))

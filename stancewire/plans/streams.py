@@ -23,10 +23,12 @@ def _tracked(spark: SparkSession, root: str) -> list[str]:
     return names
 
 
-def stance_counts_stream(spark: SparkSession, root: str, trigger: str = "availableNow") -> DataFrame:
+def stance_counts_stream(spark: SparkSession, root: str, trigger: str = "availableNow",
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """The live job over the landed topic: hourly counts upserted per micro-batch."""
     run = scratch_path(spark, "stance-counts")
-    queries = counts.run_stance_counts(stream_table(spark, root, "comment_messages"), f"{run}/sink",
+    source = stream_table(spark, root, "comment_messages", max_files_per_trigger)
+    queries = counts.run_stance_counts(source, f"{run}/sink",
                                        f"{run}/checkpoint", trigger=trigger, rejects=f"{run}/rejects")
     counts.drain(queries)
     return read_upserts(spark, f"{run}/sink")

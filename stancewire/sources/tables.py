@@ -36,7 +36,8 @@ def read_messages(spark: SparkSession, fmt: str, path: str | None = None,
     """Read topic records as ``partition, offset, log_time, topic, value``.
 
     ``fmt="kafka"`` subscribes with the given options; earliest offsets and tolerance of lost
-    data are the defaults. ``fmt="parquet"`` reads a landed copy of the topic and
+    data are the defaults. Pass ``maxOffsetsPerTrigger`` to bound a micro-batch and
+    ``minPartitions`` to read a topic with few partitions in more tasks. ``fmt="parquet"`` reads a landed copy of the topic and
     ``fmt="text"`` a folder of JSON lines (one message per line, no offsets).
     """
     options = dict(options or {})
