@@ -9,6 +9,7 @@ Command line::
     python -m stancewire.plans.jobs feed-counts --root R --out O
     python -m stancewire.plans.jobs topic-counts --root R --out O
     python -m stancewire.plans.jobs dashboard --root R --out O
+    python -m stancewire.plans.jobs run --name stance_counts_backfill --root R --out O
 """
 
 from __future__ import annotations
@@ -81,11 +82,29 @@ def dashboard_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/hourly").drop("day_partition")
 
 
+def find_job(name: str):
+    """A named job of the plan modules, as a function of ``(spark, root)``."""
+    from . import evaluation, models, monitoring, streams
+
+    for module in (feed, topic, dashboard, monitoring, evaluation, models, streams):
+        fn = getattr(module, name, None)
+        if callable(fn) and not name.startswith("_"):
+            return fn
+    raise KeyError(f"no job named {name!r}")
+
+
+def run_job(spark: SparkSession, name: str, root: str, out: str) -> DataFrame:
+    """Run a named job and write its result to ``out`` as Parquet (a new path)."""
+    find_job(name)(spark, root).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
 def main(argv=None) -> None:
     from ..session import build_session
 
     parser = argparse.ArgumentParser(prog="stancewire.plans.jobs")
-    parser.add_argument("job", choices=["merge-archive", "feed-counts", "topic-counts", "dashboard"])
+    parser.add_argument("job", choices=["merge-archive", "feed-counts", "topic-counts", "dashboard", "run"])
+    parser.add_argument("--name", help="job to run with 'run'")
     parser.add_argument("--root", required=True, help="folder of the landed tables")
     parser.add_argument("--out", required=True, help="output folder (must not exist)")
     parser.add_argument("--kind", choices=sorted(ARCHIVE_KEYS), default="comments")
@@ -98,6 +117,8 @@ def main(argv=None) -> None:
         feed_counts_job(spark, args.root, args.out)
     elif args.job == "topic-counts":
         topic_counts_job(spark, args.root, args.out)
+    elif args.job == "run":
+        run_job(spark, args.name, args.root, args.out)
     else:
         dashboard_job(spark, args.root, args.out)
 

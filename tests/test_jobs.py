@@ -51,3 +51,9 @@ def test_topic_and_dashboard_tables(spark, small, scratch):
                  dashboard.merge_count_batches(spark, small))
     days = {p for p in os.listdir(os.path.join(scratch, "dash", "daily")) if p.startswith("day_partition=")}
     assert days
+
+
+def test_run_named_job_from_the_command_line(spark, small, scratch):
+    out = os.path.join(scratch, "backfill")
+    jobs.main(["run", "--name", "stance_counts_backfill", "--root", small, "--out", out])
+    assert _same(spark.read.parquet(out), topic.stance_counts_backfill(spark, small))
