@@ -101,10 +101,26 @@ def encode_prompts(spark: SparkSession, root: str, vocab_path: str | None = None
 
 def truncated_prompts(spark: SparkSession, root: str, vocab_path: str | None = None,
                       max_length: int = MAX_PROMPT_TOKENS) -> DataFrame:
-    """Messages whose prompt is longer than the model window, so the comment is cut."""
-    encoded = encode_prompts(spark, root, vocab_path, max_length)
-    return encoded.where("truncated").select(
-        "partition", "offset", "id", "n_tokens", (F.col("n_tokens") - F.lit(max_length)).alias("tokens_cut"))
+    """Messages whose prompt is longer than the model window, with how much of the comment
+    (which comes last) the window keeps.
+
+    Word pieces never span the space after ``comment:``, so the prompt's pieces are those of
+    the text before the comment followed by those of the comment; encoding that prefix alone
+    tells where the comment starts.
+    """
+    vocab = message_vocab(spark, root, vocab_path)
+    prompts = build_prompt(build_context(valid_messages(spark, root))).select(
+        "partition", "offset", "id", "prompt",
+        F.expr("left(prompt, length(prompt) - length(comment))").alias("_prefix"))
+    cut = models.encode_texts(prompts, "prompt", vocab, max_length).where("truncated").select(
+        "partition", "offset", "id", F.col("n_tokens").alias("prompt_tokens"), "_prefix")
+    heads = models.encode_texts(cut, "_prefix", vocab, max_length)
+    comment_tokens = F.col("prompt_tokens") - F.col("n_tokens")
+    kept = F.least(F.greatest(F.lit(max_length) - F.col("n_tokens"), F.lit(0)), comment_tokens)
+    return heads.select("partition", "offset", "id", "prompt_tokens",
+                        (F.col("prompt_tokens") - F.lit(max_length)).alias("tokens_cut"),
+                        comment_tokens.cast("int").alias("comment_tokens"),
+                        kept.cast("int").alias("comment_tokens_kept"))
 
 
 def score_with_external_model(spark: SparkSession, root: str, model_path: str,

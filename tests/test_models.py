@@ -124,3 +124,28 @@ def test_external_scores_do_not_depend_on_batch_size(spark, small, scratch):
     first = runs[0]
     for other in runs[1:]:
         assert first.exceptAll(other).count() == 0 and other.exceptAll(first).count() == 0
+
+
+def test_truncated_prompts_locate_the_comment(spark, small):
+    from stancewire.plans.models import message_vocab, truncated_prompts
+
+    short = truncated_prompts(spark, small, max_length=64).collect()
+    assert short, "a 64-piece window cuts some prompts"
+    vocab = message_vocab(spark, small)
+    prompts = {(r.partition, r.offset): r for r in topic.build_stance_prompts(spark, small).collect()}
+    contexts = {(r.partition, r.offset): r for r in topic.build_comment_context(spark, small).collect()}
+    rows = []
+    for r in short:
+        p = prompts[(r.partition, r.offset)].prompt
+        comment = contexts[(r.partition, r.offset)].comment
+        rows.append((r.partition, r.offset, p, comment))
+    df = spark.createDataFrame(rows, "partition int, offset bigint, prompt string, comment string")
+    full = {(x.partition, x.offset): x for x in models.encode_texts(df, "prompt", vocab, 10_000).collect()}
+    alone = {(x.partition, x.offset): x.n_tokens for x in
+             models.encode_texts(df.drop("prompt"), "comment", vocab, 10_000).collect()}
+    for r in short:
+        enc = full[(r.partition, r.offset)]
+        assert r.comment_tokens == alone[(r.partition, r.offset)] - 2
+        assert r.prompt_tokens == enc.n_tokens > 64 and r.tokens_cut == enc.n_tokens - 64
+        assert 0 <= r.comment_tokens_kept <= r.comment_tokens
+        assert r.comment_tokens_kept == max(0, min(r.comment_tokens, 64 - (enc.n_tokens - r.comment_tokens)))
