@@ -16,6 +16,19 @@ ALL_COMMUNITIES = "all"
 MAX_INLINE_COMMUNITIES = 10_000
 
 
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread a batch source read in fewer splits than the cluster has cores.
+
+    A topic copy in one large file (or a topic with one partition) would otherwise parse
+    and label every record in one or two tasks. Rows are redistributed round-robin before
+    the per-row work; sources already read in enough splits are left as they are.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def latest_landing(df: DataFrame, key: str, order: str = "fetched_at",
                    columns: list[str] | None = None) -> DataFrame:
     """One row per ``key``: its landing with the greatest ``order`` value.
