@@ -23,10 +23,13 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     and label every record in one or two tasks. Rows are redistributed round-robin before
     the per-row work; sources already read in enough splits are left as they are.
     """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError):
+        # Sessions without access to the underlying RDD (remote clients) read as they are.
+        return df
+    return df.repartition(target) if current < target else df
 
 
 def latest_landing(df: DataFrame, key: str, order: str = "fetched_at",
