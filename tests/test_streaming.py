@@ -204,3 +204,28 @@ def test_feed_stream_counts_are_bounded_by_published_rows(spark, small):
     assert all(got[k][0] <= full[k][0] for k in got)
     # Drained in one micro-batch nothing is late, so every key is complete.
     assert got == full
+
+
+def test_live_trigger_updates_as_files_arrive(spark, scratch):
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    run = os.path.join(scratch, "run")
+    stream = read_messages(spark, "text", src, {"maxFilesPerTrigger": "1"}, streaming=True)
+    queries = counts.run_stance_counts(stream, f"{run}/sink", f"{run}/ckpt", trigger="200 milliseconds")
+    seen = []
+    try:
+        for i, rows in enumerate(FILES):
+            hidden = os.path.join(src, f"_writing-{i}")
+            with open(hidden, "w") as fh:
+                fh.write("\n".join(_message(*r) for r in rows) + "\n")
+            os.rename(hidden, os.path.join(src, f"part-{i}.json"))
+            queries[0].processAllAvailable()
+            seen.append(_hours(read_upserts(spark, f"{run}/sink")))
+    finally:
+        for q in queries:
+            q.stop()
+    assert seen[0] == {10: (2, 5)}
+    assert seen[1] == {10: (3, 6), 11: (1, 4)}
+    # e (10:30) is dropped when a batch without data has moved the watermark past 11:05 first.
+    assert seen[2][11] == (2, 8) and seen[2][10] in ((3, 6), (4, 13))
+    assert seen[3][11] == (3, 8)
