@@ -76,8 +76,11 @@ def accept_comment_landings(landings: DataFrame, comment_log: DataFrame, post_lo
     looked_up = with_key.join(parents, (with_key["_parent_key"] == parents["_parent_key"])
                               & (parents["_parent_at"] <= with_key["fetched_at"]), "left") \
         .drop(parents["_parent_key"])
-    keep = [c for c in first.columns]
-    return looked_up.groupBy(*keep).agg(F.max_by("_parent_body", "_parent_at").alias("parent_content"))
+    others = [c for c in first.columns if c != "comment_id"]
+    picked = looked_up.groupBy("comment_id").agg(
+        F.any_value(F.struct(*others)).alias("_c"),
+        F.max_by("_parent_body", "_parent_at").alias("parent_content"))
+    return picked.select("comment_id", *[F.col("_c").getField(c).alias(c) for c in others], "parent_content")
 
 
 def ingest_post_batch(batch: DataFrame, batch_id: int, out: str, names, keywords) -> None:
