@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ..sources.schemas import COMMENT_MESSAGE
 from ..functions.json import preview_url
+from ..functions.time import event_time
 
 # Names of the community table that make "all communities" mean no filter at all.
 ALL_COMMUNITIES = "all"
@@ -65,7 +66,7 @@ def tracked_names(communities: DataFrame) -> DataFrame:
     return communities.where(F.col("tracked")).select(F.col("display_name").alias("name"))
 
 
-def _inline_names(names_df: DataFrame) -> list[str] | None:
+def inline_names(names_df: DataFrame) -> list[str] | None:
     """The names as a literal list when there are at most MAX_INLINE_COMMUNITIES, else None."""
     rows = names_df.limit(MAX_INLINE_COMMUNITIES + 1).collect()
     if len(rows) > MAX_INLINE_COMMUNITIES:
@@ -81,7 +82,7 @@ def filter_communities(df: DataFrame, names, column: str = "subreddit") -> DataF
     unbounded one is applied with a semi-join, which the planner sizes at run time.
     """
     if isinstance(names, DataFrame):
-        inline = _inline_names(names)
+        inline = inline_names(names)
         if inline is None:
             lowered = names.select(F.lower(F.col(names.columns[0])).alias("_name")).distinct()
             return df.join(lowered, F.lower(F.col(column)) == F.col("_name"), "left_semi")
@@ -111,8 +112,6 @@ def split_rejects(df: DataFrame, required) -> tuple[DataFrame, DataFrame]:
 
 def with_event_time(df: DataFrame, seconds_col: str = "timestamp", output: str = "event_time") -> DataFrame:
     """Add the event time of epoch seconds as a timestamp (microsecond precision)."""
-    from ..functions.time import event_time
-
     return df.withColumn(output, event_time(F.col(seconds_col)))
 
 

@@ -17,7 +17,7 @@ from ..streaming import counts, ingest
 
 
 def _tracked(spark: SparkSession, root: str) -> list[str]:
-    names = records._inline_names(records.tracked_names(read_table(spark, root, "communities")))
+    names = records.inline_names(records.tracked_names(read_table(spark, root, "communities")))
     if names is None:
         raise ValueError("too many tracked communities to pass as a list")
     return names
