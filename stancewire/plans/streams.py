@@ -63,6 +63,7 @@ def stance_counts_feed_stream(spark: SparkSession, root: str) -> DataFrame:
     """The whole system as streams: feeds in, published comments labelled, counts upserted."""
     run = scratch_path(spark, "feed-stream")
     _ingest(spark, root, run)
+    # Published messages are valid by construction, so this run needs no quarantine query.
     published = read_messages(spark, "text", f"{run}/out/comments/batch_id=*", streaming=True)
     queries = counts.run_stance_counts(published, f"{run}/sink", f"{run}/checkpoint/counts",
                                        trigger="availableNow")

@@ -8,6 +8,7 @@ import os
 import time
 
 import pandas as pd
+import pytest
 import regex
 from pyspark.sql import functions as F
 
@@ -143,9 +144,13 @@ def brute_force_comment_ingest(spark, root):
     return out
 
 
-def test_comment_ingest_stream_matches_landing_by_landing(spark, small):
-    got = {r.id: tuple(r) for r in streams.ingest_comment_stream(spark, small).collect()}
-    expected = brute_force_comment_ingest(spark, small)
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_comment_ingest_stream_matches_landing_by_landing(spark, scale):
+    from .conftest import scale_dir
+
+    root = scale_dir(scale)
+    got = {r.id: tuple(r) for r in streams.ingest_comment_stream(spark, root).collect()}
+    expected = brute_force_comment_ingest(spark, root)
     assert got == expected
 
 
@@ -177,7 +182,11 @@ def test_comment_ingest_independent_of_batch_sizes(spark, small, scratch):
     assert got == brute_force_comment_ingest(spark, small)
 
 
-def test_post_ingest_stream_first_accepted_landing(spark, small):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_post_ingest_stream_first_accepted_landing(spark, scale):
+    from .conftest import scale_dir
+
+    small = scale_dir(scale)
     posts = read_table(spark, small, "post_feed").toPandas()
     tracked = {r.display_name.lower() for r in read_table(spark, small, "communities").collect() if r.tracked}
     expected = {}
