@@ -43,7 +43,8 @@ def test_stems_on_executors_match_driver(spark):
     assert got == [STEMS[w] for w in STEMS]
 
 
-# Post texts and whether they are on the topic: (text, original test, stemmed keywords).
+# Post texts made up for the test, and whether they are on the topic:
+# (text, original test, stemmed keywords).
 RELEVANCE = [
     ("Israel's reply", True, True),
     ("Palestinians vote", True, True),
@@ -69,12 +70,14 @@ def test_relevance_golden(spark):
 
 
 def test_matched_keywords_sorted_and_distinct(spark):
+    # A made-up post.
     posts = spark.createDataFrame([("p", "Hamas and Israel, israel again", "jerusalem")],
                                   "post_id string, title string, selftext string")
     assert relevance.match_keywords(posts).first()["matched"] == ["hamas", "israel", "jerusalem"]
 
 
 def test_tokens_keep_compounds_and_drop_punctuation(spark):
+    # A made-up post.
     posts = spark.createDataFrame([("p", "Israel-Hamas talks, x/y: ＧＡＺＡ café!", None)],
                                   "post_id string, title string, selftext string")
     toks = relevance.tokenize_posts(posts).first()["tokens"]
@@ -101,6 +104,7 @@ def test_prompts(spark):
 
 
 def test_lexicon_labels_and_ties(spark):
+    # Comment bodies made up for the test.
     rows = [
         ("a ceasefire and siege", "with palestine"),
         ("hostages, security; report", "with israel"),

@@ -94,6 +94,7 @@ def test_read_feed_batch_and_stream(spark, small, scratch):
 
 
 def test_filter_relevant_keeps_whole_posts(spark):
+    # Made-up posts.
     posts = spark.createDataFrame([("a", "Hamas statement", None, 1), ("b", "Weather report", "", 2)],
                                   "post_id string, title string, selftext string, ups int")
     kept = relevance.filter_relevant(posts).collect()
