@@ -238,3 +238,20 @@ def test_live_trigger_updates_as_files_arrive(spark, scratch):
     # e (10:30) is dropped when a batch without data has moved the watermark past 11:05 first.
     assert seen[2][11] == (2, 8) and seen[2][10] in ((3, 6), (4, 13))
     assert seen[3][11] == (3, 8)
+
+
+def test_live_job_quarantines_invalid_records(spark, scratch):
+    src = os.path.join(scratch, "in")
+    _write_files(src, FILES[:1])
+    # A made-up truncated record and one without a body, in a later file.
+    bad = os.path.join(src, "part-9.json")
+    with open(bad, "w") as fh:
+        fh.write('{"timestamp": 1704103500.0, "id": "z1", "bo\n')
+        fh.write(json.dumps({"timestamp": 1704103500.0, "id": "z2", "subreddit": "news"}) + "\n")
+    stamp = time.time()
+    os.utime(bad, (stamp, stamp))
+    run = os.path.join(scratch, "run")
+    result = _hours(_run(spark, src, run))
+    assert result == {10: (2, 5)}
+    rejects = {r.reason for r in spark.read.parquet(os.path.join(run, "rejects")).collect()}
+    assert rejects == {"unparseable", "missing_body"}
