@@ -83,3 +83,39 @@ def drain(queries: list[StreamingQuery]) -> None:
         q.awaitTermination()
         if q.exception() is not None:
             raise RuntimeError(str(q.exception()))
+
+
+def main(argv=None) -> None:
+    """Run the live job until stopped (or drain with ``--trigger availableNow``).
+
+    python -m stancewire.streaming.counts --format kafka \\
+        --option kafka.bootstrap.servers=host:9092 --option subscribe=comments \\
+        --sink s3://bucket/hourly --checkpoint s3://bucket/ckpt/hourly --rejects s3://bucket/rejects
+    """
+    import argparse
+
+    from ..session import build_session
+    from ..sources.tables import read_messages
+
+    parser = argparse.ArgumentParser(prog="stancewire.streaming.counts")
+    parser.add_argument("--format", choices=["kafka", "parquet", "text"], default="kafka")
+    parser.add_argument("--source", help="folder of topic records (parquet or text formats)")
+    parser.add_argument("--option", action="append", default=[], help="source option key=value")
+    parser.add_argument("--sink", required=True)
+    parser.add_argument("--checkpoint", required=True)
+    parser.add_argument("--rejects")
+    parser.add_argument("--trigger", default=TRIGGER_INTERVAL)
+    args = parser.parse_args(argv)
+    options = dict(item.split("=", 1) for item in args.option)
+    spark = build_session()
+    records_stream = read_messages(spark, args.format, args.source, options, streaming=True)
+    queries = run_stance_counts(records_stream, args.sink, args.checkpoint, trigger=args.trigger,
+                                rejects=args.rejects)
+    if args.trigger in ("availableNow", "once"):
+        drain(queries)
+    else:
+        spark.streams.awaitAnyTermination()
+
+
+if __name__ == "__main__":
+    main()

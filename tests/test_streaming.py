@@ -255,3 +255,12 @@ def test_live_job_quarantines_invalid_records(spark, scratch):
     assert result == {10: (2, 5)}
     rejects = {r.reason for r in spark.read.parquet(os.path.join(run, "rejects")).collect()}
     assert rejects == {"unparseable", "missing_body"}
+
+
+def test_live_job_command_drains_a_folder(spark, scratch):
+    src = os.path.join(scratch, "in")
+    _write_files(src, FILES)
+    run = os.path.join(scratch, "run")
+    counts.main(["--format", "text", "--source", src, "--option", "maxFilesPerTrigger=1",
+                 "--sink", f"{run}/sink", "--checkpoint", f"{run}/ckpt", "--trigger", "availableNow"])
+    assert _hours(read_upserts(spark, f"{run}/sink")) == {10: (4, 13), 11: (3, 8)}
