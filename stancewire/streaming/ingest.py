@@ -143,3 +143,47 @@ def read_published(spark: SparkSession, out: str, kind: str, schema) -> DataFram
     text = spark.read.text(path)
     parsed = text.select(F.from_json("value", schema).alias("m"))
     return parsed.select("m.*")
+
+
+def main(argv=None) -> None:
+    """Run post and comment ingestion from landed feed folders.
+
+    python -m stancewire.streaming.ingest --posts P --comments C --communities T \\
+        --out O --checkpoint K [--trigger availableNow]
+
+    Post landings are ingested first so the post log is current for the comments. With a
+    processing-time trigger both streams keep running until stopped.
+    """
+    import argparse
+
+    from ..session import build_session
+    from ..sources.tables import read_feed
+
+    parser = argparse.ArgumentParser(prog="stancewire.streaming.ingest")
+    parser.add_argument("--posts", required=True, help="folder of landed posts")
+    parser.add_argument("--comments", required=True, help="folder of landed comments")
+    parser.add_argument("--communities", required=True, help="community table (Parquet)")
+    parser.add_argument("--format", default="parquet", help="format of the landed feeds")
+    parser.add_argument("--out", required=True)
+    parser.add_argument("--checkpoint", required=True)
+    parser.add_argument("--trigger", default="availableNow")
+    args = parser.parse_args(argv)
+    spark = build_session()
+    communities = spark.read.parquet(args.communities)
+    names = records.inline_names(records.tracked_names(communities))
+    if names is None:
+        raise ValueError("too many tracked communities to pass as a list")
+    posts = read_feed(spark, args.posts, "posts", streaming=True, fmt=args.format)
+    comments = read_feed(spark, args.comments, "comments", streaming=True, fmt=args.format)
+    post_q = run_post_ingest(posts, args.out, args.checkpoint, names, trigger=args.trigger)
+    if args.trigger in ("availableNow", "once"):
+        post_q.awaitTermination()
+    comment_q = run_comment_ingest(comments, args.out, args.checkpoint, names, trigger=args.trigger)
+    if args.trigger in ("availableNow", "once"):
+        comment_q.awaitTermination()
+    else:
+        spark.streams.awaitAnyTermination()
+
+
+if __name__ == "__main__":
+    main()

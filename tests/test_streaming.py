@@ -264,3 +264,16 @@ def test_live_job_command_drains_a_folder(spark, scratch):
     counts.main(["--format", "text", "--source", src, "--option", "maxFilesPerTrigger=1",
                  "--sink", f"{run}/sink", "--checkpoint", f"{run}/ckpt", "--trigger", "availableNow"])
     assert _hours(read_upserts(spark, f"{run}/sink")) == {10: (4, 13), 11: (3, 8)}
+
+
+def test_ingest_command_publishes_comments(spark, small, scratch):
+    from stancewire.sources.schemas import COMMENT_MESSAGE
+
+    for name in ("post_feed", "comment_feed", "communities"):
+        read_table(spark, small, name).write.parquet(os.path.join(scratch, name))
+    out = os.path.join(scratch, "out")
+    ingest.main(["--posts", os.path.join(scratch, "post_feed"), "--comments", os.path.join(scratch, "comment_feed"),
+                 "--communities", os.path.join(scratch, "communities"), "--out", out,
+                 "--checkpoint", os.path.join(scratch, "ckpt")])
+    got = {r.id: tuple(r) for r in ingest.read_published(spark, out, "comments", COMMENT_MESSAGE).collect()}
+    assert got == brute_force_comment_ingest(spark, small)
