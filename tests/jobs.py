@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from stancewire.plans import dashboard, evaluation, feed, monitoring, topic
+from stancewire.plans import dashboard, evaluation, feed, models, monitoring, streams, topic
 
-MODULES = (feed, monitoring, topic, evaluation, dashboard)
+MODULES = (feed, monitoring, topic, evaluation, dashboard, models, streams)
 
 
 def job(name: str):
