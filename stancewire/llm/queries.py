@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stancewire.llm import exact, language, mixing, packing, simhash, token_files
+from stancewire.llm import exact, language, mixing, neighbours, packing, repeats, simhash, token_files
 from stancewire.llm.storage import read_table
 from stancewire.session import scratch_path
 
@@ -44,3 +44,15 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """For every document, which one of its exact copies stays."""
     return exact.exact_duplicates(read_table(spark, root, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest rows of every twentieth embedding among all others."""
+    return neighbours.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document is left once strings of 400 bytes that repeat are removed."""
+    found = repeats.remove_repeats(read_table(spark, root, "documents"), length=400)
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
