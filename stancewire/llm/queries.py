@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stancewire.llm import exact, language, mixing, neighbours, packing, repeats, simhash, token_files
+from stancewire.llm import backoff, exact, language, lines, mixing, neighbours, packing, repeats, simhash, token_files
 from stancewire.llm.storage import read_table
 from stancewire.session import scratch_path
 
@@ -56,3 +56,13 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     found = repeats.remove_repeats(read_table(spark, root, "documents"), length=400)
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How well an n-gram model of the other documents predicts each document."""
+    return backoff.score_documents(read_table(spark, root, "documents"))
+
+
+def document_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of the documents with its class of lines at most two edits apart."""
+    return lines.near_duplicate_lines(read_table(spark, root, "documents"))
