@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections import ChainMap
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +21,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from stancewire.session import ship_package
 
 END_OF_DOCUMENT = 1
-MAX_REMEMBERED = 400_000  # words per Python worker: about 60 MB
-WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([.,;:!?]*)")
+MAX_REMEMBERED = 900_000  # parts of texts per Python worker: about 180 MB
+# Parts that the tokenizer divides into runs of letters, single digits and runs of signs. Not
+# among them: the apostrophe, which has rules of its own, and "<", which begins special tokens.
+PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ0-9!-&(-/:;=-@[-`{-~]+")
+RUNS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]|[!-&(-/:;=-@[-`{-~]+")
 _encoders: dict[int, "TextEncoder"] = {}
 
 
@@ -66,41 +70,42 @@ class TextEncoder:
         self.parts: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype)
-
-    def _learn(self, parts: list[str]) -> None:
-        """Remember the ids of new parts of texts, each a word and its punctuation or odd."""
-        split, words = {}, set()
-        for part in parts:
-            match = WORD.fullmatch(part)
-            if match:
-                split[part] = (match[1].lower(), match[2])
-                words.update(split[part])
-            else:
-                self.parts[part] = self._ids(part).tobytes()
-        new = [w for w in words if w and w not in self.words]
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=self.dtype)
+
+    def _learn(self, parts: set[str]) -> dict[str, bytes]:
+        """The ids of parts that are not remembered yet."""
+        runs = {part: RUNS.findall(part.lower()) for part in parts if PLAIN.fullmatch(part)}
+        words, new = self.words, list({run for found in runs.values() for run in found if run not in self.words})
         if new:
             ids = self._ids(" ".join(new))
-            cuts = np.flatnonzero(self.ends[ids]) + 1
-            if len(cuts) == len(new):
-                self.words.update((w, x.tobytes()) for w, x in zip(new, np.split(ids, cuts)))
+            ends = (np.flatnonzero(self.ends[ids]) + 1).tolist()
+            if len(ends) == len(new):
+                data, size = ids.tobytes(), self.dtype.itemsize
+                fresh = {w: data[size * i:size * j] for w, i, j in zip(new, [0, *ends], ends)}
             else:
-                self.words.update((w, self._ids(w).tobytes()) for w in new)
-        self.words[""] = b""
-        for part, (word, end) in split.items():
-            self.parts[part] = self.words[word] + self.words[end]
+                fresh = {w: self._ids(w).tobytes() for w in new}
+            if len(words) < MAX_REMEMBERED:
+                words.update(fresh)
+            else:
+                words = ChainMap(fresh, words)
+        learned = {part: words[found[0]] if len(found) == 1 else b"".join([words[run] for run in found])
+                   for part, found in runs.items()}
+        learned.update((part, self._ids(part).tobytes()) for part in parts if part not in runs)
+        return learned
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text, without special tokens."""
-        if not self.by_word:
-            return self._ids(text)
-        if len(self.parts) > MAX_REMEMBERED or len(self.words) > MAX_REMEMBERED:
-            self.parts, self.words = {}, {}
-        found = text.split()
-        new = {part for part in found if part not in self.parts}
+        if not self.by_word or any(c in text for c in "\x1c\x1d\x1e\x1f"):
+            return self._ids(text)  # those are white space to str.split, not to the tokenizer
+        known, found = self.parts, text.split()
+        new = {part for part in found if part not in known}
         if new:
-            self._learn(list(new))
-        return np.frombuffer(b"".join(map(self.parts.__getitem__, found)), dtype=self.dtype)
+            learned = self._learn(new)
+            if len(known) < MAX_REMEMBERED:
+                known.update(learned)
+            else:
+                known = ChainMap(learned, known)
+        return np.frombuffer(b"".join(map(known.__getitem__, found)), dtype=self.dtype)
 
 
 def encoder(spec: str) -> TextEncoder:

@@ -14,7 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from stancewire.llm import exact, mixing, packing, simhash, token_files
+from stancewire.llm import exact, mixing, packing, simhash, token_files, tokens
 from stancewire.llm.components import connected_components
 from tests.llm.rows import documents, empty
 
@@ -108,6 +108,16 @@ def test_components_of_random_graphs(spark):
     assert {r.node: r.component for r in found} == root and len(found) == len(root)
 
 
+@pytest.mark.parametrize("remembered", [3, 900_000])
+def test_remembered_words_give_the_same_ids(monkeypatch, remembered):
+    monkeypatch.setattr(tokens, "MAX_REMEMBERED", remembered)
+    encode = tokens.TextEncoder(tokens.tokenizer_content(tokens.default_tokenizer()))
+    rng, made = random.Random(1), ["it's", "<|endoftext|>", "a<|endoftext|>b", "a\x00b", "K", "a \u0301b", "12½", "\x85a\x85b"]
+    made += ["".join(rng.choice("ab Zé'ß0 9.,!<|>\u0301İσΣς½ªµ\n\t\u00a0\x1c_`~@#-\u200b") for _ in range(rng.randrange(12))) for _ in range(6000)]
+    for text in made * 2:
+        assert encode.encode(text).tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def plain_ids(docs, tokenizer):
     return [(r.doc_id, tokenizer.encode(r.text or "", add_special_tokens=False).ids + [1]) for r in docs.collect()]
 
