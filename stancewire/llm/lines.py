@@ -77,13 +77,34 @@ def within(a: str, b: str, edits: int) -> bool:
     return bool(reach[-1] >> (len(a) - len(b) + edits) & 1)
 
 
+def sketches(lines: list[str]) -> np.ndarray:
+    """64 bits for each line: which letters, and which pairs of letters, occur an odd number of times.
+
+    The low half is of letters and the high half of neighbouring pairs, both by hash. An
+    edit changes at most two bits of the one and four of the other.
+    """
+    codes = np.frombuffer("\0".join([*lines, ""]).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    ends = np.cumsum([len(line) + 1 for line in lines])
+    one = np.uint64(1)
+    bits = one << (codes & np.uint64(31))
+    bits[ends - 1] = 0
+    pairs = one << (((codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[1:] * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(59)) + np.uint64(32))
+    pairs[ends[:-1] - 1] = 0
+    pairs[ends - 2] = 0
+    bits[:-1] ^= pairs
+    return np.bitwise_xor.reduceat(bits, ends - [len(line) + 1 for line in lines])
+
+
 def _candidates(lines: DataFrame, edits: int) -> DataFrame:
     """Pairs of different lines with a segment of one in a fitting place of the other: ``a``, ``b``."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest, plans = xxhash.xxh3_64_intdigest, {}
         for batch in batches:
-            hashes, owners, asks = [], [], []
-            for name, line in dict(zip(batch["line_id"].to_pylist(), batch["line"].to_pylist())).items():
+            hashes, owners, asks, times = [], [], [], []
+            different = dict(zip(batch["line_id"].to_pylist(), batch["line"].to_pylist()))
+            if not different:
+                continue
+            for name, line in different.items():
                 n = len(line)
                 if n not in plans:
                     plans[n] = ([(n * (edits + 1) + i, 4 * s, 4 * (s + size)) for i, (s, size) in enumerate(segments(n, edits))],
@@ -95,20 +116,23 @@ def _candidates(lines: DataFrame, edits: int) -> DataFrame:
                 hashes += other
                 owners += [name] * (len(own) + len(other))
                 asks += [False] * len(own) + [True] * len(other)
+                times.append(len(own) + len(other))
+            marks = np.repeat(sketches(list(different.values())), times).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(owners, pa.int64()),
-                                              pa.array(asks, pa.bool_())], names=["key", "line_id", "asks"])
+                                              pa.array(asks, pa.bool_()), pa.array(marks)], names=["key", "line_id", "asks", "sketch"])
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "key", KEYS_AT_ONCE):
-            key, line, asks = (table[c].to_numpy() for c in ("key", "line_id", "asks"))
+            key, line, asks, mark = (table[c].to_numpy() for c in ("key", "line_id", "asks", "sketch"))
             alone = np.append(True, key[1:] != key[:-1]) & np.append(key[1:] != key[:-1], True)
-            key, line, asks = key[~alone], line[~alone], asks[~alone]
+            key, line, asks, mark = key[~alone], line[~alone], asks[~alone], mark[~alone].view(np.uint64)
             order = np.lexsort((line, asks, key))
-            key, line, asks = key[order], line[order], asks[order]
+            key, line, asks, mark = key[order], line[order], asks[order], mark[order]
             new = np.ones(len(key), dtype=bool)
             new[1:] = (key[1:] != key[:-1]) | (line[1:] != line[:-1]) | (asks[1:] != asks[:-1])
-            key, line, asks = key[new], line[new], asks[new]
+            key, line, asks, mark = key[new], line[new], asks[new], mark[new]
             stored, stored_lines, seeking, seeking_lines = key[~asks], line[~asks], key[asks], line[asks]
+            stored_marks, seeking_marks = mark[~asks], mark[asks]
             first = np.searchsorted(stored, seeking)
             count = np.searchsorted(stored, seeking, side="right") - first
             total = np.cumsum(count)
@@ -117,13 +141,16 @@ def _candidates(lines: DataFrame, edits: int) -> DataFrame:
                 to = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + PAIRS_AT_ONCE, side="right")))
                 n = count[at:to]
                 nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                a, b = np.repeat(seeking_lines[at:to], n), stored_lines[np.repeat(first[at:to], n) + nth]
-                pairs = np.column_stack([np.maximum(a, b), np.minimum(a, b)])[a != b]
+                found = np.repeat(first[at:to], n) + nth
+                a, b = np.repeat(seeking_lines[at:to], n), stored_lines[found]
+                apart = np.repeat(seeking_marks[at:to], n) ^ stored_marks[found]
+                able = (np.bitwise_count(apart & np.uint64(0xFFFFFFFF)) <= 2 * edits) & (np.bitwise_count(apart >> np.uint64(32)) <= 4 * edits)
+                pairs = np.column_stack([np.maximum(a, b), np.minimum(a, b)])[(a != b) & able]
                 pairs = np.unique(pairs, axis=0) if len(pairs) else pairs
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
                 at = to
 
-    return (lines.mapInArrow(keys, "key long, line_id long, asks boolean").repartition("key").sortWithinPartitions("key")
+    return (lines.mapInArrow(keys, "key long, line_id long, asks boolean, sketch long").repartition("key").sortWithinPartitions("key")
             .mapInArrow(pair, "a long, b long").distinct())
 
 
@@ -132,12 +159,14 @@ def similar_lines(lines: DataFrame, edits: int = 2) -> DataFrame:
 
     If two texts are at most ``edits`` apart, one of ``edits + 1`` segments of the shorter
     one is whole in the other, close to its own place. Segments and such substrings meet by
-    hash, and only candidate pairs fetch their texts for the exact distance.
+    hash. Lines that share one but differ in too many letters are told apart there by their
+    sketches, so a template with many fillings does not pair them all. Only the remaining
+    pairs fetch their texts for the exact distance, by a shuffle at every size.
     """
     ship_package(lines.sparkSession)
     pairs = keep(_candidates(lines, edits), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct()
-    texts = keep(lines.join(wanted, F.col("line_id") == F.col("wanted"), "left_semi").dropDuplicates(["line_id"]), "line-texts")
+    texts = keep(lines.join(wanted.hint("merge"), F.col("line_id") == F.col("wanted"), "left_semi").dropDuplicates(["line_id"]), "line-texts")
     both = (pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("text_a")), "a")
             .join(texts.select(F.col("line_id").alias("b"), F.col("line").alias("text_b")), "b"))
 
