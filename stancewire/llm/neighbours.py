@@ -16,6 +16,7 @@ from stancewire.session import ship_package
 BLOCK_ROWS = 4_000  # a larger bucket is searched in several blocks
 QUERY_ROWS = 500
 FOUND_ROWS = 400_000
+SAMPLE_ROWS = 2_000  # sent to every task, to know early which candidates cannot be among the nearest
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -52,8 +53,9 @@ class BucketHasher:
         return np.concatenate(found, axis=1)
 
 
-def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple:
-    """Each query's ``k`` largest inner products with other rows: query ids, row ids, scores.
+def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, least: np.ndarray,
+            k: int) -> tuple:
+    """Each query's ``k`` largest inner products of at least ``least``: query ids, row ids, scores.
 
     A matrix product picks the candidates; their scores are then summed one pair at a time
     in a fixed order, so equal vectors get equal scores and ties can go to the smaller id.
@@ -61,7 +63,9 @@ def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries
     rough = queries @ vectors.T
     rough[query_ids[:, None] == ids] = -np.inf
     last = np.partition(rough, max(0, len(ids) - k), axis=1)[:, max(0, len(ids) - k)]
-    row, column = np.nonzero((rough >= (last - 1e-9 * (1 + abs(np.where(np.isfinite(last), last, 0))))[:, None]) & np.isfinite(rough))
+    last = np.maximum(last, least)
+    slack = 1e-9 * (1 + abs(np.where(np.isfinite(last), last, 0)))
+    row, column = np.nonzero((rough >= (last - slack)[:, None]) & np.isfinite(rough))
     return best(query_ids[row], ids[column], np.einsum("ij,ij->i", queries[row], vectors[column]), k)
 
 
@@ -95,7 +99,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables
     brings each to length 1: nearness in space then follows the inner product. Every row
     enters one bucket of each table. A query visits ``probes`` buckets of each table, those
     with the best estimated chance first, and its candidates are ranked by the exact
-    product of the original vectors. A bucket of many rows is searched in blocks, so no task holds
+    product of the original vectors. Candidates that ``SAMPLE_ROWS`` fixed rows already show
+    to be too far are dropped at once, which loses none of the nearest. A bucket of many rows is searched in blocks, so no task holds
     more than ``BLOCK_ROWS`` or so of its rows at a time.
 
     Result: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``; ties go to the smaller
@@ -109,6 +114,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
     facts = rows.agg(F.max(length).alias("longest"), F.first(F.size("embedding")).alias("dims")).first()
     longest, dims = facts.longest or 1.0, facts.dims or 1
+    some = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("embedding").collect()
+    sample = spark.sparkContext.broadcast(np.array([r.embedding for r in some]).reshape(-1, dims))
 
     def hash_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = BucketHasher(dims, tables, functions, width, probes, seed)
@@ -122,21 +129,26 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables
                 seek = points[asks] / np.linalg.norm(points[asks], axis=1, keepdims=True)
                 sizes = np.where(asks, tables * min(hasher.probes, len(hasher.steps)), 0)
                 likely = hasher.likely(np.column_stack([seek, np.zeros(len(seek))])) if len(seek) else np.empty(0, np.int64)
+                least = np.full(part.num_rows, -np.inf)
+                if asks.any() and len(sample.value) > k:
+                    # a query's k-th best of a few rows, besides itself, cannot beat its k-th best of all
+                    rough = points[asks] * longest @ sample.value.T
+                    least[asks] = np.partition(rough, len(sample.value) - k - 1, axis=1)[:, len(sample.value) - k - 1]
                 yield pa.RecordBatch.from_arrays(
-                    [part["vec_id"], part["embedding"],
+                    [part["vec_id"], part["embedding"], pa.array(least),
                      pa.ListArray.from_arrays(np.arange(0, own.size + 1, tables, dtype=np.int32), own.ravel()),
                      pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), likely.ravel())],
-                    names=["vec_id", "embedding", "own", "likely"])
+                    names=["vec_id", "embedding", "least", "own", "likely"])
 
     hashed = keep(rows.withColumn("asks", F.coalesce(is_query, F.lit(False))).mapInArrow(
-        hash_rows, "vec_id long, embedding array<double>, own array<long>, likely array<long>"), "buckets")
+        hash_rows, "vec_id long, embedding array<double>, least double, own array<long>, likely array<long>"), "buckets")
     blocks = (hashed.select(F.explode("own").alias("bucket")).groupBy("bucket").count()
               .select("bucket", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks")))
-    stored = (hashed.select("vec_id", "embedding", F.explode("own").alias("bucket")).join(blocks, "bucket")
+    stored = (hashed.select("vec_id", "embedding", "least", F.explode("own").alias("bucket")).join(blocks, "bucket")
               .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")))
-    asked = (hashed.select("vec_id", "embedding", F.explode("likely").alias("bucket")).join(blocks, "bucket")
+    asked = (hashed.select("vec_id", "embedding", "least", F.explode("likely").alias("bucket")).join(blocks, "bucket")
              .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    columns = [F.xxhash64("bucket", "block").alias("place"), "vec_id", "embedding"]
+    columns = [F.xxhash64("bucket", "block").alias("place"), "vec_id", "embedding", "least"]
     together = stored.select(*columns, F.lit(False).alias("asks")).union(asked.select(*columns, F.lit(True).alias("asks")))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +159,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables
 
         for table in whole_groups(batches, "place", BLOCK_ROWS):
             places, ids = table["place"].to_numpy(), table["vec_id"].to_numpy()
-            asks = table["asks"].to_numpy()
+            asks, least = table["asks"].to_numpy(), table["least"].to_numpy()
             points = table["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, dims)
             starts = bounds(places)
             for start, end in zip(starts[:-1], starts[1:]):
@@ -156,7 +168,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables
                     continue
                 for at in range(first, end, QUERY_ROWS):
                     to = min(end, at + QUERY_ROWS)
-                    found.append(nearest(ids[start:first], points[start:first], ids[at:to], points[at:to], k))
+                    found.append(nearest(ids[start:first], points[start:first], ids[at:to], points[at:to], least[at:to], k))
                     count += len(found[-1][0])
                 if count > FOUND_ROWS:
                     found = [merged()]
