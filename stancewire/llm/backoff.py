@@ -16,6 +16,7 @@ ORDER = 3
 BACKOFF = 0.4
 BITS = 21  # of a token id within the key of an n-gram
 CHUNK_TOKENS = 3_000_000
+SCORED_TOKENS = 300_000  # of a chunk at a time
 
 
 def grams(ids: np.ndarray, sizes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -34,16 +35,21 @@ def grams(ids: np.ndarray, sizes: np.ndarray) -> list[tuple[np.ndarray, np.ndarr
     return found
 
 
+def unpacked(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
+    """A chunk's ids, stored in two or four bytes each, and the lengths of its documents."""
+    data, sizes = batch["ids"][row].as_py(), batch["sizes"][row].values.to_numpy().astype(np.int64)
+    return np.frombuffer(data, f"<u{len(data) // sizes.sum()}"), sizes
+
+
 def by_share(keys: np.ndarray, shares: int) -> tuple[np.ndarray, np.ndarray]:
     """An order that puts sorted different keys share by share, and where each share ends."""
     share = ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(shares)
     return np.argsort(share, kind="stable"), np.cumsum(np.bincount(share.astype(np.int64), minlength=shares))
 
 
-def chunk_scores(ids: np.ndarray, sizes: np.ndarray, totals: np.ndarray, corpus_tokens: int) -> np.ndarray:
-    """The summed log score of each document, from its chunk's corpus counts in key order."""
+def chunk_scores(ids: np.ndarray, sizes: np.ndarray, keys: np.ndarray, totals: np.ndarray, corpus_tokens: int) -> np.ndarray:
+    """The summed log score of each document, from the corpus ``totals`` of the sorted ``keys``."""
     found = grams(ids, sizes)
-    keys = np.unique(np.concatenate([k for k, _ in found]))
     document = np.repeat(np.arange(len(sizes)), sizes)
     left = corpus_tokens - sizes[document]
     # per order and position, how often the n-gram occurs in other documents
@@ -89,19 +95,19 @@ def score_documents(docs: DataFrame, tokenizer: str | None = None, shares: int |
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_text, names, texts, tokens, number = encoder(spec.value).encode, [], [], 0, 0
-        end = np.array([END_OF_DOCUMENT])
+        end = np.array([END_OF_DOCUMENT], dtype=encoder(spec.value).dtype)
 
         def chunk(part: int) -> pa.RecordBatch:
             return pa.RecordBatch.from_pydict({
                 "chunk": pa.array([part << 32 | number]), "doc_ids": pa.array([names], pa.list_(pa.int64())),
                 "sizes": pa.array([[len(t) for t in texts]], pa.list_(pa.int32())),
-                "ids": pa.array([np.concatenate(texts).astype("<u4").tobytes()], pa.binary())})
+                "ids": pa.array([np.concatenate(texts).tobytes()], pa.binary())})
 
         for batch in batches:
             part = batch["part"][0].as_py() if batch.num_rows else 0
             for name, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 names.append(name)
-                texts.append(np.append(encode_text(text.as_py()), end).astype("<u4"))
+                texts.append(np.append(encode_text(text.as_py()), end))
                 tokens += len(texts[-1])
                 if tokens >= CHUNK_TOKENS:
                     yield chunk(part)
@@ -112,17 +118,18 @@ def score_documents(docs: DataFrame, tokenizer: str | None = None, shares: int |
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                ids, sizes = np.frombuffer(batch["ids"][row].as_py(), "<u4"), batch["sizes"][row].values.to_numpy()
+                ids, sizes = unpacked(batch, row)
                 keys, times = np.unique(np.concatenate([k for k, _ in grams(ids, sizes)]), return_counts=True)
                 order, ends = by_share(keys, shares)
                 for share, (k, n) in enumerate(zip(np.split(keys[order], ends[:-1]), np.split(times[order], ends[:-1]))):
                     if len(k):
                         yield pa.RecordBatch.from_pydict({
                             "share": pa.array([share], pa.int32()), "chunk": batch["chunk"].slice(row, 1),
-                            "grams": pa.array([k.tobytes()], pa.binary()), "times": pa.array([n.astype("<i4").tobytes()], pa.binary())})
+                            "grams": pa.array([np.diff(k, prepend=0).tobytes()], pa.binary()), "times": pa.array([n.astype("<i4").tobytes()], pa.binary())})
 
     def add_up(table: pa.Table) -> pa.Table:
-        blocks = [np.frombuffer(x, np.int64) for x in table["grams"].to_pylist()]
+        # keys come as differences, which are small and compress well
+        blocks = [np.cumsum(np.frombuffer(x, np.int64)) for x in table["grams"].to_pylist()]
         times = np.concatenate([np.frombuffer(x, "<i4") for x in table["times"].to_pylist()])
         different, which = np.unique(np.concatenate(blocks), return_inverse=True)
         totals = np.bincount(which, times, len(different)).astype(np.int64)[which]
@@ -132,19 +139,22 @@ def score_documents(docs: DataFrame, tokenizer: str | None = None, shares: int |
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                ids, sizes = np.frombuffer(batch["ids"][row].as_py(), "<u4"), batch["sizes"][row].values.to_numpy().astype(np.int64)
+                ids, sizes = unpacked(batch, row)
                 keys = np.unique(np.concatenate([k for k, _ in grams(ids, sizes)]))
                 totals = np.empty(len(keys), dtype=np.int64)
                 answers = sorted(batch["answers"][row].as_py(), key=lambda x: x["share"])
                 totals[by_share(keys, shares)[0]] = np.frombuffer(b"".join(x["totals"] for x in answers), np.int64)
-                logs = chunk_scores(ids, sizes, totals, corpus_tokens)
+                ends = np.cumsum(sizes)
+                cuts = [0, *(np.flatnonzero(np.diff(ends // SCORED_TOKENS)) + 1), len(sizes)]
+                logs = np.concatenate([chunk_scores(ids[ends[a] - sizes[a]:ends[b - 1]], sizes[a:b], keys, totals, corpus_tokens)
+                                       for a, b in zip(cuts[:-1], cuts[1:])])
                 yield pa.RecordBatch.from_arrays([batch["doc_ids"][row].values, pa.array(sizes), pa.array(logs), pa.array(logs / sizes)],
                                                  names=["doc_id", "n_tokens", "log_score", "mean_log_score"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
                        F.spark_partition_id().alias("part"))
     chunks = keep(rows.mapInArrow(encode, "chunk long, doc_ids array<long>, sizes array<int>, ids binary"), "chunks")
-    corpus_tokens = chunks.agg(F.sum(F.octet_length("ids").cast("long") / 4)).first()[0] or 0
+    corpus_tokens = chunks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda n, size: n + size))).first()[0] or 0
     counted = chunks.select("chunk", "sizes", "ids").mapInArrow(count, "share int, chunk long, grams binary, times binary")
     answers = (counted.groupBy("share").applyInArrow(add_up, "chunk long, share int, totals binary")
                .groupBy("chunk").agg(F.collect_list(F.struct("share", "totals")).alias("answers")))

@@ -39,6 +39,7 @@ def test_scores_match_plain_counts(spark, monkeypatch, chunk):
     from tokenizers import Tokenizer
 
     monkeypatch.setattr(backoff, "CHUNK_TOKENS", chunk)
+    monkeypatch.setattr(backoff, "SCORED_TOKENS", 900)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     docs = documents(spark)
     rows = docs.collect()
