@@ -12,11 +12,6 @@ DEFAULT_KEYWORDS = (
     "zionist", "zionism", "palestinian", "israeli", "al-aqsa",
 )
 
-# Default community list used when no community table is at hand.
-DEFAULT_COMMUNITIES = (
-    "worldnews", "IsraelPalestine", "geopolitics", "conspiracy", "news",
-    "politics", "AskMiddleEast", "Ask_Politics", "Palestine", "IsraelPalestineWar_23",
-)
 
 # Word lists of the built-in lexicon scorer, one per label in LABELS order.
 LEXICON = (

@@ -13,21 +13,20 @@ from functools import lru_cache
 _VOWELS = frozenset("aeiou")
 
 
-def _is_consonant(word: str, i: int) -> bool:
-    ch = word[i]
-    if ch in _VOWELS:
-        return False
-    if ch == "y":
-        return i == 0 or not _is_consonant(word, i - 1)
-    return True
+def _consonants(word: str) -> list[bool]:
+    """Which letters are consonants; a ``y`` is one at the start and after a vowel."""
+    found: list[bool] = []
+    for ch in word:
+        found.append(ch not in _VOWELS and (ch != "y" or not found or not found[-1]))
+    return found
 
 
 def _measure(stem: str) -> int:
     """m in [C](VC)^m[V]."""
     m = 0
     prev_vowel = False
-    for i in range(len(stem)):
-        vowel = not _is_consonant(stem, i)
+    for consonant in _consonants(stem):
+        vowel = not consonant
         if prev_vowel and not vowel:
             m += 1
         prev_vowel = vowel
@@ -35,11 +34,11 @@ def _measure(stem: str) -> int:
 
 
 def _has_vowel(stem: str) -> bool:
-    return any(not _is_consonant(stem, i) for i in range(len(stem)))
+    return not all(_consonants(stem))
 
 
 def _double_consonant(stem: str) -> bool:
-    return len(stem) >= 2 and stem[-1] == stem[-2] and _is_consonant(stem, len(stem) - 1)
+    return len(stem) >= 2 and stem[-1] == stem[-2] and _consonants(stem)[-1]
 
 
 def _cvc(stem: str) -> bool:
@@ -47,8 +46,7 @@ def _cvc(stem: str) -> bool:
     if len(stem) < 3:
         return False
     n = len(stem)
-    return (_is_consonant(stem, n - 3) and not _is_consonant(stem, n - 2)
-            and _is_consonant(stem, n - 1) and stem[-1] not in "wxy")
+    return _consonants(stem)[n - 3:] == [True, False, True] and stem[-1] not in "wxy"
 
 
 # Step 2, 3 and 4 rules: (suffix, replacement); the longest matching suffix decides.

@@ -7,21 +7,28 @@ from pyspark.sql import Column, functions as F
 
 HOUR = 3600
 DAY = 86400
+YEAR_10000 = 253_402_300_800
+
+
+def usable_seconds(epoch_seconds: Column) -> Column:
+    """Epoch seconds between the years 0 and 9999; null for others, infinities and NaN."""
+    seconds = epoch_seconds.cast("double")
+    return F.when((seconds >= -62_167_219_200) & (seconds < YEAR_10000), epoch_seconds)
 
 
 def event_time(epoch_seconds: Column) -> Column:
     """Epoch seconds (double) as a timestamp, rounded to the nearest microsecond.
 
     The scaling is done in decimal, so a value such as 1709896702.6179864 keeps its
-    microseconds (a double product would round it up).
+    microseconds (a double product would round it up). Unusable times are null.
     """
-    micros = F.round(epoch_seconds.cast("decimal(38,9)") * F.lit(1_000_000), 0)
+    micros = F.round(usable_seconds(epoch_seconds).cast("decimal(38,9)") * F.lit(1_000_000), 0)
     return F.timestamp_micros(micros.cast("long"))
 
 
 def floor_seconds(epoch_seconds: Column, step: int) -> Column:
-    """Epoch seconds floored to a multiple of ``step``, as a timestamp."""
-    return F.timestamp_seconds(F.floor(epoch_seconds / F.lit(step)) * F.lit(step))
+    """Epoch seconds floored to a multiple of ``step``, as a timestamp; null if unusable."""
+    return F.timestamp_seconds(F.floor(usable_seconds(epoch_seconds) / F.lit(step)) * F.lit(step))
 
 
 def hour_start(epoch_seconds: Column) -> Column:

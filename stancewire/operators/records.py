@@ -7,31 +7,11 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ..sources.schemas import COMMENT_MESSAGE
 from ..functions.json import preview_url
-from ..functions.time import event_time
+from ..functions.time import event_time, usable_seconds
 
 # Names of the community table that make "all communities" mean no filter at all.
 ALL_COMMUNITIES = "all"
 
-# Upper bound on a community list that is inlined into the plan as literals; longer lists
-# are applied as a join.
-MAX_INLINE_COMMUNITIES = 10_000
-
-
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread a batch source read in fewer splits than the cluster has cores.
-
-    A topic copy in one large file (or a topic with one partition) would otherwise parse
-    and label every record in one or two tasks. Rows are redistributed round-robin before
-    the per-row work; sources already read in enough splits are left as they are.
-    """
-    try:
-        target = partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except (AttributeError, NotImplementedError):
-        # Sessions without access to the underlying RDD (remote clients) read as they are.
-        return df
-    return df.repartition(target) if current < target else df
-
 
 def latest_landing(df: DataFrame, key: str, order: str = "fetched_at",
                    columns: list[str] | None = None) -> DataFrame:
@@ -66,27 +46,16 @@ def tracked_names(communities: DataFrame) -> DataFrame:
     return communities.where(F.col("tracked")).select(F.col("display_name").alias("name"))
 
 
-def inline_names(names_df: DataFrame) -> list[str] | None:
-    """The names as a literal list when there are at most MAX_INLINE_COMMUNITIES, else None."""
-    rows = names_df.limit(MAX_INLINE_COMMUNITIES + 1).collect()
-    if len(rows) > MAX_INLINE_COMMUNITIES:
-        return None
-    return [r[0] for r in rows if r[0] is not None]
-
-
 def filter_communities(df: DataFrame, names, column: str = "subreddit") -> DataFrame:
     """Keep rows whose community equals a listed name after lower-casing both.
 
     ``names`` is a list of names or a one-column DataFrame of them. The single name ``all``
-    keeps every row. A bounded list becomes an ``IN`` predicate on the scan side; an
-    unbounded one is applied with a semi-join, which the planner sizes at run time.
+    keeps every row. A list becomes an ``IN`` predicate on the scan side; a DataFrame of any
+    size is applied with a semi-join, which the planner sizes at run time.
     """
     if isinstance(names, DataFrame):
-        inline = inline_names(names)
-        if inline is None:
-            lowered = names.select(F.lower(F.col(names.columns[0])).alias("_name")).distinct()
-            return df.join(lowered, F.lower(F.col(column)) == F.col("_name"), "left_semi")
-        names = inline
+        lowered = names.select(F.lower(F.col(names.columns[0])).alias("_name")).distinct()
+        return df.join(lowered, F.lower(F.col(column)) == F.col("_name"), "left_semi")
     names = list(names)
     if len(names) == 1 and names[0] == ALL_COMMUNITIES:
         return df
@@ -183,7 +152,7 @@ def message_reject_reason(is_object: Column) -> Column:
     """First failed check of a decoded comment message, or null when it is valid."""
     return (F.when(~is_object, F.lit("unparseable"))
             .when(F.col("id").isNull(), F.lit("missing_id"))
-            .when(F.col("timestamp").isNull(), F.lit("missing_time"))
+            .when(usable_seconds(F.col("timestamp")).isNull(), F.lit("missing_time"))
             .when(F.col("subreddit").isNull(), F.lit("missing_subreddit"))
             .when(F.col("body").isNull(), F.lit("missing_body")))
 
@@ -191,7 +160,7 @@ def message_reject_reason(is_object: Column) -> Column:
 def valid_messages(decoded: DataFrame) -> DataFrame:
     """Decoded messages that pass every check (a JSON object with id, time, community, body)."""
     return decoded.where(F.col("_is_object") & F.col("id").isNotNull()
-                         & F.col("timestamp").isNotNull() & F.col("subreddit").isNotNull()
+                         & usable_seconds(F.col("timestamp")).isNotNull() & F.col("subreddit").isNotNull()
                          & F.col("body").isNotNull()).drop("_is_object")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import aggregate, records
 from ..operators.classify import label_comments
-from ..sources.sinks import publish_messages, write_keyed_table
+from ..sources.sinks import publish_messages, write_keyed_table, write_once
 from ..sources.tables import read_table
 from . import dashboard, feed, topic
 
@@ -49,8 +49,8 @@ def merge_archive_job(spark: SparkSession, root: str, kind: str, out: str,
 
 
 def quarantine(rejects: DataFrame, path: str) -> None:
-    """Append rejected rows with their reason to a quarantine table."""
-    rejects.write.mode("append").parquet(path)
+    """Write rejected rows with their reason to a quarantine table, once per run folder."""
+    write_once(rejects, path)
 
 
 def feed_counts_job(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -67,6 +67,14 @@ def feed_counts_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/hourly").drop("day_partition")
 
 
+def post_messages_job(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """From the landed posts: quarantine those without an author, publish the others as JSON lines."""
+    posts = records.filter_communities(feed.post_archive(spark, root), feed.tracked_communities(spark, root))
+    quarantine(posts.where("author is null").withColumn("reason", F.lit("missing_author")), f"{out}/rejects")
+    publish_messages(feed.ingest_post_feed(spark, root), "posts", f"{out}/messages")
+    return spark.read.text(f"{out}/messages/posts")
+
+
 def topic_counts_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     """From the landed topic: quarantine invalid records, write the keyed hourly table."""
     quarantine(topic.split_message_rejects(spark, root), f"{out}/rejects")

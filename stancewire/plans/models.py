@@ -21,27 +21,13 @@ def _split_examples(spark: SparkSession, root: str):
     return examples.where(~held), examples.where(held)
 
 
-# Fitted models and vocabularies of this driver process, per application and tables root,
-# so the jobs of one session that need the same model fit it once.
-_FITTED: dict = {}
-
-
-def _session_key(spark: SparkSession, root: str, what: str):
-    return (spark.sparkContext.applicationId, root.rstrip("/"), what)
-
-
 def fit_stance_model(spark: SparkSession, root: str, model_path: str | None = None):
     """Fit the classifier on the training part of the annotated examples; save it if asked.
 
-    The fitted pipeline is kept for the rest of the session, so jobs that score with it
-    (evaluation, counts labelled by the model) reuse it instead of fitting again.
+    Pass the result to the jobs that score with it to avoid fitting again.
     """
-    key = _session_key(spark, root, "stance_model")
-    model = _FITTED.get(key)
-    if model is None:
-        train, _ = _split_examples(spark, root)
-        model = models.train_classifier(train)
-        _FITTED[key] = model
+    train, _ = _split_examples(spark, root)
+    model = models.train_classifier(train)
     if model_path:
         model.write().overwrite().save(model_path)
     return model
@@ -69,9 +55,9 @@ def evaluate_trained_model(spark: SparkSession, root: str) -> DataFrame:
     return evaluate.classification_report(rows)
 
 
-def stance_counts_with_trained_model(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly counts per community and stance with labels from the trained classifier."""
-    scorer = models.MLlibScorer(fit_stance_model(spark, root))
+def stance_counts_with_trained_model(spark: SparkSession, root: str, model=None) -> DataFrame:
+    """Hourly counts per community and stance, labelled by a fitted ``model`` (default: fit one)."""
+    scorer = models.MLlibScorer(model or fit_stance_model(spark, root))
     labelled = scorer.predict(build_context(valid_messages(spark, root)))
     return hourly_stance_counts(labelled)
 
@@ -84,10 +70,7 @@ def message_vocab(spark: SparkSession, root: str, vocab_path: str | None = None)
     """The caller's vocabulary file, or one fitted on the topic's prompts."""
     if vocab_path:
         return models.read_vocab_file(vocab_path)
-    key = _session_key(spark, root, "vocab")
-    if key not in _FITTED:
-        _FITTED[key] = models.fit_wordpiece_vocab(_prompts(spark, root), "prompt")
-    return _FITTED[key]
+    return models.fit_wordpiece_vocab(_prompts(spark, root), "prompt")
 
 
 def encode_prompts(spark: SparkSession, root: str, vocab_path: str | None = None,

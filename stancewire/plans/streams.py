@@ -16,11 +16,8 @@ from ..sources.tables import read_messages, read_table, stream_table
 from ..streaming import counts, ingest
 
 
-def _tracked(spark: SparkSession, root: str) -> list[str]:
-    names = records.inline_names(records.tracked_names(read_table(spark, root, "communities")))
-    if names is None:
-        raise ValueError("too many tracked communities to pass as a list")
-    return names
+def _tracked(spark: SparkSession, root: str) -> DataFrame:
+    return records.tracked_names(read_table(spark, root, "communities"))
 
 
 def stance_counts_stream(spark: SparkSession, root: str, trigger: str = "availableNow",

@@ -15,8 +15,8 @@ from ..sources.tables import read_table
 
 
 def topic_records(spark: SparkSession, root: str) -> DataFrame:
-    """The landed topic, spread over the cluster's cores when read in few splits."""
-    return records.spread(read_table(spark, root, "comment_messages"))
+    """The landed topic; ``spark.sql.files.maxPartitionBytes`` sets how finely it is split."""
+    return read_table(spark, root, "comment_messages")
 
 
 def valid_messages(spark: SparkSession, root: str) -> DataFrame:

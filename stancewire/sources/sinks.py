@@ -39,7 +39,7 @@ def publish_messages(df: DataFrame, kind: str, target: str, fmt: str = "text",
 
     Each message becomes one JSON object with nulls kept, sent without a message key: to
     the kind's topic (``fmt="kafka"``, topic from ``options`` or the kind) or as JSON lines
-    under ``target/kind``.
+    under ``target/kind``, which a rerun leaves as it is.
     """
     payload = to_json_messages(df)
     if fmt == "kafka":
@@ -47,7 +47,26 @@ def publish_messages(df: DataFrame, kind: str, target: str, fmt: str = "text",
         opts.setdefault("topic", kind)
         payload.write.format("kafka").options(**opts).save()
         return
-    payload.write.mode("append").text(f"{target.rstrip('/')}/{kind}")
+    write_once(payload, f"{target.rstrip('/')}/{kind}", "text")
+
+
+def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
+    """Write a table to a new folder in one step; leave a folder that is already there.
+
+    The rows go to a folder beside it, which is then renamed, so a job that stops half way
+    leaves nothing at ``path`` and its rerun writes everything. Returns whether it wrote.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        return False
+    staging = f"{path.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").format(fmt).save(staging)
+    fs, source = _fs(spark, staging)
+    _, final = _fs(spark, path)
+    fs.mkdirs(final.getParent())
+    if not fs.rename(source, final):
+        raise IOError(f"could not move the written rows to {path}")
+    return True
 
 
 def publish_batch(messages: DataFrame, target: str, batch_id: int, fmt: str = "text",

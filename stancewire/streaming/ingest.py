@@ -170,9 +170,7 @@ def main(argv=None) -> None:
     args = parser.parse_args(argv)
     spark = build_session()
     communities = spark.read.parquet(args.communities)
-    names = records.inline_names(records.tracked_names(communities))
-    if names is None:
-        raise ValueError("too many tracked communities to pass as a list")
+    names = records.tracked_names(communities)
     posts = read_feed(spark, args.posts, "posts", streaming=True, fmt=args.format)
     comments = read_feed(spark, args.comments, "comments", streaming=True, fmt=args.format)
     post_q = run_post_ingest(posts, args.out, args.checkpoint, names, trigger=args.trigger)
