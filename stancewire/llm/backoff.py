@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from stancewire.llm.groups import whole_groups
 from stancewire.llm.storage import keep
 from stancewire.llm.tokens import END_OF_DOCUMENT, default_tokenizer, encoder, tokenizer_content
 from stancewire.session import ship_package
@@ -127,6 +128,10 @@ def score_documents(docs: DataFrame, tokenizer: str | None = None, shares: int |
                             "share": pa.array([share], pa.int32()), "chunk": batch["chunk"].slice(row, 1),
                             "grams": pa.array([np.diff(k, prepend=0).tobytes()], pa.binary()), "times": pa.array([n.astype("<i4").tobytes()], pa.binary())})
 
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "share", 1):
+            yield from add_up(table).to_batches()
+
     def add_up(table: pa.Table) -> pa.Table:
         # keys come as differences, which are small and compress well
         blocks = [np.cumsum(np.frombuffer(x, np.int64)) for x in table["grams"].to_pylist()]
@@ -156,7 +161,7 @@ def score_documents(docs: DataFrame, tokenizer: str | None = None, shares: int |
     chunks = keep(rows.mapInArrow(encode, "chunk long, doc_ids array<long>, sizes array<int>, ids binary"), "chunks")
     corpus_tokens = chunks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda n, size: n + size))).first()[0] or 0
     counted = chunks.select("chunk", "sizes", "ids").mapInArrow(count, "share int, chunk long, grams binary, times binary")
-    answers = (counted.groupBy("share").applyInArrow(add_up, "chunk long, share int, totals binary")
+    answers = (counted.repartition("share").sortWithinPartitions("share").mapInArrow(answer, "chunk long, share int, totals binary")
                .groupBy("chunk").agg(F.collect_list(F.struct("share", "totals")).alias("answers")))
     return chunks.join(answers, "chunk").select("doc_ids", "sizes", "ids", "answers").mapInArrow(
         score, "doc_id long, n_tokens long, log_score double, mean_log_score double")
