@@ -11,8 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections import ChainMap
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +20,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from stancewire.session import ship_package
 
 END_OF_DOCUMENT = 1
-MAX_REMEMBERED = 900_000  # parts of texts per Python worker: about 180 MB
-# Parts that the tokenizer divides into runs of letters, single digits and runs of signs. Not
-# among them: the apostrophe, which has rules of its own, and "<", which begins special tokens.
-PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ0-9!-&(-/:;=-@[-`{-~]+")
-RUNS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]|[!-&(-/:;=-@[-`{-~]+")
+MAX_REMEMBERED = 900_000  # words per Python worker: about 150 MB
+# Text that the tokenizer lower-cases and divides into runs of letters, single digits and runs of
+# signs. Not part of it: the apostrophe, which has rules of its own, and "<", which begins special
+# tokens.
+PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ0-9!-&(-/:;=-@[-`{-~ \t\n\r]*")
+RUNS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[!-&(-/:;=-@[-`{-~]+")
+# Byte-level vocabularies write the bytes that have no visible character as U+0100 and up.
+BYTE_SIGNS = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
 _encoders: dict[int, "TextEncoder"] = {}
 
 
@@ -51,6 +53,20 @@ def separates_words(spec: dict) -> bool:
                 and before[0]["pattern"]["Regex"].endswith("|[^\\s\\p{L}\\p{N}]+"))
 
 
+class Remembered(dict):
+    """Ids by word, worked out when a word is first met and kept up to a bound."""
+
+    def __init__(self, find: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.find(word)
+        if len(self) < MAX_REMEMBERED:
+            self[word] = ids
+        return ids
+
+
 class TextEncoder:
     """Encodes texts to little-endian bytes of token ids."""
 
@@ -58,54 +74,34 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
+        self.model = self.tokenizer.model
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        parsed = json.loads(spec)
-        self.by_word = separates_words(parsed)
-        if self.by_word:
-            suffix = parsed["model"]["end_of_word_suffix"]
-            self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
-            for token, number in self.tokenizer.get_vocab().items():
-                self.ends[number] = token.endswith(suffix)
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.by_word = separates_words(json.loads(spec))
+        self.words = Remembered(self._word)
+        self.parts = Remembered(self._part)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=self.dtype)
 
-    def _learn(self, parts: set[str]) -> dict[str, bytes]:
-        """The ids of parts that are not remembered yet."""
-        runs = {part: RUNS.findall(part.lower()) for part in parts if PLAIN.fullmatch(part)}
-        words, new = self.words, list({run for found in runs.values() for run in found if run not in self.words})
-        if new:
-            ids = self._ids(" ".join(new))
-            ends = (np.flatnonzero(self.ends[ids]) + 1).tolist()
-            if len(ends) == len(new):
-                data, size = ids.tobytes(), self.dtype.itemsize
-                fresh = {w: data[size * i:size * j] for w, i, j in zip(new, [0, *ends], ends)}
-            else:
-                fresh = {w: self._ids(w).tobytes() for w in new}
-            if len(words) < MAX_REMEMBERED:
-                words.update(fresh)
-            else:
-                words = ChainMap(fresh, words)
-        learned = {part: words[found[0]] if len(found) == 1 else b"".join([words[run] for run in found])
-                   for part, found in runs.items()}
-        learned.update((part, self._ids(part).tobytes()) for part in parts if part not in runs)
-        return learned
+    def _word(self, word: str) -> bytes:
+        """The ids of one run, straight from the model: there is nothing left to normalise or divide."""
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(BYTE_SIGNS)
+        return b"".join([token.id.to_bytes(self.dtype.itemsize, "little") for token in self.model.tokenize(word)])
+
+    def _part(self, part: str) -> bytes:
+        """The ids of text without white space."""
+        return self._plain(part) if PLAIN.fullmatch(part) else self._ids(part).tobytes()
+
+    def _plain(self, text: str) -> bytes:
+        return b"".join(map(self.words.__getitem__, RUNS.findall(text.lower())))
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text, without special tokens."""
         if not self.by_word or any(c in text for c in "\x1c\x1d\x1e\x1f"):
             return self._ids(text)  # those are white space to str.split, not to the tokenizer
-        known, found = self.parts, text.split()
-        new = {part for part in found if part not in known}
-        if new:
-            learned = self._learn(new)
-            if len(known) < MAX_REMEMBERED:
-                known.update(learned)
-            else:
-                known = ChainMap(learned, known)
-        return np.frombuffer(b"".join(map(known.__getitem__, found)), dtype=self.dtype)
+        found = self._plain(text) if PLAIN.fullmatch(text) else b"".join(map(self.parts.__getitem__, text.split()))
+        return np.frombuffer(found, dtype=self.dtype)
 
 
 def encoder(spec: str) -> TextEncoder:
