@@ -6,6 +6,8 @@ folder; the returned DataFrame is the sink's content after the stream drained.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import records
@@ -32,13 +34,13 @@ def stance_counts_stream(spark: SparkSession, root: str, trigger: str = "availab
 
 
 def _ingest(spark: SparkSession, root: str, run: str, comments: bool = True) -> None:
-    names = _tracked(spark, root)
+    names, started = _tracked(spark, root), dt.datetime.now(dt.timezone.utc)
     post_q = ingest.run_post_ingest(stream_table(spark, root, "post_feed"), f"{run}/out",
                                     f"{run}/checkpoint", names)
     counts.drain([post_q])
     if comments:
         comment_q = ingest.run_comment_ingest(stream_table(spark, root, "comment_feed"), f"{run}/out",
-                                              f"{run}/checkpoint", names)
+                                              f"{run}/checkpoint", names, posts_until=started)
         counts.drain([comment_q])
 
 

@@ -53,13 +53,14 @@ def publish_messages(df: DataFrame, kind: str, target: str, fmt: str = "text",
 def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
     """Write a table to a new folder in one step; leave a folder that is already there.
 
-    The rows go to a folder beside it, which is then renamed, so a job that stops half way
-    leaves nothing at ``path`` and its rerun writes everything. Returns whether it wrote.
+    The rows go to a hidden folder beside it, which is then renamed, so a job that stops half
+    way leaves nothing at ``path`` and its rerun writes everything. Returns whether it wrote.
     """
     spark = df.sparkSession
     if path_exists(spark, path):
         return False
-    staging = f"{path.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
+    parent, _, name = path.rstrip("/").rpartition("/")
+    staging = f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").format(fmt).save(staging)
     fs, source = _fs(spark, staging)
     _, final = _fs(spark, path)
@@ -82,23 +83,8 @@ def publish_batch(messages: DataFrame, target: str, batch_id: int, fmt: str = "t
     if fmt == "kafka":
         payload.write.format("kafka").options(**(options or {})).save()
         return True
-    spark = messages.sparkSession
     final = f"{target.rstrip('/')}/batch_id={batch_id}"
-    if path_exists(spark, final):
-        return False
-    staging = f"{target.rstrip('/')}/_staging/batch_id={batch_id}-{uuid.uuid4().hex[:8]}"
-    writer = payload.write.mode("errorifexists")
-    if fmt == "text":
-        writer.text(staging)
-    else:
-        messages.write.mode("errorifexists").format(fmt).save(staging)
-    fs, src = _fs(spark, staging)
-    _, dst = _fs(spark, final)
-    fs.mkdirs(dst.getParent())
-    if not fs.rename(src, dst):
-        if not fs.exists(dst):
-            raise IOError(f"could not publish batch {batch_id} to {final}")
-    return True
+    return write_once(payload if fmt == "text" else messages, final, fmt)
 
 
 def upsert_counts(batch: DataFrame, batch_id: int, target: str, fmt: str = "parquet",

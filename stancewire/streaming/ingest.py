@@ -1,23 +1,29 @@
 """Continuous ingestion: landed feeds in, post and comment messages published once.
 
 Post landings are logged with their topic relevance (decided once per landing). Comment
-landings are judged one micro-batch at a time against the logs, as of their own landing
-time: the thread's latest post landing at or before the comment landing decides relevance
-and supplies the thread fields, and the parent's latest landing at or before it supplies
-the parent text. Each comment or post id is published once, at its first accepted landing;
-an id log written with every batch keeps later landings from publishing again. Every write
-is keyed by batch id, so a retried batch changes nothing. Given landings in landing order,
-the published messages do not depend on how the stream is cut into micro-batches.
+landings are judged against the logs as of their own landing time: the thread's latest post
+landing at or before the comment landing decides relevance and supplies the thread fields,
+and the parent's latest landing at or before it supplies the parent text. A comment landing
+is held until the post feed has been read past its landing time, so comments may arrive
+before their posts. Each comment or post id is published once, at its first accepted
+landing; an id log written with every batch keeps later landings from publishing again.
+
+Every write is keyed by batch id, and the time up to which a batch judges comments is fixed
+before it publishes, so a batch that runs again after a stop publishes and logs the same
+rows. Given landings in landing order, the published messages do not depend on how the
+streams are cut into micro-batches or on which of them runs ahead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..config import DEFAULT_KEYWORDS
 from ..operators import records, relevance
-from ..sources.sinks import path_exists, publish_batch
+from ..sources.sinks import path_exists, publish_batch, write_once
 from .counts import _trigger
 
 
@@ -45,49 +51,45 @@ def first_accepted_posts(posts: DataFrame, names) -> DataFrame:
     return records.first_landing(passing, "post_id")
 
 
+def _with_end(log: DataFrame, key: str) -> DataFrame:
+    """Add ``_end``, the time of the same key's next landing: a landing holds until then."""
+    return log.withColumn("_end", F.lead("fetched_at").over(Window.partitionBy(key).orderBy("fetched_at")))
+
+
 def accept_comment_landings(landings: DataFrame, comment_log: DataFrame, post_log: DataFrame,
                             names) -> DataFrame:
     """Comment landings that are accepted, first per comment id, with their context.
 
     ``comment_log``: ``comment_id, fetched_at, body`` of every landing so far;
     ``post_log``: ``post_id, fetched_at, title, selftext, relevant`` of every post landing.
-    Joins are equi-joins on the id with a time bound, so a landing meets only the few
-    landings of its own post or parent.
+    Each logged landing holds until the next one of its id, so a comment meets one landing of
+    its post and one of its parent, however often those were fetched.
     """
     cand = records.filter_communities(landings, names).where(
         F.col("author").isNotNull() & F.col("body").isNotNull())
     cand = cand.dropDuplicates(["comment_id", "fetched_at"])
-    posts = post_log.select(F.col("post_id").alias("_post_key"), F.col("fetched_at").alias("_post_at"),
-                            F.struct("relevant", "title", "selftext").alias("_post"))
-    keyed = cand.withColumn("_post_key", records.thread_id(F.col("link_id")))
-    as_of = keyed.join(posts, (keyed["_post_key"] == posts["_post_key"])
-                       & (posts["_post_at"] <= keyed["fetched_at"])).drop(posts["_post_key"])
-    comment_cols = [c for c in landings.columns if c not in ("comment_id", "fetched_at")]
-    deciding = as_of.groupBy("comment_id", "fetched_at").agg(
-        F.max_by("_post", "_post_at").alias("_post"),
-        F.any_value(F.struct(*comment_cols)).alias("_c"))
-    accepted = deciding.where(F.col("_post.relevant")).select(
-        "comment_id", "fetched_at", "_c.*",
-        F.col("_post.title").alias("submission_title"), F.col("_post.selftext").alias("submission_text"))
+    posts = _with_end(post_log, "post_id").where("relevant").select(
+        F.col("post_id").alias("_key"), F.col("fetched_at").alias("_start"), "_end",
+        F.col("title").alias("submission_title"), F.col("selftext").alias("submission_text"))
+    parents = _with_end(comment_log, "comment_id").select(
+        F.col("comment_id").alias("_key"), F.col("fetched_at").alias("_start"), "_end",
+        F.col("body").alias("parent_content"))
+
+    def holds(key):
+        return ((F.col("_key") == key) & (F.col("_start") <= F.col("fetched_at"))
+                & (F.col("_end").isNull() | (F.col("fetched_at") < F.col("_end"))))
+
+    marks = ("_key", "_start", "_end")
+    accepted = cand.join(posts, holds(records.thread_id(F.col("link_id")))).drop(*marks)
     first = records.first_landing(accepted, "comment_id")
-    parents = comment_log.select(F.col("comment_id").alias("_parent_key"),
-                                 F.col("fetched_at").alias("_parent_at"), F.col("body").alias("_parent_body"))
-    with_key = first.withColumn("_parent_key", records.parent_comment_id(F.col("parent_id")))
-    looked_up = with_key.join(parents, (with_key["_parent_key"] == parents["_parent_key"])
-                              & (parents["_parent_at"] <= with_key["fetched_at"]), "left") \
-        .drop(parents["_parent_key"])
-    others = [c for c in first.columns if c != "comment_id"]
-    picked = looked_up.groupBy("comment_id").agg(
-        F.any_value(F.struct(*others)).alias("_c"),
-        F.max_by("_parent_body", "_parent_at").alias("parent_content"))
-    return picked.select("comment_id", *[F.col("_c").getField(c).alias(c) for c in others], "parent_content")
+    return first.join(parents, holds(records.parent_comment_id(F.col("parent_id"))), "left").drop(*marks)
 
 
 def ingest_post_batch(batch: DataFrame, batch_id: int, out: str, names, keywords) -> None:
     """Log one micro-batch of post landings and publish newly accepted posts."""
     spark = batch.sparkSession
-    post_landing_log(batch, keywords).write.mode("overwrite").parquet(
-        _under(out, f"post_log/batch_id={batch_id}"))
+    # Comment ingestion may be reading the log, so a batch appears in one step and stays.
+    write_once(post_landing_log(batch, keywords), _under(out, f"post_log/batch_id={batch_id}"))
     first = first_accepted_posts(batch, names)
     done = _earlier_batches(spark, _under(out, "post_ids"), batch_id, ["id"])
     if done is not None:
@@ -99,14 +101,45 @@ def ingest_post_batch(batch: DataFrame, batch_id: int, out: str, names, keywords
     first.unpersist()
 
 
-def ingest_comment_batch(batch: DataFrame, batch_id: int, out: str, names) -> None:
-    """Log one micro-batch of comment landings and publish newly accepted comments."""
+def _judged_until(spark: SparkSession, out: str, batch_id: int, posts_until: dt.datetime | None):
+    """``(before, now)``: comments landed earlier than these were judged before, or are now.
+
+    Microseconds, or null while no post has been read. The answer is written down with the
+    first attempt at a batch, and any further attempt gets the same.
+    """
+    path = _under(out, "comment_progress")
+    earlier = _earlier_batches(spark, path, batch_id, ["until"])
+    before = earlier.agg(F.max("until")).first()[0] if earlier is not None else None
+    now = None
+    if posts_until is not None:
+        now = int(posts_until.timestamp() * 1_000_000)
+    elif path_exists(spark, _under(out, "post_log")):
+        now = spark.read.parquet(_under(out, "post_log")).agg(F.unix_micros(F.max("fetched_at"))).first()[0]
+    now = max((t for t in (before, now) if t is not None), default=None)
+    mine = f"{path}/batch_id={batch_id}"
+    write_once(spark.createDataFrame([(now,)], "until long").coalesce(1), mine)
+    return before, spark.read.schema("until long").parquet(mine).first()[0]
+
+
+def ingest_comment_batch(batch: DataFrame, batch_id: int, out: str, names,
+                         posts_until: dt.datetime | None = None) -> None:
+    """Log one micro-batch of comment landings and publish newly accepted comments.
+
+    Judges the landings of this batch, and those held from earlier ones, that are older than
+    the newest logged post landing or than ``posts_until``; the others stay held.
+    """
     spark = batch.sparkSession
-    batch.select("comment_id", "fetched_at", "body").write.mode("overwrite").parquet(
-        _under(out, f"comment_log/batch_id={batch_id}"))
-    comment_log = spark.read.parquet(_under(out, "comment_log")).where(F.col("batch_id") <= batch_id)
+    batch.write.mode("overwrite").parquet(_under(out, f"comment_log/batch_id={batch_id}"))
+    before, until = _judged_until(spark, out, batch_id, posts_until)
+    if until is None or not path_exists(spark, _under(out, "post_log")):
+        return
+    log = spark.read.parquet(_under(out, "comment_log")).where(F.col("batch_id") <= batch_id)
+    due = F.col("fetched_at") < F.timestamp_micros(F.lit(until))
+    if before is not None:
+        due &= (F.col("batch_id") == batch_id) | (F.col("fetched_at") >= F.timestamp_micros(F.lit(before)))
     post_log = spark.read.parquet(_under(out, "post_log"))
-    accepted = accept_comment_landings(batch, comment_log, post_log, names)
+    accepted = accept_comment_landings(log.where(due).select(*batch.columns),
+                                       log.select("comment_id", "fetched_at", "body"), post_log, names)
     done = _earlier_batches(spark, _under(out, "comment_ids"), batch_id, ["id"])
     if done is not None:
         accepted = accepted.join(done.withColumnRenamed("id", "comment_id"), "comment_id", "left_anti")
@@ -127,10 +160,16 @@ def run_post_ingest(post_stream: DataFrame, out: str, checkpoint: str, names,
 
 
 def run_comment_ingest(comment_stream: DataFrame, out: str, checkpoint: str, names,
-                       trigger: str = "availableNow") -> StreamingQuery:
-    """Start comment ingestion; needs the post landing log under ``out`` to be current."""
+                       trigger: str = "availableNow", posts_until: dt.datetime | None = None) -> StreamingQuery:
+    """Start comment ingestion, beside post ingestion into the same ``out`` or after it.
+
+    Comments wait for the post log to pass their landing time, and are then published with
+    the next micro-batch of comments. After a drained post feed nothing more would pass the
+    last comments: ``posts_until``, a time with its zone, says that every post landed before
+    it has been read.
+    """
     writer = (comment_stream.writeStream
-              .foreachBatch(lambda df, bid: ingest_comment_batch(df, bid, out, names))
+              .foreachBatch(lambda df, bid: ingest_comment_batch(df, bid, out, names, posts_until))
               .option("checkpointLocation", _under(checkpoint, "comments")))
     return _trigger(writer, trigger).start()
 
@@ -151,8 +190,8 @@ def main(argv=None) -> None:
     python -m stancewire.streaming.ingest --posts P --comments C --communities T \\
         --out O --checkpoint K [--trigger availableNow]
 
-    Post landings are ingested first so the post log is current for the comments. With a
-    processing-time trigger both streams keep running until stopped.
+    A drained run reads all posts first, then all comments. With a processing-time trigger
+    both streams keep running until stopped, and comments wait for their posts.
     """
     import argparse
 
@@ -173,11 +212,14 @@ def main(argv=None) -> None:
     names = records.tracked_names(communities)
     posts = read_feed(spark, args.posts, "posts", streaming=True, fmt=args.format)
     comments = read_feed(spark, args.comments, "comments", streaming=True, fmt=args.format)
+    drained = args.trigger in ("availableNow", "once")
+    started = dt.datetime.now(dt.timezone.utc)
     post_q = run_post_ingest(posts, args.out, args.checkpoint, names, trigger=args.trigger)
-    if args.trigger in ("availableNow", "once"):
+    if drained:
         post_q.awaitTermination()
-    comment_q = run_comment_ingest(comments, args.out, args.checkpoint, names, trigger=args.trigger)
-    if args.trigger in ("availableNow", "once"):
+    comment_q = run_comment_ingest(comments, args.out, args.checkpoint, names, trigger=args.trigger,
+                                   posts_until=started if drained else None)
+    if drained:
         comment_q.awaitTermination()
     else:
         spark.streams.awaitAnyTermination()

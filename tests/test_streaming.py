@@ -154,32 +154,94 @@ def test_comment_ingest_stream_matches_landing_by_landing(spark, scale):
     assert got == expected
 
 
+def _cut(feed, folder, parts):
+    """The feed as files in landing order, one per micro-batch; the bounds between them."""
+    at = F.unix_micros("fetched_at")
+    bounds = feed.select(F.percentile_approx(at, [i / parts for i in range(1, parts)]).alias("q")).first()["q"]
+    for i, (low, high) in enumerate(zip([-1, *bounds], [*bounds, 1 << 62])):
+        feed.where((at > low) & (at <= high)).coalesce(1).write.parquet(os.path.join(folder, f"chunk={i}"))
+        time.sleep(0.05)
+
+
+def _read_cut(spark, feed, pattern):
+    return (spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", "1")
+            .option("recursiveFileLookup", "true").parquet(pattern))
+
+
+def _published_comments(spark, out):
+    from stancewire.sources.schemas import COMMENT_MESSAGE
+
+    rows = ingest.read_published(spark, out, "comments", COMMENT_MESSAGE).collect()
+    found = {r.id: tuple(r) for r in rows}
+    assert len(found) == len(rows)
+    return found
+
+
+LATER = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
+
+
 def test_comment_ingest_independent_of_batch_sizes(spark, small, scratch):
     names = streams._tracked(spark, small)
     feed = read_table(spark, small, "comment_feed")
-    src = os.path.join(scratch, "landings")
-    # The feed cut into six files in landing order, to be read one file per micro-batch.
-    bounds = feed.select(F.percentile_approx(F.unix_micros("fetched_at"), [i / 6 for i in range(1, 6)]).alias("q")).first()["q"]
-    edges = [None] + bounds + [None]
-    for i in range(6):
-        part = feed
-        if edges[i] is not None:
-            part = part.where(F.unix_micros("fetched_at") > edges[i])
-        if edges[i + 1] is not None:
-            part = part.where(F.unix_micros("fetched_at") <= edges[i + 1])
-        part.coalesce(1).write.parquet(os.path.join(src, f"chunk={i}"))
-        time.sleep(0.05)
-    out = os.path.join(scratch, "out")
-    ckpt = os.path.join(scratch, "ckpt")
-    post_q = ingest.run_post_ingest(stream_table(spark, small, "post_feed"), out, ckpt, names)
-    counts.drain([post_q])
-    comment_stream = (spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", "1")
-                      .option("recursiveFileLookup", "true").parquet(src))
-    counts.drain([ingest.run_comment_ingest(comment_stream, out, ckpt, names)])
-    from stancewire.sources.schemas import COMMENT_MESSAGE
+    src, out, ckpt = (os.path.join(scratch, x) for x in ("landings", "out", "ckpt"))
+    _cut(feed, src, 6)
+    counts.drain([ingest.run_post_ingest(stream_table(spark, small, "post_feed"), out, ckpt, names)])
+    counts.drain([ingest.run_comment_ingest(_read_cut(spark, feed, src), out, ckpt, names, posts_until=LATER)])
+    assert _published_comments(spark, out) == brute_force_comment_ingest(spark, small)
 
-    got = {r.id: tuple(r) for r in ingest.read_published(spark, out, "comments", COMMENT_MESSAGE).collect()}
-    assert got == brute_force_comment_ingest(spark, small)
+
+def test_comments_wait_for_their_posts(spark, small, scratch, monkeypatch):
+    """Comments run ahead of posts, and a stop falls between publishing and logging the ids."""
+    names = streams._tracked(spark, small)
+    comments, posts = read_table(spark, small, "comment_feed"), read_table(spark, small, "post_feed")
+    out = os.path.join(scratch, "out")
+    _cut(comments, os.path.join(scratch, "comments"), 4)
+    _cut(posts, os.path.join(scratch, "posts"), 3)
+
+    def batch(kind, i):
+        return spark.read.schema((comments if kind == "comments" else posts).schema).parquet(
+            os.path.join(scratch, kind, f"chunk={i}"))
+
+    ingest.ingest_comment_batch(batch("comments", 0), 0, out, names)
+    assert not _published_comments(spark, out)
+    ingest.ingest_post_batch(batch("posts", 0), 0, out, names, DEFAULT_KEYWORDS)
+
+    def publish_then_stop(*args, **kwargs):
+        publish(*args, **kwargs)
+        raise RuntimeError("stopped")
+
+    publish = ingest.publish_batch
+    monkeypatch.setattr(ingest, "publish_batch", publish_then_stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        ingest.ingest_comment_batch(batch("comments", 1), 1, out, names)
+    monkeypatch.setattr(ingest, "publish_batch", publish)
+    ingest.ingest_post_batch(batch("posts", 1), 1, out, names, DEFAULT_KEYWORDS)
+    ingest.ingest_comment_batch(batch("comments", 1), 1, out, names)
+    ingest.ingest_comment_batch(batch("comments", 2), 2, out, names)
+    ingest.ingest_post_batch(batch("posts", 2), 2, out, names, DEFAULT_KEYWORDS)
+    ingest.ingest_comment_batch(batch("comments", 3), 3, out, names, posts_until=LATER)
+    assert _published_comments(spark, out) == brute_force_comment_ingest(spark, small)
+
+
+def test_both_ingestions_side_by_side(spark, small, scratch):
+    names = streams._tracked(spark, small)
+    comments, posts = read_table(spark, small, "comment_feed"), read_table(spark, small, "post_feed")
+    src, late, out, ckpt = (os.path.join(scratch, x) for x in ("comments", "late", "out", "ckpt"))
+    _cut(comments, src, 3)
+    running = [ingest.run_comment_ingest(_read_cut(spark, comments, src), out, ckpt, names, "200 milliseconds")]
+    try:
+        running[0].processAllAvailable()
+        running.append(ingest.run_post_ingest(stream_table(spark, small, "post_feed"), out, ckpt, names,
+                                              trigger="200 milliseconds"))
+        running[1].processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    # One more landing, a copy of an old one, lets the held comments go.
+    comments.orderBy("fetched_at").limit(1).coalesce(1).write.parquet(late)
+    os.rename(late, os.path.join(src, "chunk=9"))
+    counts.drain([ingest.run_comment_ingest(_read_cut(spark, comments, src), out, ckpt, names, posts_until=LATER)])
+    assert _published_comments(spark, out) == brute_force_comment_ingest(spark, small)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
