@@ -19,8 +19,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
-    pieces = packing.pack_documents(read_table(spark, root, "documents"), length=2048)
-    return packing.with_checksum(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    pieces = packing.pack_documents(read_table(spark, root, "documents"), length=2048, as_bytes=True)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from stancewire.session import ship_package
 
 END_OF_DOCUMENT = 1
-MAX_REMEMBERED = 900_000  # words per Python worker: about 150 MB
+MAX_REMEMBERED = 400_000  # words per Python worker: about 100 MB
 # Text that the tokenizer lower-cases and divides into runs of letters, single digits and runs of
 # signs. Not part of it: the apostrophe, which has rules of its own, and "<", which begins special
 # tokens.
@@ -113,6 +113,11 @@ def encoder(spec: str) -> TextEncoder:
     return _encoders[key]
 
 
+def release_encoder() -> None:
+    """Free what the worker remembers; workers go on to later steps, which need the memory."""
+    _encoders.clear()
+
+
 def tokenizer_content(path: str) -> str:
     with open(path, encoding="utf-8") as file:
         return file.read()

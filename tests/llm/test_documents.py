@@ -149,6 +149,13 @@ def test_packing_puts_every_id_in_one_piece(spark, tokenizer):
     assert documents_found == Counter((i, tuple(ids)) for i, ids in plain_ids(docs, tokenizer[1]))
 
 
+def test_packing_gives_ids_as_bytes(spark, tokenizer):
+    docs = documents(spark).repartition(3)
+    arrays, binary = (packing.pack_documents(docs, 64, tokenizer[0], as_bytes).collect() for as_bytes in (False, True))
+    assert [bytes(r.ids) for r in binary] == [np.array(r.ids, "<i4").tobytes() for r in arrays]
+    assert [r[:3] + r[4:] for r in binary] == [r[:3] + r[4:] for r in arrays]
+
+
 def test_token_files_read_back_in_order(spark, scratch, tokenizer):
     docs = documents(spark)
     token_files.write_token_files(docs, f"{scratch}/ids", tokenizer[0])
