@@ -42,6 +42,19 @@ def unpacked(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, f"<u{len(data) // sizes.sum()}"), sizes
 
 
+def planes(numbers: np.ndarray) -> bytes:
+    """Numbers as all their first bytes, then all their second ones, and so on.
+
+    Most high bytes are 0, and in a row they compress to nearly nothing.
+    """
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, dtype: str) -> np.ndarray:
+    """The numbers that ``planes`` wrote."""
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T.copy().view(dtype).ravel()
+
+
 def by_share(keys: np.ndarray, shares: int) -> tuple[np.ndarray, np.ndarray]:
     """An order that puts sorted different keys share by share, and where each share ends."""
     share = ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(shares)
@@ -126,7 +139,7 @@ def score_documents(docs: DataFrame, tokenizer: str | None = None, shares: int |
                     if len(k):
                         yield pa.RecordBatch.from_pydict({
                             "share": pa.array([share], pa.int32()), "chunk": batch["chunk"].slice(row, 1),
-                            "grams": pa.array([np.diff(k, prepend=0).tobytes()], pa.binary()), "times": pa.array([n.astype("<i4").tobytes()], pa.binary())})
+                            "grams": pa.array([planes(np.diff(k, prepend=0))], pa.binary()), "times": pa.array([planes(n.astype("<i4"))], pa.binary())})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "share", 1):
@@ -134,12 +147,12 @@ def score_documents(docs: DataFrame, tokenizer: str | None = None, shares: int |
 
     def add_up(table: pa.Table) -> pa.Table:
         # keys come as differences, which are small and compress well
-        blocks = [np.cumsum(np.frombuffer(x, np.int64)) for x in table["grams"].to_pylist()]
-        times = np.concatenate([np.frombuffer(x, "<i4") for x in table["times"].to_pylist()])
+        blocks = [np.cumsum(from_planes(x, "<i8")) for x in table["grams"].to_pylist()]
+        times = np.concatenate([from_planes(x, "<i4") for x in table["times"].to_pylist()])
         different, which = np.unique(np.concatenate(blocks), return_inverse=True)
         totals = np.bincount(which, times, len(different)).astype(np.int64)[which]
         answers = np.split(totals, np.cumsum([len(b) for b in blocks])[:-1])
-        return pa.table({"chunk": table["chunk"], "share": table["share"], "totals": pa.array([a.tobytes() for a in answers], pa.binary())})
+        return pa.table({"chunk": table["chunk"], "share": table["share"], "totals": pa.array([planes(a) for a in answers], pa.binary())})
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,7 +161,7 @@ def score_documents(docs: DataFrame, tokenizer: str | None = None, shares: int |
                 keys = np.unique(np.concatenate([k for k, _ in grams(ids, sizes)]))
                 totals = np.empty(len(keys), dtype=np.int64)
                 answers = sorted(batch["answers"][row].as_py(), key=lambda x: x["share"])
-                totals[by_share(keys, shares)[0]] = np.frombuffer(b"".join(x["totals"] for x in answers), np.int64)
+                totals[by_share(keys, shares)[0]] = np.concatenate([from_planes(x["totals"], "<i8") for x in answers])
                 ends = np.cumsum(sizes)
                 cuts = [0, *(np.flatnonzero(np.diff(ends // SCORED_TOKENS)) + 1), len(sizes)]
                 logs = np.concatenate([chunk_scores(ids[ends[a] - sizes[a]:ends[b - 1]], sizes[a:b], keys, totals, corpus_tokens)
