@@ -1,18 +1,33 @@
-"""Tolerant extraction from nested JSON strings."""
+"""Strict reading of JSON strings: no value is accepted in place of another type."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-# Only the path that is read is declared, so the parser skips everything else.
-_PREVIEW_SCHEMA = "images array<struct<source: struct<url: string>>>"
+
+def is_json_object(value: Column) -> Column:
+    """Whether a string is one JSON object and nothing else; false for null.
+
+    The parsers stop at the object's end. Where the first closing brace is the last
+    character, nothing can follow it. Other strings are read again within a list and within
+    an object, and no trailing text fits into both.
+    """
+    flat = F.instr(value, "}") == F.length(value)
+    in_list = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    in_object = F.json_object_keys(F.concat(F.lit('{"value":'), value, F.lit("}"))).isNotNull()
+    return F.json_object_keys(value).isNotNull() & (flat | F.coalesce(in_list & in_object, F.lit(False)))
+
+
+def text_at(parsed: Column, path: str) -> Column:
+    """The string at a path of a parsed (variant) value; null if it is absent or of another type."""
+    found = F.try_variant_get(parsed, path, "variant")
+    return F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get(parsed, path, "string"))
 
 
 def preview_url(preview: Column) -> Column:
-    """``images[0].source.url`` of a post's preview JSON, or null for any other shape.
+    """The string at ``images[0].source.url`` of a post's preview JSON, or null for any other shape.
 
-    Null, empty and malformed strings, an empty or non-list ``images`` and a missing source
-    or url all give null, never an error (``get`` returns null past the end of an array).
+    Null, empty and malformed strings, an empty or non-list ``images``, a missing source or
+    url and a url that is no string all give null, never an error. Later images do not matter.
     """
-    parsed = F.from_json(preview, _PREVIEW_SCHEMA)
-    return F.get(parsed.getField("images"), 0).getField("source").getField("url")
+    return F.when(is_json_object(preview), text_at(F.try_parse_json(preview), "$.images[0].source.url"))

@@ -3,10 +3,10 @@ topic decoding and message shaping."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from ..sources.schemas import COMMENT_MESSAGE
-from ..functions.json import preview_url
+from ..functions.json import is_json_object, preview_url, text_at
 from ..functions.time import event_time, usable_seconds
 
 # Names of the community table that make "all communities" mean no filter at all.
@@ -133,19 +133,31 @@ def decode_messages(records: DataFrame, schema=COMMENT_MESSAGE,
     """Parse each record's JSON value against a fixed schema, permissively.
 
     Unknown fields are ignored and a field of the wrong type reads as null; a value that is
-    not a JSON object gives all-null fields. ``_is_object`` tells whether the value parsed
-    as a JSON object at all.
+    not one whole JSON object gives all-null fields, and ``_is_object`` is then false.
+
+    ``from_json`` turns numbers and objects into text where text is declared, and "NaN" into
+    a number. A pattern finds the few records with a text field that holds neither a string
+    nor null, and only they are parsed again with their types.
     """
     value = F.col("value")
-    is_object = F.json_object_keys(value).isNotNull()
-    # The parsed struct comes out of a one-row generator: filters on its fields then stay
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    mistyped = value.rlike(rf'"(?:{"|".join(texts)})"\s*+:\s*+[^"n]')
+    # The parsed structs come out of a one-row generator: filters on their fields then stay
     # above it instead of being pushed down and re-parsing the JSON once per field.
-    parsed_row = F.struct(is_object.alias("_is_object"),
-                          F.when(is_object, F.from_json(value, schema)).alias("_m"))
+    parsed_row = F.struct(F.when(is_json_object(value), F.from_json(value, schema)).alias("_m"),
+                          F.when(mistyped, F.try_parse_json(value)).alias("_typed"))
     parsed = records.select(*[F.col(c) for c in keep], F.inline(F.array(parsed_row)))
-    return parsed.select(*[F.col(c) for c in keep],
-                         *[F.col("_m").getField(f.name).alias(f.name) for f in schema.fields],
-                         "_is_object")
+
+    def checked(field: T.StructField) -> Column:
+        found = F.col("_m").getField(field.name)
+        if field.name in texts:
+            return F.when(F.col("_m").isNull() | F.col("_typed").isNull(), found).otherwise(text_at(F.col("_typed"), f"$.{field.name}"))
+        if isinstance(field.dataType, T.FractionalType):
+            return F.when(F.abs(found) < float("inf"), found)  # NaN counts as larger
+        return found
+
+    return parsed.select(*[F.col(c) for c in keep], *[checked(f).alias(f.name) for f in schema.fields],
+                         F.col("_m").isNotNull().alias("_is_object"))
 
 
 def message_reject_reason(is_object: Column) -> Column:
