@@ -16,7 +16,7 @@ from stancewire.session import ship_package
 BLOCK_ROWS = 4_000  # a larger bucket is searched in several blocks
 QUERY_ROWS = 500
 FOUND_ROWS = 400_000
-SAMPLE_ROWS = 2_000  # sent to every task, to know early which candidates cannot be among the nearest
+SAMPLE_ROWS = 2_000  # sent to every task, to know early which candidates cannot be among the nearest found
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -99,9 +99,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables
     brings each to length 1: nearness in space then follows the inner product. Every row
     enters one bucket of each table. A query visits ``probes`` buckets of each table, those
     with the best estimated chance first, and its candidates are ranked by the exact
-    product of the original vectors. Candidates that ``SAMPLE_ROWS`` fixed rows already show
-    to be too far are dropped at once, which loses none of the nearest. A bucket of many rows is searched in blocks, so no task holds
-    more than ``BLOCK_ROWS`` or so of its rows at a time.
+    product of the original vectors. A bucket of many rows is searched in blocks, so no task
+    holds more than ``BLOCK_ROWS`` or so of its rows at a time. Of ``SAMPLE_ROWS`` fixed rows,
+    those in a query's buckets are looked at first: if ``k`` of them are nearer than some
+    candidate, it cannot enter the result and is not sent on.
 
     Result: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``; ties go to the smaller
     ``vec_id``, and a query is not its own neighbour. Vectors that are null, zero, of an
@@ -114,8 +115,6 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
     facts = rows.agg(F.max(length).alias("longest"), F.first(F.size("embedding")).alias("dims")).first()
     longest, dims = facts.longest or 1.0, facts.dims or 1
-    some = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("embedding").collect()
-    sample = spark.sparkContext.broadcast(np.array([r.embedding for r in some]).reshape(-1, dims))
 
     def hash_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = BucketHasher(dims, tables, functions, width, probes, seed)
@@ -129,24 +128,36 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables
                 seek = points[asks] / np.linalg.norm(points[asks], axis=1, keepdims=True)
                 sizes = np.where(asks, tables * min(hasher.probes, len(hasher.steps)), 0)
                 likely = hasher.likely(np.column_stack([seek, np.zeros(len(seek))])) if len(seek) else np.empty(0, np.int64)
-                least = np.full(part.num_rows, -np.inf)
-                if asks.any() and len(sample.value) > k:
-                    # a query's k-th best of a few rows, besides itself, cannot beat its k-th best of all
-                    rough = points[asks] * longest @ sample.value.T
-                    least[asks] = np.partition(rough, len(sample.value) - k - 1, axis=1)[:, len(sample.value) - k - 1]
                 yield pa.RecordBatch.from_arrays(
-                    [part["vec_id"], part["embedding"], pa.array(least),
+                    [part["vec_id"], part["embedding"], part["asks"],
                      pa.ListArray.from_arrays(np.arange(0, own.size + 1, tables, dtype=np.int32), own.ravel()),
                      pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), likely.ravel())],
-                    names=["vec_id", "embedding", "least", "own", "likely"])
+                    names=["vec_id", "embedding", "asks", "own", "likely"])
 
     hashed = keep(rows.withColumn("asks", F.coalesce(is_query, F.lit(False))).mapInArrow(
-        hash_rows, "vec_id long, embedding array<double>, least double, own array<long>, likely array<long>"), "buckets")
+        hash_rows, "vec_id long, embedding array<double>, asks boolean, own array<long>, likely array<long>"), "buckets")
+    some = hashed.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("vec_id", "embedding", "own").collect()
+    sample = spark.sparkContext.broadcast((np.array([r.vec_id for r in some]), np.array([r.embedding for r in some]).reshape(-1, dims),
+                                           np.array([r.own for r in some]).reshape(-1, tables)))
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, points, own = sample.value
+        for batch in batches:
+            least = np.full(batch.num_rows, -np.inf)
+            for i, (name, point, likely) in enumerate(zip(batch["vec_id"].to_pylist(), batch["embedding"], batch["likely"])):
+                met = np.isin(own, likely.values.to_numpy()).any(axis=1) & (ids != name)
+                if met.sum() >= k:
+                    least[i] = np.partition(points[met] @ point.values.to_numpy(), -k)[-k]
+            yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["embedding"], pa.array(least), batch["likely"]],
+                                             names=["vec_id", "embedding", "least", "likely"])
+
+    queries = hashed.where("asks").select("vec_id", "embedding", "likely").mapInArrow(
+        bound, "vec_id long, embedding array<double>, least double, likely array<long>")
     blocks = (hashed.select(F.explode("own").alias("bucket")).groupBy("bucket").count()
               .select("bucket", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks")))
-    stored = (hashed.select("vec_id", "embedding", "least", F.explode("own").alias("bucket")).join(blocks, "bucket")
+    stored = (hashed.select("vec_id", "embedding", F.lit(None).cast("double").alias("least"), F.explode("own").alias("bucket")).join(blocks, "bucket")
               .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")))
-    asked = (hashed.select("vec_id", "embedding", "least", F.explode("likely").alias("bucket")).join(blocks, "bucket")
+    asked = (queries.select("vec_id", "embedding", "least", F.explode("likely").alias("bucket")).join(blocks, "bucket")
              .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     columns = [F.xxhash64("bucket", "block").alias("place"), "vec_id", "embedding", "least"]
     together = stored.select(*columns, F.lit(False).alias("asks")).union(asked.select(*columns, F.lit(True).alias("asks")))

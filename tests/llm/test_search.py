@@ -90,6 +90,15 @@ def test_neighbours_of_odd_vectors(spark, monkeypatch):
         assert [found[i][r][1] for r in range(1, 8)] == pytest.approx([s for _, s in near], rel=1e-12)
 
 
+def test_missed_neighbours_are_replaced_by_the_next(spark, medium, monkeypatch):
+    table, found = read_table(spark, medium, "embeddings"), []
+    for sample in (neighbours.SAMPLE_ROWS, 0):  # looking at some rows first must not change the result
+        monkeypatch.setattr(neighbours, "SAMPLE_ROWS", sample)
+        found.append(sorted(neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0).collect()))
+    assert found[0] == found[1]
+    assert Counter(r.query_id for r in found[0]) == {r.vec_id: 20 for r in table.where("vec_id % 20 = 0").collect()}
+
+
 def test_recall_on_embeddings(spark, medium):
     table = read_table(spark, medium, "embeddings")
     rows = [(r.vec_id, r.embedding) for r in table.collect()]
