@@ -13,10 +13,12 @@ from stancewire.llm.groups import bounds, whole_groups
 from stancewire.llm.storage import keep
 from stancewire.session import ship_package
 
-BLOCK_ROWS = 4_000  # a larger bucket is searched in several blocks
+BLOCK_ROWS = 4_000  # larger buckets are searched in several blocks, and smaller groups whole
 QUERY_ROWS = 500
 FOUND_ROWS = 400_000
 SAMPLE_ROWS = 2_000  # sent to every task, to know early which candidates cannot be among the nearest found
+SHORTEST = 0.5  # of the longest vector in a group of similar lengths
+GROUP = 0x1E3779B97F4A7C15  # sets the buckets of one group apart from the next one's
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -91,16 +93,27 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return finite.where(F.size("embedding") == (usual.dims if usual else 0))
 
 
+def group_scales(lengths: list[float]) -> np.ndarray:
+    """The longest length of each group, ascending; a length belongs to the first that is not smaller."""
+    scales: list[float] = []
+    for length in sorted(lengths, reverse=True):
+        if not scales or length <= scales[-1] * SHORTEST:
+            scales.append(length)
+    return np.array(scales[::-1])
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 6, functions: int = 8,
                        width: float = 3.0, probes: int = 18, seed: int = 11) -> DataFrame:
     """The ``k`` rows with the largest inner product found for every query row.
 
-    Vectors are scaled so that the longest has length 1, and get one more component that
-    brings each to length 1: nearness in space then follows the inner product. Every row
-    enters one bucket of each table. A query visits ``probes`` buckets of each table, those
-    with the best estimated chance first, and its candidates are ranked by the exact
-    product of the original vectors. A bucket of many rows is searched in blocks, so no task
-    holds more than ``BLOCK_ROWS`` or so of its rows at a time. Of ``SAMPLE_ROWS`` fixed rows,
+    Vectors are grouped by length, scaled so that the longest of their group has length 1,
+    and get one more component that brings each to length 1: nearness in space then follows
+    the inner product. Every row enters one bucket of each table. A query visits ``probes``
+    buckets of each table in every group, those with the best estimated chance first; a group
+    of at most ``BLOCK_ROWS`` rows is a single bucket. A query that finds fewer than ``k`` is
+    compared with all rows. Candidates are ranked by the exact product of the original
+    vectors. A bucket of many rows or queries is searched in blocks of about ``BLOCK_ROWS``
+    of each, so no task needs to hold more at a time. Of ``SAMPLE_ROWS`` fixed rows,
     those in a query's buckets are looked at first: if ``k`` of them are nearer than some
     candidate, it cannot enter the result and is not sent on.
 
@@ -112,33 +125,43 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables
     spark = vectors.sparkSession
     ship_package(spark)
     rows = usable_vectors(vectors).dropDuplicates(["vec_id"])
-    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
-    facts = rows.agg(F.max(length).alias("longest"), F.first(F.size("embedding")).alias("dims")).first()
-    longest, dims = facts.longest or 1.0, facts.dims or 1
+    largest = F.array_max(F.transform("embedding", F.abs))  # taken out first, as squares can be too large or small
+    rows = rows.withColumn("largest", largest).withColumn(
+        "length", F.col("largest") * F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + (x / F.col("largest")) ** 2)))
+    lengths = rows.groupBy(F.floor(F.log2("length") * 8)).agg(
+        F.max("length").alias("longest"), F.count(F.lit(1)).alias("n"), F.first(F.size("embedding")).alias("dims")).collect()
+    scales, dims = group_scales([r.longest for r in lengths]), lengths[0].dims if lengths else 1
+    sizes = np.bincount(np.searchsorted(scales, [r.longest for r in lengths]), [r.n for r in lengths], len(scales))
+    # a small group has one bucket, the first of all that others have
+    small = sizes <= BLOCK_ROWS
 
     def hash_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = BucketHasher(dims, tables, functions, width, probes, seed)
         for batch in batches:
             for at in range(0, batch.num_rows, QUERY_ROWS):
                 part = batch.slice(at, QUERY_ROWS)
-                points = part["embedding"].flatten().to_numpy(zero_copy_only=False).reshape(-1, dims) / longest
+                group = np.minimum(np.searchsorted(scales, part["length"].to_numpy()), len(scales) - 1)
+                points = part["embedding"].flatten().to_numpy(zero_copy_only=False).reshape(-1, dims) / scales[group][:, None]
                 rest = np.sqrt(np.maximum(0, 1 - (points**2).sum(axis=1)))
-                own = hasher.own(np.column_stack([points, rest]))
+                own = np.where(small[group][:, None], 0, hasher.own(np.column_stack([points, rest]))) + (group * GROUP)[:, None]
+                enters = ~small[group][:, None] | (np.arange(tables) == 0)
                 asks = part["asks"].to_numpy(zero_copy_only=False).astype(bool)
                 seek = points[asks] / np.linalg.norm(points[asks], axis=1, keepdims=True)
-                sizes = np.where(asks, tables * min(hasher.probes, len(hasher.steps)), 0)
-                likely = hasher.likely(np.column_stack([seek, np.zeros(len(seek))])) if len(seek) else np.empty(0, np.int64)
+                likely = hasher.likely(np.column_stack([seek, np.zeros(len(seek))]))[:, None]
+                likely = np.where(small[:, None], 0, likely) + (np.arange(len(scales)) * GROUP)[:, None]
+                visits = ~small[:, None] | (np.arange(likely.shape[2]) == 0)
+                likely, visited = likely[:, visits], np.where(asks, visits.sum(), 0)
                 yield pa.RecordBatch.from_arrays(
                     [part["vec_id"], part["embedding"], part["asks"],
-                     pa.ListArray.from_arrays(np.arange(0, own.size + 1, tables, dtype=np.int32), own.ravel()),
-                     pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), likely.ravel())],
+                     pa.ListArray.from_arrays(np.append(0, np.cumsum(enters.sum(axis=1))).astype(np.int32), own[enters]),
+                     pa.ListArray.from_arrays(np.append(0, np.cumsum(visited)).astype(np.int32), likely.ravel())],
                     names=["vec_id", "embedding", "asks", "own", "likely"])
 
-    hashed = keep(rows.withColumn("asks", F.coalesce(is_query, F.lit(False))).mapInArrow(
+    hashed = keep(rows.select("vec_id", "embedding", "length", F.coalesce(is_query, F.lit(False)).alias("asks")).mapInArrow(
         hash_rows, "vec_id long, embedding array<double>, asks boolean, own array<long>, likely array<long>"), "buckets")
     some = hashed.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("vec_id", "embedding", "own").collect()
     sample = spark.sparkContext.broadcast((np.array([r.vec_id for r in some]), np.array([r.embedding for r in some]).reshape(-1, dims),
-                                           np.array([r.own for r in some]).reshape(-1, tables)))
+                                           np.array([(r.own * tables)[:tables] for r in some]).reshape(-1, tables)))
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, points, own = sample.value
@@ -151,16 +174,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables
             yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["embedding"], pa.array(least), batch["likely"]],
                                              names=["vec_id", "embedding", "least", "likely"])
 
-    queries = hashed.where("asks").select("vec_id", "embedding", "likely").mapInArrow(
-        bound, "vec_id long, embedding array<double>, least double, likely array<long>")
-    blocks = (hashed.select(F.explode("own").alias("bucket")).groupBy("bucket").count()
-              .select("bucket", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks")))
-    stored = (hashed.select("vec_id", "embedding", F.lit(None).cast("double").alias("least"), F.explode("own").alias("bucket")).join(blocks, "bucket")
-              .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")))
-    asked = (queries.select("vec_id", "embedding", "least", F.explode("likely").alias("bucket")).join(blocks, "bucket")
-             .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    columns = [F.xxhash64("bucket", "block").alias("place"), "vec_id", "embedding", "least"]
-    together = stored.select(*columns, F.lit(False).alias("asks")).union(asked.select(*columns, F.lit(True).alias("asks")))
+    queries = keep(hashed.where("asks").select("vec_id", "embedding", "likely").mapInArrow(
+        bound, "vec_id long, embedding array<double>, least double, likely array<long>"), "queries")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, count = [], 0
@@ -190,7 +205,32 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in merged()], names=["query_id", "vec_id", "score"])
 
-    candidates = together.repartition("place").sortWithinPartitions("place", "asks").mapInArrow(search, FOUND).distinct()
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    def ranked(stored: DataFrame, asked: DataFrame) -> DataFrame:
+        """The nearest rows that each query meets in a ``bucket``."""
+        def blocks(table: DataFrame, name: str) -> DataFrame:
+            return table.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias(name))
+
+        both = blocks(stored, "row_blocks").join(blocks(asked, "query_blocks"), "bucket")
+
+        def placed(table: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
+            spread = table.join(both, "bucket").withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(own)).cast("int")).withColumn(
+                other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            return spread.select(F.xxhash64("bucket", "row_blocks", "query_blocks").alias("place"), "vec_id", "embedding", "least",
+                                 F.lit(asks).alias("asks"))
+
+        together = placed(stored, "row_blocks", "query_blocks", False).union(placed(asked, "query_blocks", "row_blocks", True))
+        candidates = together.repartition("place").sortWithinPartitions("place", "asks").mapInArrow(search, FOUND).distinct()
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return (candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+                .select("query_id", "rank", "vec_id", "score"))
+
+    unbounded = F.lit(float("-inf")).alias("least")
+    found = keep(ranked(hashed.select("vec_id", "embedding", unbounded, F.explode("own").alias("bucket")),
+                        queries.select("vec_id", "embedding", "least", F.explode("likely").alias("bucket"))), "neighbours")
+    full = found.where(F.col("rank") == k).select("query_id")
+    short = queries.join(full, F.col("vec_id") == F.col("query_id"), "left_anti")
+    if short.isEmpty():
+        return found
+    one = F.lit(0).alias("bucket")
+    return found.join(full, "query_id", "left_semi").select(*found.columns).union(
+        ranked(hashed.select("vec_id", "embedding", unbounded, one), short.select("vec_id", "embedding", unbounded, one)))

@@ -91,6 +91,7 @@ def test_neighbours_of_odd_vectors(spark, monkeypatch):
 
 
 def test_missed_neighbours_are_replaced_by_the_next(spark, medium, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 100)
     table, found = read_table(spark, medium, "embeddings"), []
     for sample in (neighbours.SAMPLE_ROWS, 0):  # looking at some rows first must not change the result
         monkeypatch.setattr(neighbours, "SAMPLE_ROWS", sample)
@@ -99,12 +100,27 @@ def test_missed_neighbours_are_replaced_by_the_next(spark, medium, monkeypatch):
     assert Counter(r.query_id for r in found[0]) == {r.vec_id: 20 for r in table.where("vec_id % 20 = 0").collect()}
 
 
-def test_recall_on_embeddings(spark, medium):
-    table = read_table(spark, medium, "embeddings")
-    rows = [(r.vec_id, r.embedding) for r in table.collect()]
+@pytest.mark.parametrize("spread", [0, 1, 3])
+def test_recall_on_embeddings(spark, medium, monkeypatch, spread):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 100)
+    rng = np.random.default_rng(6)
+    rows = [(r.vec_id, (np.array(r.embedding, dtype=float) * np.exp(spread * rng.standard_normal())).tolist())
+            for r in read_table(spark, medium, "embeddings").orderBy("vec_id").collect()]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = {(r.query_id, r.vec_id) for r in neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0).collect()}
     wanted = {(i, j) for i, near in exact_neighbours(rows, 20) for j, _ in near}
-    assert len(found & wanted) >= 0.9 * len(wanted)
+    assert len(found) == len(wanted) and len(found & wanted) >= 0.9 * len(wanted)
+
+
+def test_queries_that_find_too_little_search_all_rows(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 5)
+    rng = np.random.default_rng(7)
+    rows = [(i, rng.standard_normal(12).tolist()) for i in range(61)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for k in (20, 100):  # one narrow bucket holds hardly any row
+        found = neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0, k=k, tables=1, width=0.1, probes=1).collect()
+        wanted = {(i, n, j) for i, near in exact_neighbours(rows, k) for n, (j, _) in enumerate(near, 1)}
+        assert {(r.query_id, r.rank, r.vec_id) for r in found} == wanted
 
 
 def test_empty_tables(spark):
