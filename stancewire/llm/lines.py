@@ -95,7 +95,30 @@ def sketches(lines: list[str]) -> np.ndarray:
     return np.bitwise_xor.reduceat(bits, ends - [len(line) + 1 for line in lines])
 
 
-def _candidates(lines: DataFrame, edits: int) -> DataFrame:
+def allowed(length: int, edits: int, min_chars: int) -> int:
+    """How many edits may link a line of this length to one that is as long or longer."""
+    for most, least in ((edits, min_chars), (edits // 2, (min_chars + 1) // 2)):
+        if length >= max(least, most + 1):
+            return most
+    return 0
+
+
+def key_plan(length: int, edits: int, min_chars: int) -> tuple[list, list]:
+    """The segments under which a line is stored, and the substrings by which it seeks others.
+
+    Each is (seed, start, end) in bytes of UTF-32; the seed tells segments of other lengths,
+    numbers and edits apart.
+    """
+    def key(other: int, most: int, i: int, start: int, size: int) -> tuple[int, int, int]:
+        return (other * (edits + 1) + i) * (edits + 1) + most, 4 * start, 4 * (start + size)
+
+    own = allowed(length, edits, min_chars)
+    stored = [key(length, own, i, s, size) for i, (s, size) in enumerate(segments(length, own))] if own else []
+    return stored, [key(m, most, i, s, size) for most in {edits, edits // 2} - {0} for m, i, s, size in probes(length, most)
+                    if allowed(m, edits, min_chars) == most]
+
+
+def _candidates(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
     """Pairs of different lines with a segment of one in a fitting place of the other: ``a``, ``b``."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest, plans = xxhash.xxh3_64_intdigest, {}
@@ -107,8 +130,7 @@ def _candidates(lines: DataFrame, edits: int) -> DataFrame:
             for name, line in different.items():
                 n = len(line)
                 if n not in plans:
-                    plans[n] = ([(n * (edits + 1) + i, 4 * s, 4 * (s + size)) for i, (s, size) in enumerate(segments(n, edits))],
-                                [(m * (edits + 1) + i, 4 * s, 4 * (s + size)) for m, i, s, size in probes(n, edits)])
+                    plans[n] = key_plan(n, edits, min_chars)
                 data = line.encode("utf-32-le", "surrogatepass")
                 own = {digest(data[s:e], seed) for seed, s, e in plans[n][0]}
                 other = {digest(data[s:e], seed) for seed, s, e in plans[n][1]}
@@ -154,9 +176,12 @@ def _candidates(lines: DataFrame, edits: int) -> DataFrame:
             .mapInArrow(pair, "a long, b long").distinct())
 
 
-def similar_lines(lines: DataFrame, edits: int = 2) -> DataFrame:
+def similar_lines(lines: DataFrame, edits: int = 2, min_chars: int = MIN_CHARS) -> DataFrame:
     """Pairs of different lines within ``edits``: ``a``, ``b`` (``lines``: ``line_id``, ``line``).
 
+    If the shorter line has fewer than ``min_chars`` characters, half the edits are allowed,
+    and none if it has fewer than half of ``min_chars``.
+
     If two texts are at most ``edits`` apart, one of ``edits + 1`` segments of the shorter
     one is whole in the other, close to its own place. Segments and such substrings meet by
     hash. Lines that share one but differ in too many letters are told apart there by their
@@ -164,7 +189,7 @@ def similar_lines(lines: DataFrame, edits: int = 2) -> DataFrame:
     pairs fetch their texts for the exact distance, by a shuffle at every size.
     """
     ship_package(lines.sparkSession)
-    pairs = keep(_candidates(lines, edits), "line-pairs")
+    pairs = keep(_candidates(lines, edits, min_chars), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct()
     texts = keep(lines.join(wanted.hint("merge"), F.col("line_id") == F.col("wanted"), "left_semi").dropDuplicates(["line_id"]), "line-texts")
     both = (pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("text_a")), "a")
@@ -172,7 +197,7 @@ def similar_lines(lines: DataFrame, edits: int = 2) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            close = [within(x, y, edits) for x, y in zip(batch["text_a"].to_pylist(), batch["text_b"].to_pylist())]
+            close = [within(x, y, allowed(min(len(x), len(y)), edits, min_chars)) for x, y in zip(batch["text_a"].to_pylist(), batch["text_b"].to_pylist())]
             yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
     return both.mapInArrow(verify, "a long, b long")
@@ -182,20 +207,21 @@ def near_duplicate_lines(docs: DataFrame, edits: int = 2, min_chars: int = MIN_C
     """For every line of every text: its class of near-equal lines, and whether it stays.
 
     Lines end at line feeds. Two lines are linked if they are equal, or if both have
-    ``min_chars`` characters or more and are at most ``edits`` apart; in shorter lines so
-    many edits make another word. Chains of links form a class, of which the line stays
-    that comes first by ``doc_id`` and line number.
+    ``min_chars`` characters or more and are at most ``edits`` apart. In shorter lines so
+    many edits make another word: from half of ``min_chars`` on, half the edits link them,
+    and still shorter ones must be equal. Chains of links form a class, of which the line
+    stays that comes first by ``doc_id`` and line number.
 
     Result: ``doc_id``, ``line_no`` (from 0), ``class_id``, ``links`` (different lines
-    within ``edits``) and ``kept``. A null or empty text has one empty line; null ids come
+    linked to it) and ``kept``. A null or empty text has one empty line; null ids come
     last; rows with equal ids share their places; an empty table gives no rows; other columns are
     ignored. Lines are told apart by a 64-bit hash.
     """
     text = F.coalesce("text", F.lit(""))
     each = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
     each = each.withColumn("line_id", F.xxhash64("line"))
-    long_lines = each.where(F.length("line") >= max(min_chars, edits + 1)).select("line_id", "line")
-    edges = keep(similar_lines(long_lines, edits), "line-links")
+    long_lines = each.where(F.length("line") >= (min_chars + 1) // 2).select("line_id", "line")
+    edges = keep(similar_lines(long_lines, edits, min_chars), "line-links")
     links = edges.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
     classes = connected_components(edges).join(links, "node")
     placed = each.select("doc_id", "line_no", "line_id").join(classes, F.col("line_id") == F.col("node"), "left").select(

@@ -48,12 +48,13 @@ def test_line_classes_match_all_pairs(spark, monkeypatch):
     for _ in range(30):
         start = "".join(rng.choice("abcd ") for _ in range(rng.randrange(8, 40)))
         texts.append("\n".join(edited(rng, start, rng.randrange(4)) for _ in range(rng.randrange(1, 5))))
-    texts += ["Copyright 2019 by nobody at all"] * 4 + ["Copyright 2021 by nobody at all\n\nshort\nshorn"]
+    texts += ["Copyright 2019 by nobody at all"] * 4 + ["Copyright 2021 by nobody at all\n\nshort\nshorn", "Read more\nRead more.\nRead mode!"]
     docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)] + [(None, texts[-1], None, None, None)], SCHEMA)
     places = [(i, n, line) for i, t in enumerate([*texts, texts[-1]]) for n, line in enumerate((t or "").split("\n"))]
     different = sorted({line for _, _, line in places})
-    near = [(a, b) for a in different for b in different if a < b and min(len(a), len(b)) >= 12
-            and abs(len(a) - len(b)) < 3 and distance(a, b) <= 2]
+    near = [(a, b) for a in different for b in different if a < b and min(len(a), len(b)) >= 6
+            and abs(len(a) - len(b)) < 3 and distance(a, b) <= (2 if min(len(a), len(b)) >= 12 else 1)]
+    assert ("Read more", "Read more.") in near
     root, classes, links = components(different, near), defaultdict(set), defaultdict(int)
     for a, b in near:
         links[a] += 1
