@@ -17,6 +17,7 @@ from stancewire.session import ship_package
 MIN_CHARS = 12
 KEYS_AT_ONCE = 200_000
 PAIRS_AT_ONCE = 1_000_000
+BLOCK_ROWS = 2_000  # lines of a more frequent segment are compared in several blocks
 
 
 def segments(length: int, edits: int) -> list[tuple[int, int]]:
@@ -118,8 +119,48 @@ def key_plan(length: int, edits: int, min_chars: int) -> tuple[list, list]:
                     if allowed(m, edits, min_chars) == most]
 
 
+def spread(keys: np.ndarray, owners: np.ndarray, asks: np.ndarray, frequent: np.ndarray, blocks: np.ndarray) -> tuple:
+    """Divide the rows of ``frequent`` keys (sorted) among blocks: new keys, and the row that each is for.
+
+    With ``n`` blocks, a stored line is in one of ``n`` rows of a square and a seeking one in
+    one of its ``n`` columns. Each goes to all ``n`` fields there, so any two meet in one.
+    """
+    rows = np.arange(len(keys))
+    if not len(frequent):
+        return keys, rows
+    at = np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)
+    n = np.where(frequent[at] == keys, blocks[at], 1)
+    rows = np.repeat(rows, n)
+    other = np.arange(len(rows)) - np.repeat(np.cumsum(n) - n, n)
+    n, own = n[rows], owners[rows] % n[rows]
+    field = np.where(asks[rows], other * n + own, own * n + other)
+    return keys[rows] + field * 0x1E3779B97F4A7C15, rows
+
+
+def _frequent_segments(lines: DataFrame, edits: int, min_chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys under which more than ``BLOCK_ROWS`` lines are stored, sorted, and their numbers of blocks."""
+    def stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digest, plans = xxhash.xxh3_64_intdigest, {}
+        for batch in batches:
+            found = []
+            for line in set(batch["line"].to_pylist()):
+                n = len(line)
+                if n not in plans:
+                    plans[n] = key_plan(n, edits, min_chars)[0]
+                data = line.encode("utf-32-le", "surrogatepass")
+                found += {digest(data[s:e], seed) for seed, s, e in plans[n]}
+            keys, times = np.unique(np.array(found, np.uint64).view(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(times)], names=["key", "n"])
+
+    counts = lines.select("line").mapInArrow(stored, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    found = sorted((r.key, -(-r.n // BLOCK_ROWS)) for r in counts.where(F.col("n") > BLOCK_ROWS).collect())
+    return np.array([k for k, _ in found], np.int64), np.array([n for _, n in found], np.int64)
+
+
 def _candidates(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
     """Pairs of different lines with a segment of one in a fitting place of the other: ``a``, ``b``."""
+    frequent = lines.sparkSession.sparkContext.broadcast(_frequent_segments(lines, edits, min_chars))
+
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest, plans = xxhash.xxh3_64_intdigest, {}
         for batch in batches:
@@ -140,8 +181,10 @@ def _candidates(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
                 asks += [False] * len(own) + [True] * len(other)
                 times.append(len(own) + len(other))
             marks = np.repeat(sketches(list(different.values())), times).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(owners, pa.int64()),
-                                              pa.array(asks, pa.bool_()), pa.array(marks)], names=["key", "line_id", "asks", "sketch"])
+            owners, asks = np.array(owners, np.int64), np.array(asks, bool)
+            places, rows = spread(np.array(hashes, np.uint64).view(np.int64), owners, asks, *frequent.value)
+            yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(owners[rows]), pa.array(asks[rows]), pa.array(marks[rows])],
+                                             names=["key", "line_id", "asks", "sketch"])
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "key", KEYS_AT_ONCE):
@@ -185,7 +228,8 @@ def similar_lines(lines: DataFrame, edits: int = 2, min_chars: int = MIN_CHARS)
     If two texts are at most ``edits`` apart, one of ``edits + 1`` segments of the shorter
     one is whole in the other, close to its own place. Segments and such substrings meet by
     hash. Lines that share one but differ in too many letters are told apart there by their
-    sketches, so a template with many fillings does not pair them all. Only the remaining
+    sketches, so a template with many fillings does not pair them all, and those of a frequent
+    segment are divided among several tasks. Only the remaining
     pairs fetch their texts for the exact distance, by a shuffle at every size.
     """
     ship_package(lines.sparkSession)

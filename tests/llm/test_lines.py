@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from stancewire.llm import lines
@@ -42,8 +43,23 @@ def test_bounded_distance_and_segments(edits):
             assert own & {(m, i, longer[s:s + n]) for m, i, s, n in lines.probes(len(longer), edits)}
 
 
-def test_line_classes_match_all_pairs(spark, monkeypatch):
+def test_lines_of_a_frequent_segment_are_divided():
+    rng = np.random.default_rng(1)
+    keys, owners, asks = np.repeat([5, 9], [4000, 10]), rng.integers(-2**63, 2**63, 4010), rng.random(4010) < 0.5
+    places, rows = lines.spread(keys, owners, asks, np.array([5]), np.array([8]))
+    assert np.unique(places[keys[rows] == 5], return_counts=True)[1].max() < 700
+    met = defaultdict(lambda: (set(), set()))
+    for place, row in zip(places.tolist(), rows.tolist()):
+        met[place][int(asks[row])].add(row)
+    pairs = sum(len(stored) * len(seeking) for stored, seeking in met.values())
+    together = {(a, b) for stored, seeking in met.values() for a in stored for b in seeking}
+    assert pairs == len(together) == sum((asks[keys == k]).sum() * (~asks[keys == k]).sum() for k in (5, 9))
+
+
+@pytest.mark.parametrize("block", [3, 2_000])
+def test_line_classes_match_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(lines, "PAIRS_AT_ONCE", 7)
+    monkeypatch.setattr(lines, "BLOCK_ROWS", block)
     rng, texts = random.Random(8), [r.text for r in documents(spark).collect()][:20]
     for _ in range(30):
         start = "".join(rng.choice("abcd ") for _ in range(rng.randrange(8, 40)))
