@@ -13,8 +13,14 @@ from stancewire.llm.storage import keep, read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told; profiles are learned from labelled ones."""
-    profiles = language.learn_profiles(docs.where(~language.is_held_out()))
+    """Drop documents whose language cannot be told; profiles are learned from labelled ones.
+
+    Without any labelled text to learn from, all documents that have letters stay.
+    """
+    labelled, has_letters = docs.where(~language.is_held_out()), docs["text"].rlike(r"\p{L}")
+    if labelled.where(docs["lang"].isNotNull() & has_letters).isEmpty():
+        return docs.where(has_letters)
+    profiles = language.learn_profiles(labelled)
     found = language.identify_languages(docs, profiles)
     return found.where(found["lang_pred"] != language.UNDETERMINED).select(*docs.columns)
 

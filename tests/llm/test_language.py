@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from stancewire.llm import language
 from stancewire.llm.storage import read_table
 from tests.llm.rows import documents, empty
@@ -70,3 +71,9 @@ def test_empty_tables_and_clashing_columns(spark):
     found = language.identify_languages(named, language.learn_profiles(docs))
     assert found.columns == ["doc_id", "text", "lang", "n_chars", "lang_pred", "lang_score"]
     assert {r.lang_pred for r in found.collect()} == {"und"}
+
+
+def test_unlabelled_corpus_is_kept(spark):
+    docs = spark.createDataFrame([(1, "one text", None, None, 8), (2, "ένα", None, None, 3), (3, "12 !", None, None, 4), (4, None, None, None, 0)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 2]
