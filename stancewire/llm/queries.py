@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stancewire.llm import backoff, exact, language, lines, mixing, neighbours, packing, repeats, simhash, token_files
+from stancewire.llm import (backoff, clustering, codes, decontamination, exact, language, lines, mixing, neighbours, packing,
+                            repeats, simhash, token_files)
 from stancewire.llm.storage import read_table
 from stancewire.session import scratch_path
 
@@ -66,3 +70,36 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
 def document_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of the documents with its class of lines at most two edits apart."""
     return lines.near_duplicate_lines(read_table(spark, root, "documents"))
+
+
+def digest(numbers: np.ndarray) -> str:
+    """SHA-256 of integers in decimal, joined by commas."""
+    return hashlib.sha256(",".join(map(str, numbers.ravel().tolist())).encode()).hexdigest()
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's cluster among 40, with the clusters' tightness and final centroids."""
+    members, centroids = clustering.cluster_vectors(read_table(spark, root, "embeddings"), clusters=40, rounds=5)
+    sums = {r.cluster: r.inertia for r in members.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    totals = spark.createDataFrame([(i, own, sum(sums.values()), digest(centroids[i])) for i, own in sums.items()],
+                                   "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return members.join(F.broadcast(totals), "cluster").select("vec_id", "cluster", "distance", *totals.columns[1:])
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document stand in passages of ten words shared with benchmark items."""
+    found = decontamination.find_test_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), length=10)
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as four bytes, with what the compression loses on it and on its label."""
+    found, books = codes.compress_vectors(read_table(spark, root, "embeddings"), parts=4, entries=256, rounds=4)
+    shares = 16  # of each label, so that a frequent one is not joined in one task
+    sums = found.groupBy(F.col("label").alias("own_label")).agg(F.sum("error").alias("label_error"))
+    sums = sums.select("*", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("own_share"))
+    share = F.pmod(F.xxhash64("vec_id"), F.lit(shares))
+    return found.join(sums, F.col("label").eqNullSafe(F.col("own_label")) & (share == F.col("own_share"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest(books)).alias("codebooks_sha256"))
