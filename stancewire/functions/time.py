@@ -26,6 +26,11 @@ def event_time(epoch_seconds: Column) -> Column:
     return F.timestamp_micros(micros.cast("long"))
 
 
+def stream_time(epoch_seconds: Column) -> Column:
+    """Epoch seconds as a timestamp, rounded down, so that no time moves into the next window."""
+    return F.timestamp_micros(F.floor(usable_seconds(epoch_seconds).cast("decimal(38,9)") * F.lit(1_000_000)).cast("long"))
+
+
 def floor_seconds(epoch_seconds: Column, step: int) -> Column:
     """Epoch seconds floored to a multiple of ``step``, as a timestamp; null if unusable."""
     return F.timestamp_seconds(F.floor(usable_seconds(epoch_seconds) / F.lit(step)) * F.lit(step))

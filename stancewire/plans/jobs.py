@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import aggregate, records
 from ..operators.classify import label_comments
-from ..sources.sinks import publish_messages, write_keyed_table, write_once
+from ..sources.sinks import publish_messages, write_keyed_table
+from ..sources.storage import write_once
 from ..sources.tables import read_table
 from . import dashboard, feed, topic
 

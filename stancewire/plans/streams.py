@@ -11,11 +11,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import records
+from ..operators.models import load_scorer
 from ..session import scratch_path
 from ..sources.schemas import COMMENT_MESSAGE, POST_MESSAGE
 from ..sources.sinks import read_upserts
 from ..sources.tables import read_messages, read_table, stream_table
 from ..streaming import counts, ingest
+from .models import fit_stance_model
 
 
 def _tracked(spark: SparkSession, root: str) -> DataFrame:
@@ -23,16 +25,26 @@ def _tracked(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stance_counts_stream(spark: SparkSession, root: str, trigger: str = "availableNow",
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, scorer=None) -> DataFrame:
     """The live job over the landed topic: hourly counts upserted per micro-batch."""
     run = scratch_path(spark, "stance-counts")
     source = stream_table(spark, root, "comment_messages", max_files_per_trigger)
     queries = counts.run_stance_counts(source, f"{run}/sink",
-                                       f"{run}/checkpoint", trigger=trigger, rejects=f"{run}/rejects")
+                                       f"{run}/checkpoint", trigger=trigger, rejects=f"{run}/rejects",
+                                       scorer=scorer)
     counts.drain(queries)
     return read_upserts(spark, f"{run}/sink")
 
 
+def stance_counts_stream_with_trained_model(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """The live job labelling with a saved classifier: the one at ``model_path``, or one
+    fitted on the annotated examples and saved before the stream starts."""
+    if model_path is None:
+        model_path = scratch_path(spark, "stance-model")
+        fit_stance_model(spark, root, model_path)
+    return stance_counts_stream(spark, root, scorer=load_scorer(model_path))
+
+
 def _ingest(spark: SparkSession, root: str, run: str, comments: bool = True) -> None:
     names, started = _tracked(spark, root), dt.datetime.now(dt.timezone.utc)
     post_q = ingest.run_post_ingest(stream_table(spark, root, "post_feed"), f"{run}/out",

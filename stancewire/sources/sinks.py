@@ -2,18 +2,16 @@
 
 A micro-batch may run again after a failure with the same batch id and the same rows, so
 every sink here writes a batch under its id and treats a second write of that id as a
-no-op (publishing) or as an overwrite with identical content (upserts). Readers of an
-upsert folder take, per key, the row of the greatest batch id.
+no-op. Readers of an upsert folder take, per key, the row of the greatest batch id.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.aggregate import KEY, merge_count_batches
-from ..sources.schemas import HOURLY_COUNTS
+from .schemas import HOURLY_COUNTS
+from .storage import BatchLog, write_once
 
 
 def to_json_messages(df: DataFrame) -> DataFrame:
@@ -22,17 +20,6 @@ def to_json_messages(df: DataFrame) -> DataFrame:
                                {"ignoreNullFields": "false"}).alias("value"))
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return fs.exists(hpath)
-
-
 def publish_messages(df: DataFrame, kind: str, target: str, fmt: str = "text",
                      options: dict | None = None) -> None:
     """Publish a batch of shaped messages of one kind (``comments`` or ``posts``).
@@ -50,26 +37,6 @@ def publish_messages(df: DataFrame, kind: str, target: str, fmt: str = "text",
     write_once(payload, f"{target.rstrip('/')}/{kind}", "text")
 
 
-def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
-    """Write a table to a new folder in one step; leave a folder that is already there.
-
-    The rows go to a hidden folder beside it, which is then renamed, so a job that stops half
-    way leaves nothing at ``path`` and its rerun writes everything. Returns whether it wrote.
-    """
-    spark = df.sparkSession
-    if path_exists(spark, path):
-        return False
-    parent, _, name = path.rstrip("/").rpartition("/")
-    staging = f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").format(fmt).save(staging)
-    fs, source = _fs(spark, staging)
-    _, final = _fs(spark, path)
-    fs.mkdirs(final.getParent())
-    if not fs.rename(source, final):
-        raise IOError(f"could not move the written rows to {path}")
-    return True
-
-
 def publish_batch(messages: DataFrame, target: str, batch_id: int, fmt: str = "text",
                   options: dict | None = None) -> bool:
     """Publish one micro-batch of messages exactly once.
@@ -87,27 +54,29 @@ def publish_batch(messages: DataFrame, target: str, batch_id: int, fmt: str = "t
     return write_once(payload if fmt == "text" else messages, final, fmt)
 
 
+def upsert_log(spark: SparkSession, target: str) -> BatchLog:
+    """The batches behind an upsert folder; folding keeps the latest row of each key."""
+    return BatchLog(spark, target, HOURLY_COUNTS, shrink=merge_count_batches)
+
+
 def upsert_counts(batch: DataFrame, batch_id: int, target: str, fmt: str = "parquet",
                   options: dict | None = None) -> None:
     """Write one micro-batch of running totals keyed by ``(date, subreddit, label)``.
 
-    Parquet: the batch replaces ``target/batch_id=N`` (a retry rewrites the same rows).
-    Cassandra: rows are appended to a table whose primary key is the key, i.e. upserted.
+    Parquet: the batch is added to the folder's log once, however often it is retried, and
+    old batches are folded into one row per key. Cassandra: rows are appended to a table
+    whose primary key is the key, i.e. upserted.
     """
     rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in HOURLY_COUNTS.fields])
     if fmt == "cassandra":
         rows.write.format("org.apache.spark.sql.cassandra").options(**(options or {})).mode("append").save()
         return
-    rows.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+    upsert_log(batch.sparkSession, target).append(rows, batch_id)
 
 
 def read_upserts(spark: SparkSession, target: str) -> DataFrame:
     """The keyed table behind an upsert folder: per key, the row of its latest batch."""
-    schema = T.StructType(HOURLY_COUNTS.fields + [T.StructField("batch_id", T.LongType())])
-    if not path_exists(spark, target):
-        return spark.createDataFrame([], schema).select(*KEY, "comments_count", "total_ups")
-    log = spark.read.schema(schema).parquet(target)
-    return merge_count_batches(log).select(*KEY, "comments_count", "total_ups")
+    return merge_count_batches(upsert_log(spark, target).read()).select(*KEY, "comments_count", "total_ups")
 
 
 def write_keyed_table(df: DataFrame, path: str, partition_by_day: bool = True) -> None:

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..config import TRIGGER_INTERVAL, WATERMARK_DELAY, WINDOW_DURATION
-from ..functions.time import event_time
+from ..functions.time import stream_time
 from ..operators import records
 from ..operators.classify import label_comments
 from ..sources.sinks import upsert_counts
+from ..sources.storage import claim_target
 
 
 def bound_lateness(df: DataFrame, delay: str = WATERMARK_DELAY, time_col: str = "event_time") -> DataFrame:
@@ -31,7 +32,7 @@ def tumbling_window(time_col: str = "event_time", duration: str = WINDOW_DURATIO
 def stream_stance_counts(labelled: DataFrame, delay: str = WATERMARK_DELAY,
                          duration: str = WINDOW_DURATION) -> DataFrame:
     """Stateful hourly counts of labelled messages; emits changed groups per micro-batch."""
-    timed = labelled.withColumn("event_time", event_time(F.col("timestamp")))
+    timed = labelled.withColumn("event_time", stream_time(F.col("timestamp")))
     agg = (bound_lateness(timed, delay)
            .groupBy(tumbling_window("event_time", duration), "subreddit", "label")
            .agg(F.count("id").alias("comments_count"), F.sum("ups").cast("bigint").alias("total_ups")))
@@ -55,8 +56,12 @@ def run_stance_counts(records_stream: DataFrame, sink: str, checkpoint: str,
 
     ``checkpoint`` must be on storage every node reaches; offsets, state and the sink's
     batch ids resume from it. ``trigger`` is a processing-time interval or
-    ``"availableNow"`` to drain what is there and stop.
+    ``"availableNow"`` to drain what is there and stop. ``scorer`` labels the messages
+    (default: the lexicon); pass a loaded model, which the stream applies and never fits.
+    A file sink belongs to its checkpoint, and one written with another is refused.
     """
+    if sink_format == "parquet":
+        claim_target(records_stream.sparkSession, sink, checkpoint)
     valid, bad = records.split_message_rejects(records_stream)
     counts = stream_stance_counts(label_comments(valid, scorer), delay)
     writer = (counts.writeStream.outputMode("update")
@@ -90,10 +95,15 @@ def main(argv=None) -> None:
 
     python -m stancewire.streaming.counts --format kafka \\
         --option kafka.bootstrap.servers=host:9092 --option subscribe=comments \\
-        --sink s3://bucket/hourly --checkpoint s3://bucket/ckpt/hourly --rejects s3://bucket/rejects
+        --sink s3://bucket/hourly --checkpoint s3://bucket/ckpt/hourly --rejects s3://bucket/rejects \\
+        [--model s3://bucket/models/stance]
+
+    With ``--sink-format cassandra --sink-option keyspace=K --sink-option table=T`` the totals
+    go to a keyed table there instead.
     """
     import argparse
 
+    from ..operators.models import load_scorer
     from ..session import build_session
     from ..sources.tables import read_messages
 
@@ -101,16 +111,22 @@ def main(argv=None) -> None:
     parser.add_argument("--format", choices=["kafka", "parquet", "text"], default="kafka")
     parser.add_argument("--source", help="folder of topic records (parquet or text formats)")
     parser.add_argument("--option", action="append", default=[], help="source option key=value")
-    parser.add_argument("--sink", required=True)
+    parser.add_argument("--sink", help="folder of the hourly table (parquet sinks)")
+    parser.add_argument("--sink-format", choices=["parquet", "cassandra"], default="parquet")
+    parser.add_argument("--sink-option", action="append", default=[], help="sink option key=value")
+    parser.add_argument("--model", help="folder of a saved stance classifier (default: the lexicon)")
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--rejects")
     parser.add_argument("--trigger", default=TRIGGER_INTERVAL)
     args = parser.parse_args(argv)
-    options = dict(item.split("=", 1) for item in args.option)
+    if args.sink_format == "parquet" and not args.sink:
+        parser.error("a parquet sink needs --sink")
+    options, sink_options = (dict(item.split("=", 1) for item in x) for x in (args.option, args.sink_option))
     spark = build_session()
     records_stream = read_messages(spark, args.format, args.source, options, streaming=True)
-    queries = run_stance_counts(records_stream, args.sink, args.checkpoint, trigger=args.trigger,
-                                rejects=args.rejects)
+    queries = run_stance_counts(records_stream, args.sink, args.checkpoint, trigger=args.trigger, rejects=args.rejects,
+                                scorer=load_scorer(args.model) if args.model else None,
+                                sink_format=args.sink_format, sink_options=sink_options)
     if args.trigger in ("availableNow", "once"):
         drain(queries)
     else:

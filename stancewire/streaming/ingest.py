@@ -8,7 +8,8 @@ is held until the post feed has been read past its landing time, so comments may
 before their posts. Each comment or post id is published once, at its first accepted
 landing; an id log written with every batch keeps later landings from publishing again.
 
-Every write is keyed by batch id, and the time up to which a batch judges comments is fixed
+A batch reads the logs only where its own ids are, so its cost does not grow with what has
+landed before. Every write is keyed by batch id, and the time up to which a batch judges comments is fixed
 before it publishes, so a batch that runs again after a stop publishes and logs the same
 rows. Given landings in landing order, the published messages do not depend on how the
 streams are cut into micro-batches or on which of them runs ahead.
@@ -18,12 +19,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..config import DEFAULT_KEYWORDS
 from ..operators import records, relevance
-from ..sources.sinks import path_exists, publish_batch, write_once
+from ..sources.schemas import COMMENT_FEED
+from ..sources.sinks import publish_batch
+from ..sources.storage import BatchLog, claim_target, folder_names, path_exists, write_once
 from .counts import _trigger
 
 
@@ -31,10 +34,31 @@ def _under(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def _earlier_batches(spark: SparkSession, path: str, batch_id: int, columns) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id).select(*columns)
+COMMENT_BODIES = T.StructType().add("comment_id", "string").add("fetched_at", "timestamp").add("body", "string")
+POST_LANDINGS = (T.StructType().add("post_id", "string").add("fetched_at", "timestamp").add("title", "string")
+                 .add("selftext", "string").add("relevant", "boolean"))
+IDS = T.StructType().add("id", "string")
+
+
+def post_log(spark: SparkSession, out: str) -> BatchLog:
+    """Every post landing so far with its relevance, in buckets by post."""
+    return BatchLog(spark, _under(out, "post_log"), POST_LANDINGS, "post_id")
+
+
+def comment_log(spark: SparkSession, out: str) -> BatchLog:
+    """The text of every comment landing so far, in buckets by comment."""
+    return BatchLog(spark, _under(out, "comment_log"), COMMENT_BODIES, "comment_id")
+
+
+def published_ids(spark: SparkSession, out: str, kind: str) -> BatchLog:
+    """Ids of the ``posts`` or ``comments`` published so far, in buckets."""
+    return BatchLog(spark, _under(out, f"{kind}_ids"), IDS, "id")
+
+
+def not_published(rows: DataFrame, key: str, log: BatchLog, batch_id: int) -> DataFrame:
+    """Rows whose ``key`` no earlier batch has published."""
+    done = log.read(rows.select(key), before=batch_id).select(F.col("id").alias(key))
+    return rows.join(done, key, "left_anti")
 
 
 def post_landing_log(posts: DataFrame, keywords=DEFAULT_KEYWORDS) -> DataFrame:
@@ -56,103 +80,108 @@ def _with_end(log: DataFrame, key: str) -> DataFrame:
     return log.withColumn("_end", F.lead("fetched_at").over(Window.partitionBy(key).orderBy("fetched_at")))
 
 
-def accept_comment_landings(landings: DataFrame, comment_log: DataFrame, post_log: DataFrame,
-                            names) -> DataFrame:
-    """Comment landings that are accepted, first per comment id, with their context.
+def _holding(log: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
+    """The log's landings with the times between which each holds, and ``columns`` renamed."""
+    return _with_end(log, key).select(F.col(key).alias("_key"), F.col("fetched_at").alias("_start"), "_end",
+                                      *[F.col(c).alias(name) for c, name in columns.items()])
+
 
-    ``comment_log``: ``comment_id, fetched_at, body`` of every landing so far;
-    ``post_log``: ``post_id, fetched_at, title, selftext, relevant`` of every post landing.
-    Each logged landing holds until the next one of its id, so a comment meets one landing of
-    its post and one of its parent, however often those were fetched.
+def _holds(key) -> Column:
+    return ((F.col("_key") == key) & (F.col("_start") <= F.col("fetched_at"))
+            & (F.col("_end").isNull() | (F.col("fetched_at") < F.col("_end"))))
+
+
+def on_topic_landings(landings: DataFrame, posts: DataFrame) -> DataFrame:
+    """Per comment id its first landing in a thread that was on the topic then, with the thread's text.
+
+    ``posts``: ``post_id, fetched_at, title, selftext, relevant`` of every landing of the
+    threads' posts. Each holds until the next one of its id, so a comment meets one landing
+    of its post, however often that was fetched.
     """
-    cand = records.filter_communities(landings, names).where(
-        F.col("author").isNotNull() & F.col("body").isNotNull())
-    cand = cand.dropDuplicates(["comment_id", "fetched_at"])
-    posts = _with_end(post_log, "post_id").where("relevant").select(
-        F.col("post_id").alias("_key"), F.col("fetched_at").alias("_start"), "_end",
-        F.col("title").alias("submission_title"), F.col("selftext").alias("submission_text"))
-    parents = _with_end(comment_log, "comment_id").select(
-        F.col("comment_id").alias("_key"), F.col("fetched_at").alias("_start"), "_end",
-        F.col("body").alias("parent_content"))
-
-    def holds(key):
-        return ((F.col("_key") == key) & (F.col("_start") <= F.col("fetched_at"))
-                & (F.col("_end").isNull() | (F.col("fetched_at") < F.col("_end"))))
-
-    marks = ("_key", "_start", "_end")
-    accepted = cand.join(posts, holds(records.thread_id(F.col("link_id")))).drop(*marks)
-    first = records.first_landing(accepted, "comment_id")
-    return first.join(parents, holds(records.parent_comment_id(F.col("parent_id"))), "left").drop(*marks)
+    threads = _holding(posts, "post_id", {"title": "submission_title", "selftext": "submission_text", "relevant": "_relevant"})
+    joined = landings.join(threads.where("_relevant"), _holds(records.thread_id(F.col("link_id"))))
+    return records.first_landing(joined.drop("_key", "_start", "_end", "_relevant"), "comment_id")
+
+
+def with_parent_text(landings: DataFrame, comments: DataFrame) -> DataFrame:
+    """Add ``parent_content``, the parent's text as it was when the reply landed."""
+    parents = _holding(comments, "comment_id", {"body": "parent_content"})
+    return landings.join(parents, _holds(records.parent_comment_id(F.col("parent_id"))), "left").drop("_key", "_start", "_end")
 
 
 def ingest_post_batch(batch: DataFrame, batch_id: int, out: str, names, keywords) -> None:
     """Log one micro-batch of post landings and publish newly accepted posts."""
     spark = batch.sparkSession
     # Comment ingestion may be reading the log, so a batch appears in one step and stays.
-    write_once(post_landing_log(batch, keywords), _under(out, f"post_log/batch_id={batch_id}"))
-    first = first_accepted_posts(batch, names)
-    done = _earlier_batches(spark, _under(out, "post_ids"), batch_id, ["id"])
-    if done is not None:
-        first = first.join(done.withColumnRenamed("id", "post_id"), "post_id", "left_anti")
-    first = first.persist()
+    post_log(spark, out).append(post_landing_log(batch, keywords), batch_id)
+    newest = batch.agg(F.unix_micros(F.max("fetched_at")).alias("until"))
+    before = _until(spark, _under(out, "post_progress"), batch_id - 1)
+    write_once(newest.select(F.greatest("until", F.lit(before).cast("long")).alias("until")), _under(out, f"post_progress/batch_id={batch_id}"))
+    done = published_ids(spark, out, "posts")
+    first = not_published(first_accepted_posts(batch, names), "post_id", done, batch_id).persist()
     publish_batch(records.shape_submissions(first), _under(out, "posts"), batch_id)
-    first.select(F.col("post_id").alias("id")).write.mode("overwrite").parquet(
-        _under(out, f"post_ids/batch_id={batch_id}"))
+    done.append(first.select(F.col("post_id").alias("id")), batch_id)
     first.unpersist()
 
 
-def _judged_until(spark: SparkSession, out: str, batch_id: int, posts_until: dt.datetime | None):
-    """``(before, now)``: comments landed earlier than these were judged before, or are now.
+def _until(spark: SparkSession, path: str, batch_id: int) -> int | None:
+    """The time, in microseconds, that a batch of a feed has written down as reached."""
+    mine = f"{path}/batch_id={batch_id}"
+    return spark.read.schema("until long").parquet(mine).first()[0] if path_exists(spark, mine) else None
+
+
+def _judged_until(spark: SparkSession, out: str, batch_id: int, posts_until: dt.datetime | None) -> int | None:
+    """Comments that landed earlier than this are judged now; null while no post has been read.
 
-    Microseconds, or null while no post has been read. The answer is written down with the
-    first attempt at a batch, and any further attempt gets the same.
+    The answer is written down with the first attempt at a batch, and any further attempt
+    gets the same.
     """
-    path = _under(out, "comment_progress")
-    earlier = _earlier_batches(spark, path, batch_id, ["until"])
-    before = earlier.agg(F.max("until")).first()[0] if earlier is not None else None
-    now = None
+    path, posts = _under(out, "comment_progress"), _under(out, "post_progress")
     if posts_until is not None:
         now = int(posts_until.timestamp() * 1_000_000)
-    elif path_exists(spark, _under(out, "post_log")):
-        now = spark.read.parquet(_under(out, "post_log")).agg(F.unix_micros(F.max("fetched_at"))).first()[0]
-    now = max((t for t in (before, now) if t is not None), default=None)
-    mine = f"{path}/batch_id={batch_id}"
-    write_once(spark.createDataFrame([(now,)], "until long").coalesce(1), mine)
-    return before, spark.read.schema("until long").parquet(mine).first()[0]
+    else:
+        now = _until(spark, posts, max((int(n[9:]) for n in folder_names(spark, posts) if n.startswith("batch_id=")), default=-1))
+    now = max((t for t in (_until(spark, path, batch_id - 1), now) if t is not None), default=None)
+    write_once(spark.createDataFrame([(now,)], "until long").coalesce(1), f"{path}/batch_id={batch_id}")
+    return _until(spark, path, batch_id)
 
 
 def ingest_comment_batch(batch: DataFrame, batch_id: int, out: str, names,
                          posts_until: dt.datetime | None = None) -> None:
     """Log one micro-batch of comment landings and publish newly accepted comments.
 
-    Judges the landings of this batch, and those held from earlier ones, that are older than
-    the newest logged post landing or than ``posts_until``; the others stay held.
+    Judges the landings of this batch, and those the last one held, that are older than the
+    newest logged post landing or than ``posts_until``; the others stay held. Of the logs it
+    reads the buckets of its own posts, parents and ids.
     """
     spark = batch.sparkSession
-    batch.write.mode("overwrite").parquet(_under(out, f"comment_log/batch_id={batch_id}"))
-    before, until = _judged_until(spark, out, batch_id, posts_until)
-    if until is None or not path_exists(spark, _under(out, "post_log")):
+    bodies = comment_log(spark, out)
+    bodies.append(batch, batch_id)
+    until = _judged_until(spark, out, batch_id, posts_until)
+    complete = records.filter_communities(batch, names).where("author is not null and body is not null")
+    waiting = complete.select(*COMMENT_FEED.fieldNames()).dropDuplicates(["comment_id", "fetched_at"])
+    held = _under(out, f"held_comments/batch_id={batch_id - 1}")
+    if path_exists(spark, held):
+        waiting = waiting.unionByName(spark.read.schema(COMMENT_FEED).parquet(held))
+    due = F.col("fetched_at") < F.timestamp_micros(F.lit(until).cast("long"))
+    write_once(waiting.where(~F.coalesce(due, F.lit(False))), _under(out, f"held_comments/batch_id={batch_id}"))
+    if until is None:
         return
-    log = spark.read.parquet(_under(out, "comment_log")).where(F.col("batch_id") <= batch_id)
-    due = F.col("fetched_at") < F.timestamp_micros(F.lit(until))
-    if before is not None:
-        due &= (F.col("batch_id") == batch_id) | (F.col("fetched_at") >= F.timestamp_micros(F.lit(before)))
-    post_log = spark.read.parquet(_under(out, "post_log"))
-    accepted = accept_comment_landings(log.where(due).select(*batch.columns),
-                                       log.select("comment_id", "fetched_at", "body"), post_log, names)
-    done = _earlier_batches(spark, _under(out, "comment_ids"), batch_id, ["id"])
-    if done is not None:
-        accepted = accepted.join(done.withColumnRenamed("id", "comment_id"), "comment_id", "left_anti")
-    accepted = accepted.persist()
-    publish_batch(records.shape_comments(accepted), _under(out, "comments"), batch_id)
-    accepted.select(F.col("comment_id").alias("id")).write.mode("overwrite").parquet(
-        _under(out, f"comment_ids/batch_id={batch_id}"))
+    judged = waiting.where(due).persist()
+    threads = post_log(spark, out).read(judged.select(records.thread_id(F.col("link_id"))))
+    done = published_ids(spark, out, "comments")
+    accepted = not_published(on_topic_landings(judged, threads), "comment_id", done, batch_id).persist()
+    parents = bodies.read(accepted.select(records.parent_comment_id(F.col("parent_id"))), before=batch_id + 1)
+    publish_batch(records.shape_comments(with_parent_text(accepted, parents)), _under(out, "comments"), batch_id)
+    done.append(accepted.select(F.col("comment_id").alias("id")), batch_id)
     accepted.unpersist()
+    judged.unpersist()
 
 
 def run_post_ingest(post_stream: DataFrame, out: str, checkpoint: str, names,
                     keywords=DEFAULT_KEYWORDS, trigger: str = "availableNow") -> StreamingQuery:
     """Start post ingestion: post landing log and published post messages under ``out``."""
+    claim_target(post_stream.sparkSession, _under(out, "post_log"), _under(checkpoint, "posts"))
     writer = (post_stream.writeStream
               .foreachBatch(lambda df, bid: ingest_post_batch(df, bid, out, names, keywords))
               .option("checkpointLocation", _under(checkpoint, "posts")))
@@ -168,6 +197,7 @@ def run_comment_ingest(comment_stream: DataFrame, out: str, checkpoint: str, nam
     last comments: ``posts_until``, a time with its zone, says that every post landed before
     it has been read.
     """
+    claim_target(comment_stream.sparkSession, _under(out, "comment_log"), _under(checkpoint, "comments"))
     writer = (comment_stream.writeStream
               .foreachBatch(lambda df, bid: ingest_comment_batch(df, bid, out, names, posts_until))
               .option("checkpointLocation", _under(checkpoint, "comments")))
