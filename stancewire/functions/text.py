@@ -24,6 +24,14 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
 
 
+def written_tokens(text: Column) -> Column:
+    """Maximal matches of the token pattern in the text as written, each then lower-cased.
+
+    A letter whose lower case is several characters, such as İ, thus never splits its word.
+    """
+    return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN_PATTERN), 0), F.lower)
+
+
 def post_text(title: Column, selftext: Column) -> Column:
     """Title and text of a post joined by one space, a null text read as empty."""
     return F.concat(F.coalesce(title, F.lit("")), F.lit(" "), F.coalesce(selftext, F.lit("")))

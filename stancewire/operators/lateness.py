@@ -1,8 +1,9 @@
 """Which records a streaming aggregation may drop as late, computed in batch.
 
-The live job's watermark at a record is the greatest event time seen among earlier records
-(in log order) minus the allowed delay. That is a running maximum in log order, computed
-here without a global sort of the records (see ``running_watermark``).
+The live job's watermark at a record is the greatest event time among the records logged no
+later, minus the allowed delay: a running maximum in log order. It takes two passes over
+the records in ranges of log time, and no task holds more than its range, even where very
+many records share one log time.
 """
 
 from __future__ import annotations
@@ -10,51 +11,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.time import HOUR
+from ..sources.storage import stored
 
 
-def running_watermark(df: DataFrame, order_col: str, event_col: str, delay_seconds: float) -> DataFrame:
-    """Add ``watermark`` (epoch seconds): max ``event_col`` over rows whose ``order_col`` is at
-    or before this row's, the row itself excluded, minus ``delay_seconds``. Null when there is
-    no earlier row.
+def _bounds(ranges: list) -> list[tuple]:
+    """For each range: its number, last time, and the greatest event times before it and after it.
 
-    ``order_col`` is a timestamp and ``event_col`` epoch seconds. The running maximum is
-    assembled from three bounded levels: records within one second of log time, seconds
-    within one minute, and a prefix over one row per minute. No window partition holds more
-    than one second of records, sixty seconds, or the minutes of the log.
+    After it, only records count that share its last log time.
     """
-    e = F.col(event_col)
-    rows = (df.withColumn("_t", F.unix_micros(F.col(order_col)))
-            .withColumn("_sec", F.floor(F.col("_t") / F.lit(1_000_000)))
-            .withColumn("_min", F.floor(F.col("_sec") / F.lit(60))))
-    seconds = rows.groupBy("_min", "_sec").agg(F.max(event_col).alias("_smax"))
-    minutes = seconds.groupBy("_min").agg(F.max("_smax").alias("_mmax"))
-    # Maximum over all earlier minutes: one row per minute of the log.
-    minutes = minutes.select("_min", F.max("_mmax").over(
-        Window.orderBy("_min").rowsBetween(Window.unboundedPreceding, -1)).alias("_before_min"))
-    # Maximum over the earlier seconds of the same minute: at most sixty rows per partition.
-    seconds = seconds.select("_sec", F.max("_smax").over(
-        Window.partitionBy("_min").orderBy("_sec").rowsBetween(Window.unboundedPreceding, -1)).alias("_before_sec"))
-    # Inside a second: max over strictly earlier times, and over equal times except itself.
-    within = Window.partitionBy("_sec").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
-    peers = Window.partitionBy("_sec", "_t")
-    rows = rows.withColumns({"_earlier": F.max(e).over(within), "_peer_max": F.max(e).over(peers)})
-    rows = rows.withColumns({
-        "_peer_top": F.count(F.when(e == F.col("_peer_max"), 1)).over(peers),
-        "_peer_second": F.max(F.when(e < F.col("_peer_max"), e)).over(peers),
-    })
-    peer_others = (F.when(e < F.col("_peer_max"), F.col("_peer_max"))
-                   .when(F.col("_peer_top") > 1, F.col("_peer_max"))
-                   .otherwise(F.col("_peer_second")))
-    rows = rows.join(minutes, "_min", "left").join(seconds, "_sec", "left")
-    seen = F.greatest(F.col("_before_min"), F.col("_before_sec"), F.col("_earlier"), peer_others)
-    return rows.withColumn("watermark", seen - F.lit(delay_seconds)).drop(
-        "_t", "_sec", "_min", "_earlier", "_peer_max", "_peer_top", "_peer_second", "_before_min", "_before_sec")
-
-
-def late_rows(df: DataFrame, order_col: str, event_col: str, delay_seconds: float,
-              window_seconds: int = HOUR) -> DataFrame:
-    """Rows whose window (``event_col`` floored to ``window_seconds``) ends at or before the
-    running watermark."""
-    marked = running_watermark(df, order_col, event_col, delay_seconds)
-    window_end = (F.floor(F.col(event_col) / window_seconds) + 1) * window_seconds
-    return marked.where(F.col("watermark").isNotNull() & (window_end <= F.col("watermark")))
+    found, before = [], None
+    for i, own in enumerate(ranges):
+        after = None
+        for later in ranges[i + 1:]:
+            if later.first != own.last:
+                break
+            after = max(x for x in (after, later.head.event) if x is not None)
+        found.append((own._range, own.last, before, after))
+        before = max(x for x in (before, own.most) if x is not None)
+    return found
+
+
+def mark_late(df: DataFrame, order_col: str, event_col: str, delay_seconds: float, window_seconds: int = HOUR) -> DataFrame:
+    """Add ``watermark`` (epoch seconds) and ``late``: whether the row's window had closed by then.
+
+    ``order_col`` is a timestamp, ``event_col`` epoch seconds, both without nulls; windows are
+    ``window_seconds`` long. The watermark of a row includes the row itself, which makes no
+    difference to a late one: another row must then have a later event time.
+    """
+    spark, at, event = df.sparkSession, F.col("_at"), F.col(event_col)
+    ranged = df.withColumn("_at", F.unix_micros(order_col)).repartitionByRange("_at", F.xxhash64(*df.columns))
+    rows = stored(ranged.withColumn("_range", F.spark_partition_id()), "log-ranges")
+    ranges = rows.groupBy("_range").agg(
+        F.min(at).alias("first"), F.max(at).alias("last"), F.max(event).alias("most"),
+        F.max(F.struct((-at).alias("at"), event.alias("event"))).alias("head")).orderBy("_range").collect()  # a row per task
+    bounds = spark.createDataFrame(_bounds(ranges), "_range int, _last long, _before double, _after double")
+    running = F.max(event).over(Window.partitionBy("_range").orderBy("_at").rangeBetween(Window.unboundedPreceding, 0))
+    seen = F.greatest(running, "_before", F.when(at == F.col("_last"), F.col("_after")))
+    marked = rows.join(F.broadcast(bounds), "_range").withColumn("watermark", seen - F.lit(delay_seconds))
+    window_end = (F.floor(event / window_seconds) + 1) * window_seconds
+    return marked.withColumn("late", window_end <= F.col("watermark")).drop("_at", "_range", "_last", "_before", "_after")

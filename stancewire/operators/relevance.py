@@ -11,17 +11,17 @@ from pyspark.sql import DataFrame, functions as F
 
 from ..config import DEFAULT_KEYWORDS
 from ..session import ship_package
-from ..functions.text import post_text, stem_tokens, stem_words, tokens, without_stop_words
+from ..functions.text import post_text, stem_tokens, stem_words, tokens, without_stop_words, written_tokens
 
 
 def tokenize_text(df: DataFrame, column: str, output: str = "tokens") -> DataFrame:
     """Add the lower-case word tokens of a text column (compounds with - or / kept whole)."""
-    return df.withColumn(output, tokens(F.col(column)))
+    return df.withColumn(output, written_tokens(F.col(column)))
 
 
-def tokenize_posts(posts: DataFrame, keys=("post_id",)) -> DataFrame:
+def tokenize_posts(posts: DataFrame, keys=("post_id",), find=written_tokens) -> DataFrame:
     """``post_id, tokens`` of title and text, lower-cased (``keys`` are carried along)."""
-    return posts.select(*keys, tokens(post_text(F.col("title"), F.col("selftext"))).alias("tokens"))
+    return posts.select(*keys, find(post_text(F.col("title"), F.col("selftext"))).alias("tokens"))
 
 
 def remove_stop_words(df: DataFrame, column: str = "tokens", stop_words=None) -> DataFrame:
@@ -35,9 +35,9 @@ def stem_corpus(df: DataFrame, column: str = "tokens", output: str = "stems") ->
     return df.withColumn(output, stem_tokens(F.col(column)))
 
 
-def post_stems(posts: DataFrame, stop_words=None, keys=("post_id",)) -> DataFrame:
+def post_stems(posts: DataFrame, stop_words=None, keys=("post_id",), find=written_tokens) -> DataFrame:
     """``post_id, stems``: stems of the non-stop-word tokens of each post."""
-    toks = remove_stop_words(tokenize_posts(posts, keys), stop_words=stop_words)
+    toks = remove_stop_words(tokenize_posts(posts, keys, find), stop_words=stop_words)
     return stem_corpus(toks).select(*keys, "stems")
 
 
@@ -48,15 +48,17 @@ def _keyword_table(keywords, stem_keywords: bool):
 
 
 def match_keywords(posts: DataFrame, keywords=DEFAULT_KEYWORDS, stem_keywords: bool = True,
-                   stop_words=None, keys=("post_id",)) -> DataFrame:
+                   stop_words=None, keys=("post_id",), find=written_tokens) -> DataFrame:
     """``post_id, relevant, matched``: which keywords match a stem of the post.
 
+    ``find`` gives a text's tokens; ingestion looks for them in the lower-cased text.
+
     With ``stem_keywords`` a keyword matches when its stem equals a token's stem; without,
     the keyword itself must equal a token's stem (the original, stricter test).
     ``matched`` is distinct and sorted.
     """
     pairs = _keyword_table(keywords, stem_keywords)
-    stems = post_stems(posts, stop_words, keys)
+    stems = post_stems(posts, stop_words, keys, find)
     hits = [F.when(F.array_contains(F.col("stems"), target), F.lit(kw)) for kw, target in pairs]
     matched = F.array_sort(F.array_distinct(F.filter(F.array(*hits), lambda x: x.isNotNull())))
     return stems.select(*keys, matched.alias("matched")).select(
@@ -65,8 +67,8 @@ def match_keywords(posts: DataFrame, keywords=DEFAULT_KEYWORDS, stem_keywords: b
 
 def relevant_post_ids(posts: DataFrame, keywords=DEFAULT_KEYWORDS, stem_keywords: bool = True,
                       stop_words=None) -> DataFrame:
-    """Ids of on-topic posts."""
-    return match_keywords(posts, keywords, stem_keywords, stop_words).where("relevant").select("post_id")
+    """Ids of the posts whose comments ingestion collects."""
+    return match_keywords(posts, keywords, stem_keywords, stop_words, find=tokens).where("relevant").select("post_id")
 
 
 def filter_relevant(posts: DataFrame, keywords=DEFAULT_KEYWORDS, stem_keywords: bool = True) -> DataFrame:

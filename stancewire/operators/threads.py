@@ -8,7 +8,7 @@ broadcast only after measuring a side, and splits skewed keys such as a megathre
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from .records import parent_comment_id, thread_id
 
@@ -21,13 +21,34 @@ def attach_parent(comments: DataFrame, archive: DataFrame, on_missing: str = "nu
     """
     parents = archive.select(F.col("comment_id").alias("_parent_key"),
                              F.col("body").alias("parent_content"))
-    keyed = comments.withColumn("_parent_key", parent_comment_id(F.col("parent_id")))
+    # Comments without a parent get keys of their own, which match nothing but spread over the tasks.
+    own = F.concat(F.lit("top:"), F.col("comment_id"))
+    keyed = comments.withColumn("_parent_key", F.coalesce(parent_comment_id(F.col("parent_id")), own))
     out = keyed.join(parents, "_parent_key", "left")
     if on_missing == "drop":
-        out = out.where(F.col("_parent_key").isNull() | F.col("parent_content").isNotNull())
+        out = out.where(parent_comment_id(F.col("parent_id")).isNull() | F.col("parent_content").isNotNull())
     return out.drop("_parent_key")
 
 
+def with_texts(chosen: DataFrame, landings: DataFrame) -> DataFrame:
+    """The current landings of the ``chosen`` comments, with ``parent_content``.
+
+    ``chosen`` holds ``comment_id, parent_id``. Each comment asks for its own landings and
+    its parent's, so of all texts only those are sent on, once, to where the comment is put
+    together.
+    """
+    def request(text: Column, own: bool) -> Column:
+        return F.struct(text.alias("_text"), F.col("comment_id").alias("_for"), F.lit(own).alias("_own"))
+
+    asked = chosen.select(F.inline(F.array(request(F.col("comment_id"), True),
+                                           request(parent_comment_id(F.col("parent_id")), False)))).where("_text is not null")
+    found = landings.join(asked, F.col("comment_id") == F.col("_text"))
+    fetched = F.col("fetched_at")
+    return found.groupBy("_for").agg(
+        F.max_by(F.struct(*landings.columns), F.when(F.col("_own"), fetched)).alias("_row"),
+        F.max_by("body", F.when(~F.col("_own"), fetched)).alias("parent_content")).select("_row.*", "parent_content")
+
+
 def attach_submission(comments: DataFrame, posts: DataFrame) -> DataFrame:
     """Add the thread's ``submission_title`` and ``submission_text``; unknown threads drop.
 

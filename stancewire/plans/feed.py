@@ -138,11 +138,9 @@ def keyword_hits(spark: SparkSession, root: str, keywords=DEFAULT_KEYWORDS) -> D
 def keyword_trend(spark: SparkSession, root: str, keywords=DEFAULT_KEYWORDS) -> DataFrame:
     """New on-topic posts per UTC day and keyword."""
     posts = post_archive(spark, root, ["post_id", "fetched_at", "created_utc", "title", "selftext"])
-    matched = relevance.match_keywords(posts.select("post_id", "title", "selftext"), keywords)
-    days = posts.select("post_id", (F.floor(F.col("created_utc") / 86400) * 86400).alias("_day"))
-    exploded = matched.select("post_id", F.explode("matched").alias("keyword")).join(days, "post_id")
-    return exploded.groupBy(F.timestamp_seconds("_day").alias("day"), "keyword") \
-        .agg(F.count_distinct("post_id").alias("posts"))
+    matched = relevance.match_keywords(posts, keywords, keys=("post_id", "created_utc"))
+    exploded = matched.select(day_start(F.col("created_utc")).alias("day"), F.explode("matched").alias("keyword"))
+    return exploded.groupBy("day", "keyword").agg(F.count(F.lit(1)).alias("posts"))
 
 
 # ---- ingestion ---------------------------------------------------------------------------
@@ -152,25 +150,24 @@ def on_topic_comments(spark: SparkSession, root: str, communities=None,
                       thread_counts: bool = False) -> DataFrame:
     """Current comments of tracked communities, complete, in on-topic threads, with context.
 
-    Order of work: community and completeness filters on the comments, relevance once per
-    post, then the thread join (only relevant posts), then the parent lookup against the
-    unfiltered archive. Keeps ``comment_id, parent_id, link_id`` for thread reports. With
-    ``thread_counts`` each row also carries ``_thread_counts``, the lexicon counts of its
-    thread's title and text, computed once per post.
+    Comments are chosen by their narrow columns: community, completeness and a thread whose
+    post is relevant, which is decided once per post. Their texts and those of their parents,
+    looked up among all comments, are fetched last. Keeps ``comment_id, parent_id, link_id``
+    for thread reports. With ``thread_counts`` each row also carries ``_thread_counts``, the
+    lexicon counts of its thread's title and text, computed once per post.
     """
-    archive = comment_archive(spark, root)
+    landings = comment_landings(spark, root)
+    complete = (F.col("author").isNotNull() & F.col("body").isNotNull()).alias("complete")
+    current = records.latest_landing(
+        landings.select("comment_id", "fetched_at", "subreddit", "parent_id", "link_id", complete), "comment_id")
     names = tracked_communities(spark, root) if communities is None else communities
-    candidates = records.filter_communities(archive, names).where(
-        F.col("author").isNotNull() & F.col("body").isNotNull())
     posts = post_archive(spark, root, ["post_id", "fetched_at", "title", "selftext"])
-    on_topic = posts.join(
-        relevance.relevant_post_ids(posts.select("post_id", "title", "selftext"), keywords, stem_keywords),
-        "post_id", "left_semi")
+    relevant = relevance.relevant_post_ids(posts, keywords, stem_keywords)
+    chosen = records.filter_communities(current.where("complete"), names).join(
+        relevant, records.thread_id(F.col("link_id")) == F.col("post_id"), "left_semi")
     if thread_counts:
-        on_topic = with_lexicon_counts(on_topic, thread_text(F.col("title"), F.col("selftext")),
-                                       "_thread_counts")
-    with_post = threads.attach_submission(candidates, on_topic)
-    return threads.attach_parent(with_post, archive.select("comment_id", "body"))
+        posts = with_lexicon_counts(posts, thread_text(F.col("title"), F.col("selftext")), "_thread_counts")
+    return threads.attach_submission(threads.with_texts(chosen, landings), posts)
 
 
 def ingest_comment_feed(spark: SparkSession, root: str, communities=None,

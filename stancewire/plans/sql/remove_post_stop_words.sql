@@ -3,8 +3,8 @@ WITH p AS (
   SELECT * FROM post_feed QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY fetched_at DESC) = 1),
 t AS (
   SELECT post_id,
-         regexp_extract_all(lower(replace(title || ' ' || coalesce(selftext, ''), 'İ', 'i' || chr(775))),
-                            '[\p{L}\p{N}]+(?:[-/][\p{L}\p{N}]+)*') AS toks
+         list_transform(regexp_extract_all(title || ' ' || coalesce(selftext, ''), '[\p{L}\p{N}]+(?:[-/][\p{L}\p{N}]+)*'),
+                      lambda t: lower(replace(t, 'İ', 'i' || chr(775)))) AS toks
   FROM p),
 -- The standard English stop list, in its published order.
 s(words) AS (SELECT [

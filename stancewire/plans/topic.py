@@ -9,7 +9,7 @@ from ..operators import records
 from ..operators.aggregate import hourly_stance_counts
 from ..operators.approx import approx_distinct
 from ..operators.classify import build_context, build_prompt, label_comments
-from ..operators.lateness import late_rows
+from ..operators.lateness import mark_late
 from ..functions.time import hour_start
 from ..sources.tables import read_table
 
@@ -78,9 +78,8 @@ def stance_counts_deduplicated(spark: SparkSession, root: str, scorer=None) -> D
 def late_messages(spark: SparkSession, root: str, delay_seconds: float = 900.0) -> DataFrame:
     """Valid messages whose hour had closed under the live job's watermark when they arrived."""
     valid = valid_messages(spark, root).select("partition", "offset", "log_time", "id", "timestamp")
-    late = late_rows(valid, "log_time", "timestamp", delay_seconds)
-    return late.select("partition", "offset", "id", event_time(F.col("timestamp")).alias("event_time"),
-                       event_time(F.col("watermark")).alias("watermark"))
+    return mark_late(valid, "log_time", "timestamp", delay_seconds).where("late").select(
+        "partition", "offset", "id", event_time(F.col("timestamp")).alias("event_time"), event_time(F.col("watermark")).alias("watermark"))
 
 
 def replayed_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -128,10 +127,7 @@ def late_message_rate(spark: SparkSession, root: str, delay_seconds: float = 900
 
     Tells whether the 15-minute allowance suits each community's delivery delays.
     """
-    valid = valid_messages(spark, root).select("partition", "offset", "log_time", "subreddit", "timestamp")
-    late = late_rows(valid, "log_time", "timestamp", delay_seconds).select(
-        "partition", "offset", F.lit(True).alias("_late"))
-    marked = valid.join(late, ["partition", "offset"], "left")
-    counted = marked.groupBy("subreddit").agg(F.count(F.lit(1)).alias("messages"),
-                                              F.count(F.col("_late")).alias("late"))
+    valid = valid_messages(spark, root).select("log_time", "subreddit", "timestamp")
+    marked = mark_late(valid, "log_time", "timestamp", delay_seconds)
+    counted = marked.groupBy("subreddit").agg(F.count(F.lit(1)).alias("messages"), F.count_if("late").alias("late"))
     return counted.withColumn("share", F.try_divide(F.col("late").cast("double"), F.col("messages").cast("double")))

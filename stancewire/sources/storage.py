@@ -7,6 +7,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from ..session import scratch_path
+
 FOLD_AFTER = 50  # batches of a log that are read one by one before they are written together
 BUCKETS = 16  # of a new log with a key
 BUCKET_ROWS = 1_000_000  # a log whose buckets hold more gets further buckets when it is folded
@@ -50,6 +52,13 @@ def write_once(df: DataFrame, path: str, fmt: str = "parquet", partition_by: str
     return True
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder that all nodes share, and read it back from there."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def claim_target(spark: SparkSession, target: str, checkpoint: str) -> None:
     """Tie an output folder to the checkpoint that numbers its batches, or refuse another one.
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F,
 from pyspark.sql.streaming import StreamingQuery
 
 from ..config import DEFAULT_KEYWORDS
+from ..functions.text import tokens
 from ..operators import records, relevance
 from ..sources.schemas import COMMENT_FEED
 from ..sources.sinks import publish_batch
@@ -64,7 +65,7 @@ def not_published(rows: DataFrame, key: str, log: BatchLog, batch_id: int) -> Da
 def post_landing_log(posts: DataFrame, keywords=DEFAULT_KEYWORDS) -> DataFrame:
     """Post landings with the relevance of each landing's own title and text."""
     flags = relevance.match_keywords(posts.select("post_id", "fetched_at", "title", "selftext"),
-                                     keywords, keys=("post_id", "fetched_at"))
+                                     keywords, keys=("post_id", "fetched_at"), find=tokens)
     landings = posts.select("post_id", "fetched_at", "title", "selftext").dropDuplicates(["post_id", "fetched_at"])
     return landings.join(flags.select("post_id", "fetched_at", "relevant"), ["post_id", "fetched_at"])
 

@@ -100,23 +100,34 @@ def test_reply_depth_long_chain(spark):
     assert all(got[f"c{i}"] == (i + 1, "c0") for i in range(n))
 
 
-def test_running_watermark_against_brute_force(spark):
+@pytest.mark.parametrize("seconds", [[0, 1, 1, 59, 60, 61, 3600, 3601], [0]])
+def test_late_rows_against_brute_force(spark, monkeypatch, seconds):
     import datetime as dt
     import random
 
-    from stancewire.operators.lateness import running_watermark
+    from stancewire.operators import lateness
 
+    stored, sizes = lateness.stored, []
+
+    def watched(df, purpose):
+        found = stored(df, purpose)
+        sizes.extend(r["count"] for r in found.groupBy("_range").count().collect())
+        return found
+
+    monkeypatch.setattr(lateness, "stored", watched)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = random.Random(7)
     base = dt.datetime(2024, 1, 1, 10)
-    rows = []
-    for i in range(400):
-        # Log times cluster in a few seconds and minutes, with ties; event times wander.
-        logged = base + dt.timedelta(seconds=rng.choice([0, 1, 1, 59, 60, 61, 3600, 3601]),
-                                     microseconds=rng.choice([0, 0, 5, 999999]))
-        rows.append((i, logged, 1_704_103_200.0 + rng.randint(-7200, 7200)))
+    # Log times cluster in a few seconds or in one moment; event times wander.
+    rows = [(i, base + dt.timedelta(seconds=rng.choice(seconds), microseconds=rng.choice([0, 0, 5, 999999]) if len(seconds) > 1 else 0),
+             1_704_103_200.0 + rng.randint(-7200, 7200)) for i in range(400)]
     df = spark.createDataFrame(rows, "n int, log_time timestamp, ts double")
-    got = {r.n: r.watermark for r in running_watermark(df, "log_time", "ts", 900.0).collect()}
+    got = {r.n: r.watermark for r in lateness.mark_late(df, "log_time", "ts", 900.0).where("late").collect()}
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    expected = {}
     for n, logged, ts in rows:
-        earlier = [t for m, lt, t in rows if m != n and lt <= logged]
-        expected = max(earlier) - 900.0 if earlier else None
-        assert got[n] == expected, (n, got[n], expected)
+        seen = max((t for m, at, t in rows if m != n and at <= logged), default=ts) - 900.0
+        if (ts // 3600 + 1) * 3600 <= seen:
+            expected[n] = seen
+    assert got == expected and got
+    assert max(sizes) < 200  # one log time is spread over tasks too

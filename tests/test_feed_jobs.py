@@ -68,7 +68,7 @@ def test_stems_and_stop_words_match_brute_force(spark, medium):
     kept, stems = {}, {}
     for post_id, title, selftext in posts[["post_id", "title", "selftext"]].itertuples(index=False):
         text = (title or "") + " " + (selftext if isinstance(selftext, str) else "")
-        toks = [t for t in pattern.findall(text.lower()) if t not in stops]
+        toks = [t for t in map(str.lower, pattern.findall(text)) if t not in stops]
         kept[post_id] = toks
         stems[post_id] = [stem(t) for t in toks]
     got_kept = {r.post_id: list(r.tokens) for r in feed.remove_post_stop_words(spark, medium).collect()}

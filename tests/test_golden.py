@@ -187,3 +187,13 @@ def test_published_matrix_report(spark):
     assert round(report["with israel"].recall, 4) == 0.7481
     matrix = {(r.truth, r.predicted): r.n for r in evaluate.confusion_matrix(df).collect()}
     assert matrix[("neutral", "with israel")] == 139 and len(matrix) == 9
+
+
+def test_tokens_of_posts_are_found_in_the_text_as_written(spark):
+    from stancewire.operators.relevance import match_keywords, tokenize_posts
+
+    posts = spark.createDataFrame([("a", "İstanbul, Israel-Hamas", "Al-Aqsa's İİ ＡＢ"), ("b", "ISRAELİ", None)],
+                                  "post_id string, title string, selftext string")
+    found = {r.post_id: r.tokens for r in tokenize_posts(posts).collect()}
+    assert found == {"a": ["i\u0307stanbul", "israel-hamas", "al-aqsa", "s", "i\u0307i\u0307", "ａｂ"], "b": ["israeli\u0307"]}
+    assert {r.post_id: r.matched for r in match_keywords(posts).collect()} == {"a": ["al-aqsa"], "b": []}
