@@ -39,7 +39,8 @@ def mark_late(df: DataFrame, order_col: str, event_col: str, delay_seconds: floa
     difference to a late one: another row must then have a later event time.
     """
     spark, at, event = df.sparkSession, F.col("_at"), F.col(event_col)
-    ranged = df.withColumn("_at", F.unix_micros(order_col)).repartitionByRange("_at", F.xxhash64(*df.columns))
+    # Dividing rows into ranges reads them twice, so what was worked out to get them is written first.
+    ranged = stored(df, "log").withColumn("_at", F.unix_micros(order_col)).repartitionByRange("_at", F.xxhash64(*df.columns))
     rows = stored(ranged.withColumn("_range", F.spark_partition_id()), "log-ranges")
     ranges = rows.groupBy("_range").agg(
         F.min(at).alias("first"), F.max(at).alias("last"), F.max(event).alias("most"),

@@ -41,6 +41,25 @@ def _pick_landing(df, key, order, columns, extreme, extreme_by) -> DataFrame:
                                 for c in cols])
 
 
+DELETED_TEXTS = ("[deleted]", "[removed]")
+
+
+def erase_deleted(landings: DataFrame) -> DataFrame:
+    """Comment landings without what the comment's latest landing no longer has.
+
+    If the latest text says that the comment was deleted or removed, all its landings say
+    so; if the latest author is missing, all are without. Everything else stays, and a
+    second run changes nothing. Only short columns are shuffled to find the deletions,
+    which are then joined to the landings as they lie.
+    """
+    text, gone = F.when(F.col("body").isin(*DELETED_TEXTS), F.col("body")), F.col("author").isNull()
+    last = landings.select("comment_id", "fetched_at", text.alias("text"), gone.alias("gone")).groupBy("comment_id").agg(
+        F.max_by(F.struct("text", "gone"), "fetched_at").alias("_last"))
+    deleted = last.where("_last.text is not null or _last.gone")
+    new = {"body": F.coalesce("_last.text", "body"), "author": F.when(F.coalesce("_last.gone", F.lit(False)), None).otherwise(F.col("author"))}
+    return landings.join(deleted, "comment_id", "left").select(*[new[c].alias(c) if c in new else c for c in landings.columns])
+
+
 def tracked_names(communities: DataFrame) -> DataFrame:
     """Display names of the tracked communities, as a one-column DataFrame ``name``."""
     return communities.where(F.col("tracked")).select(F.col("display_name").alias("name"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import aggregate, reports
 from ..sources.tables import read_table
+from .topic import stance_counts_backfill
 
 
 def hourly_table(spark: SparkSession, root: str) -> DataFrame:
@@ -62,3 +63,16 @@ def community_stance_matrix(spark: SparkSession, root: str) -> DataFrame:
 def daily_stance_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Hourly table rolled up to UTC days per community and stance."""
     return aggregate.daily_rollup(hourly_table(spark, root))
+
+
+def reconcile_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Hours, communities and stances where the live table differs from a recount of the topic.
+
+    Shows what to repair after an outage: ``missing`` is what the live table lacks.
+    """
+    return aggregate.compare_counts(hourly_table(spark, root), stance_counts_backfill(spark, root))
+
+
+def compact_count_log(spark: SparkSession, root: str, cut: int | None = None) -> DataFrame:
+    """The sink's upsert log with its old batches folded into one row per key."""
+    return aggregate.fold_old_batches(read_table(spark, root, "count_batches"), cut)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.labels import decode_logits as decode_logits_expr
 from ..operators import evaluate
+from ..functions.time import hour_start
 from ..sources.tables import read_table
+from .topic import first_copies, valid_messages
 
 DEFAULT_MODEL_A = "stance-base-v1"
 DEFAULT_MODEL_B = "stance-base-v2"
@@ -36,3 +38,23 @@ def model_disagreement(spark: SparkSession, root: str, model_a: str = DEFAULT_MO
                        model_b: str = DEFAULT_MODEL_B) -> DataFrame:
     """How the labels of two model versions pair up on the comments both scored."""
     return evaluate.model_disagreement(predictions(spark, root), model_a, model_b)
+
+
+def model_switch_impact(spark: SparkSession, root: str, model_a: str = DEFAULT_MODEL_A,
+                        model_b: str = DEFAULT_MODEL_B) -> DataFrame:
+    """How the hourly counts would change if the live job used model B instead of A.
+
+    Compares the latest stored label of each model for every message, at its first copy in
+    the topic; only messages that both models have labelled count.
+    """
+    scored = predictions(spark, root).where(F.col("model_name").isin(model_a, model_b))
+    labels = scored.groupBy(F.col("comment_id").alias("id")).agg(*[
+        F.max_by(F.struct("predicted"), F.when(F.col("model_name") == model, F.struct("scored_at", "score_id"))).alias(name)
+        for name, model in (("a", model_a), ("b", model_b))])
+    both = labels.select("id", F.col("a.predicted").alias("a"), F.col("b.predicted").alias("b")).dropna()
+    messages = first_copies(valid_messages(spark, root).select("id", "timestamp", "subreddit", "log_time", "partition", "offset"))
+    sides = F.inline(F.array(F.struct(F.col("a").alias("label"), F.lit(1).alias("a1"), F.lit(0).alias("b1")),
+                             F.struct(F.col("b").alias("label"), F.lit(0).alias("a1"), F.lit(1).alias("b1"))))
+    counted = messages.join(both, "id").select(hour_start(F.col("timestamp")).alias("date"), "subreddit", sides).groupBy(
+        "date", "subreddit", "label").agg(F.sum("a1").alias("comments_a"), F.sum("b1").alias("comments_b"))
+    return counted.withColumn("change", F.col("comments_b") - F.col("comments_a"))

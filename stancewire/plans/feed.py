@@ -206,6 +206,29 @@ def publish_comment_messages(spark: SparkSession, root: str) -> DataFrame:
     return message_json(ingest_comment_feed(spark, root))
 
 
+def post_message_outcomes(spark: SparkSession, root: str, communities=None) -> DataFrame:
+    """What becomes of every current post of a tracked community: ``id``, ``value``, ``reason``.
+
+    A post with an author gives a message for the post topic, as one JSON object with nulls
+    kept; one without gives the reason why it is put aside.
+    """
+    names = tracked_communities(spark, root) if communities is None else communities
+    posts = records.shape_submissions(records.filter_communities(post_archive(spark, root), names))
+    message = F.to_json(F.struct(*posts.columns), {"ignoreNullFields": "false"})
+    known = F.col("author").isNotNull()
+    return posts.select("id", F.when(known, message).alias("value"), F.when(~known, F.lit("missing_author")).alias("reason"))
+
+
+def publish_post_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Current posts of tracked communities serialised for the post topic."""
+    return post_message_outcomes(spark, root).where("reason is null").select("id", "value")
+
+
+def erase_deleted_comments(spark: SparkSession, root: str) -> DataFrame:
+    """All comment landings, without texts and author names that were deleted at the source since."""
+    return records.erase_deleted(comment_landings(spark, root))
+
+
 # ---- stance from the feeds -------------------------------------------------------------------
 
 def labelled_feed_comments(spark: SparkSession, root: str, scorer=None) -> DataFrame:

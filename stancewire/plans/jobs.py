@@ -9,6 +9,8 @@ Command line::
     python -m stancewire.plans.jobs feed-counts --root R --out O
     python -m stancewire.plans.jobs topic-counts --root R --out O
     python -m stancewire.plans.jobs dashboard --root R --out O
+    python -m stancewire.plans.jobs post-messages --root R --out O
+    python -m stancewire.plans.jobs erase-deleted --root R --out O
     python -m stancewire.plans.jobs run --name stance_counts_backfill --root R --out O
 """
 
@@ -21,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..operators import aggregate, records
 from ..operators.classify import label_comments
 from ..sources.sinks import publish_messages, write_keyed_table
-from ..sources.storage import write_once
+from ..sources.schemas import COMMENT_FEED
+from ..sources.storage import DayTable, write_once
 from ..sources.tables import read_table
 from . import dashboard, feed, topic
 
@@ -70,12 +73,31 @@ def feed_counts_job(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 def post_messages_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     """From the landed posts: quarantine those without an author, publish the others as JSON lines."""
-    posts = records.filter_communities(feed.post_archive(spark, root), feed.tracked_communities(spark, root))
-    quarantine(posts.where("author is null").withColumn("reason", F.lit("missing_author")), f"{out}/rejects")
-    publish_messages(feed.ingest_post_feed(spark, root), "posts", f"{out}/messages")
+    outcomes = feed.post_message_outcomes(spark, root)
+    quarantine(outcomes.where("reason is not null").select(F.col("id").alias("post_id"), "reason"), f"{out}/rejects")
+    write_once(outcomes.where("reason is null").select("value"), f"{out}/messages/posts", "text")
     return spark.read.text(f"{out}/messages/posts")
 
 
+def erase_deleted_job(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Keep the landed comments at ``out``, by day of landing, without what was deleted since.
+
+    Landings that the table lacks are added. Then the days with landings of deleted comments
+    are replaced, all in one step; the others are left alone, and a second run writes nothing.
+    """
+    table = DayTable(spark, out, COMMENT_FEED, "fetched_at")
+    landed, stored = feed.comment_landings(spark, root), table.read()
+    day, key = F.date_format("fetched_at", "yyyy-MM-dd"), ["comment_id", "fetched_at"]
+    new = landed.join(stored.select(*key), key, "left_anti").withColumn("day", day)
+    rows = stored.unionByName(new)
+    clean = records.erase_deleted(rows)
+    changed = rows.exceptAll(clean).select("day").union(new.select("day")).distinct()
+    days = [r.day for r in changed.collect()]
+    if days:
+        table.replace(clean.where(F.col("day").isin(days)))
+    return table.read().drop("day")
+
+
 def topic_counts_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     """From the landed topic: quarantine invalid records, write the keyed hourly table."""
     quarantine(topic.split_message_rejects(spark, root), f"{out}/rejects")
@@ -112,10 +134,10 @@ def main(argv=None) -> None:
     from ..session import build_session
 
     parser = argparse.ArgumentParser(prog="stancewire.plans.jobs")
-    parser.add_argument("job", choices=["merge-archive", "feed-counts", "topic-counts", "dashboard", "run"])
+    parser.add_argument("job", choices=["merge-archive", "feed-counts", "topic-counts", "dashboard", "post-messages", "erase-deleted", "run"])
     parser.add_argument("--name", help="job to run with 'run'")
     parser.add_argument("--root", required=True, help="folder of the landed tables")
-    parser.add_argument("--out", required=True, help="output folder (must not exist)")
+    parser.add_argument("--out", required=True, help="output folder (new, except for erase-deleted)")
     parser.add_argument("--kind", choices=sorted(ARCHIVE_KEYS), default="comments")
     parser.add_argument("--previous", help="archive to merge into")
     args = parser.parse_args(argv)
@@ -126,6 +148,10 @@ def main(argv=None) -> None:
         feed_counts_job(spark, args.root, args.out)
     elif args.job == "topic-counts":
         topic_counts_job(spark, args.root, args.out)
+    elif args.job == "post-messages":
+        post_messages_job(spark, args.root, args.out)
+    elif args.job == "erase-deleted":
+        erase_deleted_job(spark, args.root, args.out)
     elif args.job == "run":
         run_job(spark, args.name, args.root, args.out)
     else:

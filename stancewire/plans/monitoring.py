@@ -12,6 +12,7 @@ from ..functions.json import preview_url
 from ..functions.time import day_start, event_time, hour_start, ts_seconds
 from ..operators import records
 from ..operators.approx import approx_distinct, approx_quantiles
+from ..operators.overlap import shared_members
 from .feed import comment_archive, comment_landings, post_landings
 
 
@@ -110,3 +111,12 @@ def approx_ups_quantiles(spark: SparkSession, root: str) -> DataFrame:
     q = comments.groupBy("subreddit").agg(approx_quantiles(F.col("ups"), (0.5, 0.9, 0.99)).alias("_q"))
     return q.select("subreddit", *[F.get(F.col("_q"), i).cast("int").alias(n)
                                    for i, n in enumerate(("p50", "p90", "p99"))])
+
+
+def community_author_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How far every two communities share their commenters; no author is named."""
+    comments = comment_archive(spark, root, ["comment_id", "fetched_at", "subreddit", "author"])
+    found = shared_members(comments.withColumn("subreddit", F.lower("subreddit")), "subreddit", "author")
+    either = F.col("members_a") + F.col("members_b") - F.col("shared")
+    return found.select(F.col("group_a").alias("community_a"), F.col("group_b").alias("community_b"), "shared",
+                        F.col("members_a").alias("authors_a"), F.col("members_b").alias("authors_b"), (F.col("shared") / either).alias("overlap"))

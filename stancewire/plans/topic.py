@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from ..functions.text import written_tokens
 from ..functions.time import HOUR, event_time, floor_timestamp, single_precision
 from ..operators import records
 from ..operators.aggregate import hourly_stance_counts
 from ..operators.approx import approx_distinct
 from ..operators.classify import build_context, build_prompt, label_comments
 from ..operators.lateness import mark_late
+from ..operators.terms import marking_terms
 from ..functions.time import hour_start
 from ..sources.tables import read_table
 
@@ -131,3 +133,29 @@ def late_message_rate(spark: SparkSession, root: str, delay_seconds: float = 900
     marked = mark_late(valid, "log_time", "timestamp", delay_seconds)
     counted = marked.groupBy("subreddit").agg(F.count(F.lit(1)).alias("messages"), F.count_if("late").alias("late"))
     return counted.withColumn("share", F.try_divide(F.col("late").cast("double"), F.col("messages").cast("double")))
+
+
+def stance_terms(spark: SparkSession, root: str, scorer=None) -> DataFrame:
+    """Words that mark each stance, by how much more often its comments have them than all do."""
+    labelled = label_comments(valid_messages(spark, root), scorer)
+    found = marking_terms(labelled.select("label", written_tokens(F.col("body")).alias("terms")), "terms")
+    return found.withColumnRenamed("texts", "comments")
+
+
+OFFSETS_TOGETHER = 1 << 20  # of one partition that a task looks through
+
+
+def topic_data_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Per partition and hour of the log, the records there and those lost before them.
+
+    Offsets rise by one, so a gap is a loss; it counts for the hour of the next record. A
+    partition is looked through in stretches of offsets, joined by the last offset of each.
+    """
+    rows = topic_records(spark, root).select("partition", "offset", floor_timestamp(F.col("log_time"), HOUR).alias("hour"),
+                                             F.floor(F.col("offset") / OFFSETS_TOGETHER).alias("stretch"))
+    ends = rows.groupBy("partition", "stretch").agg(F.max("offset").alias("end"))
+    before = F.lag("end", 1, -1).over(Window.partitionBy("partition").orderBy("stretch"))
+    inside = F.lag("offset").over(Window.partitionBy("partition", "stretch").orderBy("offset"))
+    gaps = rows.withColumn("last", inside).join(ends.select("partition", "stretch", before.alias("before")), ["partition", "stretch"])
+    lost = F.col("offset") - F.coalesce("last", "before") - 1
+    return gaps.groupBy("partition", "hour").agg(F.count(F.lit(1)).alias("records"), F.sum(lost).alias("lost"))

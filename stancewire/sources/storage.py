@@ -74,7 +74,7 @@ def claim_target(spark: SparkSession, target: str, checkpoint: str) -> None:
     if unnamed or known is not None and known != own:
         raise ValueError(f"{target} was not written with the checkpoint {checkpoint}: use its own, or a new output folder")
     if known is None:
-        name = spark.createDataFrame([(own or uuid.uuid4().hex,)], "value string").coalesce(1)
+        name = spark.range(0, 1, 1, 1).select(F.lit(own or uuid.uuid4().hex).alias("value"))
         for folder in (checkpoint, target):
             write_once(name, f"{folder.rstrip('/')}/_pair", "text")
 
@@ -151,3 +151,36 @@ class BatchLog:
 
 def bucket_of(key, buckets: int):
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+class DayTable:
+    """A table by UTC day of which single days can be replaced, all in one step.
+
+    Every change is a folder of its own with the days it replaces. Readers take each day
+    from the newest change that has it, so they see all of a change or nothing of it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, time: str) -> None:
+        self.spark, self.path, self.columns, self.time = spark, path.rstrip("/"), schema.fieldNames(), time
+        self.schema = T.StructType([*schema.fields, T.StructField("change", T.IntegerType()), T.StructField("day", T.StringType())])
+
+    def _changes(self) -> list[int]:
+        return sorted(int(name[7:]) for name in folder_names(self.spark, self.path) if name.startswith("change="))
+
+    def read(self) -> DataFrame:
+        """The current rows, with their ``day``."""
+        newest = {}
+        for change in self._changes():
+            for name in folder_names(self.spark, f"{self.path}/change={change}"):
+                if name.startswith("day="):
+                    newest[name] = f"{self.path}/change={change}/{name}"
+        rows = (self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*newest.values()) if newest
+                else self.spark.createDataFrame([], self.schema))
+        return rows.drop("change")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of all rows of the days that they have."""
+        change = max(self._changes(), default=-1) + 1
+        day = F.date_format(self.time, "yyyy-MM-dd").alias("day")
+        write_once(rows.select(*self.columns, day).repartition("day", F.pmod(F.xxhash64(*self.columns), F.lit(8))),
+                   f"{self.path}/change={change}", partition_by="day")

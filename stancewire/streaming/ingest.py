@@ -143,7 +143,7 @@ def _judged_until(spark: SparkSession, out: str, batch_id: int, posts_until: dt.
     else:
         now = _until(spark, posts, max((int(n[9:]) for n in folder_names(spark, posts) if n.startswith("batch_id=")), default=-1))
     now = max((t for t in (_until(spark, path, batch_id - 1), now) if t is not None), default=None)
-    write_once(spark.createDataFrame([(now,)], "until long").coalesce(1), f"{path}/batch_id={batch_id}")
+    write_once(spark.range(0, 1, 1, 1).select(F.lit(now).cast("long").alias("until")), f"{path}/batch_id={batch_id}")
     return _until(spark, path, batch_id)
 
 

@@ -111,7 +111,8 @@ def test_late_rows_against_brute_force(spark, monkeypatch, seconds):
 
     def watched(df, purpose):
         found = stored(df, purpose)
-        sizes.extend(r["count"] for r in found.groupBy("_range").count().collect())
+        if "_range" in found.columns:
+            sizes.extend(r["count"] for r in found.groupBy("_range").count().collect())
         return found
 
     monkeypatch.setattr(lateness, "stored", watched)
