@@ -66,6 +66,21 @@ def test_scripted_late_rows(spark, scratch):
     assert result == {10: (4, 13), 11: (3, 8)}
 
 
+@pytest.mark.parametrize("stops", [False, True])
+def test_dropped_messages_are_listed(spark, scratch, stops):
+    """Every message is either counted or listed as late, also when the job stops in between."""
+    src, run = os.path.join(scratch, "in"), os.path.join(scratch, "run")
+    files = [*FILES, [("h", "12:50", 1), ("i", "10:59", 1)], [("j", "11:59", 1), ("k", "12:10", 1)], [("l", "11:01", 1), ("m", "13:30", 1)]]
+    for upto in range(1, len(files) + 1) if stops else [len(files)]:
+        _write_files(src, files[:upto])
+        stream = read_messages(spark, "text", src, {"maxFilesPerTrigger": "1"}, streaming=True)
+        counts.drain(counts.run_pipeline(stream, f"{run}/sink", f"{run}/ckpt", trigger="availableNow", late=f"{run}/late"))
+    counted = sum(r.comments_count for r in read_upserts(spark, f"{run}/sink").collect())
+    late = spark.read.parquet(f"{run}/late").collect()
+    assert {"f", "i", "l"} <= {r.id for r in late} and len({r.id for r in late}) == len(late)
+    assert counted + len(late) == sum(map(len, files))
+
+
 def test_restart_from_checkpoint_does_not_double_count(spark, scratch):
     src = os.path.join(scratch, "in")
     run = os.path.join(scratch, "run")
