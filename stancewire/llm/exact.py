@@ -57,12 +57,12 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns (see ``exact_duplicates``)."""
-    own = [f"own_{name}" for name in (*CONTENT, "id")]
+    own = [f"own_{name}" for name in (*CONTENT, "id")]  # the row itself lies in a struct, where its names clash with none
     # in a struct, null ids are equal: the join and the last step then share one shuffle of the texts
-    keyed = docs.select("*", *[c.alias(n) for c, n in zip(content_key(normalised_text()), own)],
+    keyed = docs.select(F.struct("*").alias("row"), *[c.alias(n) for c, n in zip(content_key(normalised_text()), own)],
                         F.struct(F.col("doc_id").alias("id")).alias(own[-1]))
     winners = content_groups(docs).select(*[F.col(c).alias(f"keep_{c}") for c in CONTENT],
                                           F.struct(F.col("keep_id").alias("id")).alias("keep_id"))
     same = [keyed[o] == winners[w] for o, w in zip(own, winners.columns)]
     kept = keyed.join(winners, same, "left_semi")
-    return kept.dropDuplicates(own).drop(*own)
+    return kept.dropDuplicates(own).select("row.*")

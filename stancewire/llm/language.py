@@ -122,6 +122,6 @@ def identify_languages(docs: DataFrame, profiles: DataFrame, size: int = PROFILE
 
         return pd.DataFrame([matcher.value.match(t) for t in texts], columns=["lang", "score"])
 
-    columns = [c for c in docs.columns if c not in ("lang_pred", "lang_score")]
-    return docs.withColumn("lang_found", predict("text")).select(
-        *columns, F.col("lang_found.lang").alias("lang_pred"), F.col("lang_found.score").alias("lang_score"))
+    columns = [f"row.{c}" for c in docs.columns if c not in ("lang_pred", "lang_score")]
+    return docs.select(F.struct("*").alias("row"), predict("text").alias("found")).select(
+        *columns, F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("lang_score"))

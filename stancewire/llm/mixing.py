@@ -58,28 +58,30 @@ def poisson_count(rate: Column, *seeds: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), parts), F.lit(0), lambda n, part: n + draw(part))
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame | None = None, seed: int = 17) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: DataFrame | None = None, seed: int = 17, number: str | None = "mix_copy") -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights.
 
     ``weights`` has ``source`` and ``weight`` (default: ``power_weights``). Each document
     occurs a Poisson number of times whose mean is its source's repetition rate, and the
-    result is shuffled over all partitions. All columns are kept and ``mix_copy`` (from 1)
-    numbers a row's copies.
+    result is shuffled over all partitions. All columns are kept. A row's copies are numbered
+    from 1 in the column ``number``, which replaces one of that name; None leaves it out.
 
     The number depends on ``doc_id``, the text and the seed only, so a recomputed task draws
     the same; repeated rows therefore repeat alike. Null sources form one source, null texts
     count as empty, an empty table stays empty.
     """
-    spark, columns = docs.sparkSession, docs.columns
+    spark = docs.sparkSession
     rates = repetition_rates(docs, power_weights(docs) if weights is None else weights)
     few = rates.limit(MAX_SENT_SOURCES + 1).collect()
     if len(few) <= MAX_SENT_SOURCES:
         rates = F.broadcast(spark.createDataFrame(few, rates.schema))
     rates = rates.select(F.col("source").alias("mix_source"), F.col("rate").alias("mix_rate"))
-    rated = docs.join(rates, F.col("source").eqNullSafe(F.col("mix_source")))
-    text = F.xxhash64("text")
-    count = poisson_count(F.col("mix_rate"), F.col("doc_id"), text, F.lit(seed))
-    copies = F.explode(F.when(count > 0, F.sequence(F.lit(1), count))).alias("mix_copy")
-    order = F.xxhash64("doc_id", text, "mix_copy", F.lit(seed + 1))
-    mixed = rated.select(*columns, copies).withColumn("mix_order", order)
-    return mixed.repartition("mix_order").sortWithinPartitions("mix_order").drop("mix_order")
+    # rows travel in a struct, where their names clash with none of those used here
+    rated = docs.select(F.struct("*").alias("row")).join(rates, F.col("row.source").eqNullSafe(F.col("mix_source")))
+    text = F.xxhash64("row.text")
+    count = poisson_count(F.col("mix_rate"), F.col("row.doc_id"), text, F.lit(seed))
+    copies = F.explode(F.when(count > 0, F.sequence(F.lit(1), count))).alias("copy")
+    order = F.xxhash64("row.doc_id", text, "copy", F.lit(seed + 1)).alias("order")
+    mixed = rated.select("row", copies).select("row", "copy", order).repartition("order").sortWithinPartitions("order")
+    columns = [F.col("row")[c].alias(c) for c in docs.columns if c != number]
+    return mixed.select(*columns, *([F.col("copy").alias(number)] if number else []))

@@ -248,9 +248,10 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     Every window of ``length`` bytes belongs to an anchor that its content alone chooses, so
     equal windows share their anchor. Anchors that occur once rule out most of the corpus
-    from their hashes alone. The excerpts around the others are reduced to different ones
-    with a count, gathered by anchor, and searched with suffix arrays; what is found then
-    returns to every text that holds the excerpt.
+    from their hashes alone, and an anchor whose excerpts are all equal repeats with the
+    whole excerpt. The excerpts around the others are reduced to different ones with a count,
+    gathered by anchor, and searched with suffix arrays; what is found then returns to every
+    text that holds the excerpt.
 
     Result: ``doc_id``, ``n_bytes``, ``spans`` (the removed runs as ``start`` and ``end``,
     apart and in order) and ``kept`` (the other bytes). A null text counts as empty; null and
@@ -264,16 +265,19 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), data.alias("data"), F.unhex(F.md5(data)).alias("text_key"))
     kind = ["anchor", "excerpt", "size", "lead"]
     each = keep(_excerpts_of_texts(rows, length), "excerpts").select("text_key", "doc_id", F.inline("spots"))
-    again = each.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    shared = keep(each.join(again, "anchor", "left_semi"), "shared-excerpts")
+    lowest, highest = (f(F.struct("excerpt", "size", "lead")) for f in (F.min, F.max))
+    again = each.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (lowest == highest).alias("whole")).where("n > 1").drop("n")
+    found = keep(each.join(again, "anchor"), "shared-excerpts")
+    whole, shared = found.where("whole"), found.where("not whole")
     one = F.min(F.struct("text_key", "doc_id", "start")).alias("one")
     wanted = (shared.groupBy(*kind).agg(F.count(F.lit(1)).alias("copies"), one)
               .groupBy(F.col("one.text_key").alias("text_key"), F.col("one.doc_id").alias("owner"))
               .agg(F.collect_list(F.struct(*kind, "copies", F.col("one.start").alias("start"))).alias("wanted")))
     texts = rows.join(wanted, "text_key").where(F.col("doc_id").eqNullSafe(F.col("owner"))).select("data", "wanted")
     span = F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + length).alias("end"))
-    spans = (shared.select("text_key", "start", *kind).join(_repeated_in_excerpts(texts, length).distinct(), kind)
-             .groupBy("text_key").agg(F.collect_set(span).alias("found")))
+    spans = (shared.select("text_key", "start", *kind).join(_repeated_in_excerpts(texts, length).distinct(), kind).select("text_key", span.alias("span"))
+             .union(whole.select("text_key", F.struct("start", (F.col("start") + F.col("size")).alias("end"))))
+             .groupBy("text_key").agg(F.collect_set("span").alias("found")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

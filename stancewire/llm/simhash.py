@@ -160,6 +160,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int =
     winners = groups.groupBy(F.coalesce("component_id", "text_hash"), F.isnull("component_id")).agg(
         F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("row")).select(
         F.col("row.doc_id").alias("keep_id"), F.col("row.text_hash").alias("keep_hash"))
-    keyed = docs.withColumns({"own_id": F.col("doc_id").cast("long"), "own_hash": F.xxhash64(F.coalesce("text", F.lit("")))})
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("own_id"),
+                        F.xxhash64(F.coalesce("text", F.lit(""))).alias("own_hash"))
     kept = keyed.join(winners, (F.col("own_hash") == F.col("keep_hash")) & F.col("own_id").eqNullSafe(F.col("keep_id")), "left_semi")
-    return kept.dropDuplicates(["own_hash", "own_id"]).drop("own_hash", "own_id")
+    return kept.dropDuplicates(["own_hash", "own_id"]).select("row.*")
