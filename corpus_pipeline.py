@@ -6,7 +6,7 @@ return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stancewire.llm import exact, language, mixing, packing, simhash
 from stancewire.llm.storage import keep, read_table
@@ -21,8 +21,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     if labelled.where(docs["lang"].isNotNull() & has_letters).isEmpty():
         return docs.where(has_letters)
     profiles = language.learn_profiles(labelled)
-    found = language.identify_languages(docs, profiles)
-    return found.where(found["lang_pred"] != language.UNDETERMINED).select(*docs.columns)
+    found = language.identify_languages(docs.select(F.struct("*").alias("row"), "text"), profiles)
+    return found.where(found["lang_pred"] != language.UNDETERMINED).select("row.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def balanced_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that large sources weigh less."""
-    return mixing.mix_sources(docs).select(*docs.columns)
+    return mixing.mix_sources(docs, number=None)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
