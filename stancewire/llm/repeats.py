@@ -16,7 +16,8 @@ from stancewire.session import ship_package
 GRAM = 32
 BLOCK = 8
 SLICE = 1 << 22  # window starts handled at once in a long text
-SORTED_AT_ONCE = 4_000  # excerpts in one suffix array, unless one group has more
+SORTED_AT_ONCE = 2_000  # excerpts in one suffix array, unless one group has more
+TEXTS_AT_ONCE = 1_000
 SPOTS = "array<struct<anchor: long, excerpt: long, start: int, size: int, lead: int>>"
 
 
@@ -189,7 +190,7 @@ def _excerpts_of_texts(docs: DataFrame, length: int) -> DataFrame:
     """``text_key``, ``doc_id`` and the excerpts of every text of at least ``length`` bytes."""
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fields = ["anchor", "excerpt", "start", "size", "lead"]
-        for batch in batches:
+        for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, TEXTS_AT_ONCE)):
             spots = [anchored_excerpts(t.as_py(), length) for t in batch["data"]]
             columns = np.array([s for own in spots for s in own], dtype=np.int64).reshape(-1, 5)
             kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
@@ -265,8 +266,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), data.alias("data"), F.unhex(F.md5(data)).alias("text_key"))
     kind = ["anchor", "excerpt", "size", "lead"]
     each = keep(_excerpts_of_texts(rows, length), "excerpts").select("text_key", "doc_id", F.inline("spots"))
-    lowest, highest = (f(F.struct("excerpt", "size", "lead")) for f in (F.min, F.max))
-    again = each.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (lowest == highest).alias("whole")).where("n > 1").drop("n")
+    again = each.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("excerpt") == F.max("excerpt")).alias("whole")).where("n > 1").drop("n")
     found = keep(each.join(again, "anchor"), "shared-excerpts")
     whole, shared = found.where("whole"), found.where("not whole")
     one = F.min(F.struct("text_key", "doc_id", "start")).alias("one")
