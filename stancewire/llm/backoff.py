@@ -3,87 +3,128 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from stancewire.llm.groups import whole_groups
+from stancewire.llm.groups import bounds, whole_groups
 from stancewire.llm.storage import keep
-from stancewire.llm.tokens import END_OF_DOCUMENT, default_tokenizer, encoder, tokenizer_content
+from stancewire.llm.tokens import END_OF_DOCUMENT, default_tokenizer, encoder, release_encoder, tokenizer_content
 from stancewire.session import ship_package
 
 ORDER = 3
 BACKOFF = 0.4
 BITS = 21  # of a token id within the key of an n-gram
-CHUNK_TOKENS = 3_000_000
-SCORED_TOKENS = 300_000  # of a chunk at a time
+CHUNK_TOKENS = 2_000_000
+SHARE_TOKENS = 4_000_000  # of the corpus for each table of counts
 
 
-def grams(ids: np.ndarray, sizes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the n-gram ending at every position and which positions have one.
+class Grams(NamedTuple):
+    """The n-grams of one order in a chunk: the different ones in ascending order, and each place's."""
 
-    ``ids`` are the documents of a chunk in a row, ``sizes`` their lengths. An n-gram is its
-    token ids, plus one, in ``BITS`` bits each.
+    at: np.ndarray  # places where one ends
+    number: np.ndarray  # which of the different ones that is
+    own: np.ndarray  # how often its document has it
+    keys: np.ndarray  # token ids of the different ones, plus one, in BITS bits each
+    times: np.ndarray  # how often the chunk has each
+
+
+def numbered(codes: np.ndarray, document: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Number the different ``codes`` in ascending order.
+
+    Returns each place's number, how often its document has that code, the first place of each
+    number and how often it occurs. The ``document`` numbers ascend.
     """
-    place = np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    single = ids.astype(np.int64) + 1
-    keys, found = single, []
+    width = len(codes).bit_length()
+    if int(codes.max(initial=0)).bit_length() + width < 64:  # sorting codes and places as one number is far faster
+        codes = np.sort(codes << width | np.arange(len(codes)))
+        at = (codes & ((1 << width) - 1)).astype(np.int32)
+        codes >>= width
+    else:
+        at = np.argsort(codes, kind="stable")
+        codes = codes[at]
+    starts = bounds(codes)[: len(codes) + 1]
+    number, own = np.empty(len(codes), np.int32), np.empty(len(codes), np.int32)
+    times = np.diff(starts)
+    number[at] = np.repeat(np.arange(len(times), dtype=np.int32), times)
+    owner = document[at]
+    changes = (codes[1:] != codes[:-1]) | (owner[1:] != owner[:-1])
+    runs = np.diff(np.concatenate([[0], np.flatnonzero(changes) + 1, [len(codes)]]))
+    own[at] = np.repeat(runs, runs)
+    return number, own, at[starts[:-1]], times
+
+
+def grams(ids: np.ndarray, sizes: np.ndarray) -> list[Grams]:
+    """The n-grams of each order; ``ids`` are the documents of a chunk in a row, ``sizes`` their lengths."""
+    document = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    place = places(sizes)
+    token = before = None
+    found = []
     for order in range(1, ORDER + 1):
-        at = np.flatnonzero(place >= order - 1)
-        found.append((keys[at - order + 1], at))
-        keys = (keys[:-1] << BITS) | single[order:]
+        at = np.flatnonzero(place >= order - 1).astype(np.int32)
+        codes = ids.astype(np.int64) if order == 1 else before[at - 1] * (np.int64(token.max()) + 1) + token[at]
+        number, own, first, times = numbered(codes, document[at])
+        keys = sum((ids[at[first] - back].astype(np.int64) + 1) << (BITS * back) for back in range(order))
+        found.append(Grams(at, number, own, keys, times))
+        before = np.zeros(len(ids), np.int64)
+        before[at] = number
+        token = before if order == 1 else token
     return found
 
 
+def places(sizes: np.ndarray) -> np.ndarray:
+    """The place of each token in its document."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
 def unpacked(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
-    """A chunk's ids, stored in two or four bytes each, and the lengths of its documents."""
-    data, sizes = batch["ids"][row].as_py(), batch["sizes"][row].values.to_numpy().astype(np.int64)
-    return np.frombuffer(data, f"<u{len(data) // sizes.sum()}"), sizes
+    """A chunk's ids and the lengths of its documents."""
+    sizes = batch["sizes"][row].values.to_numpy().astype(np.int64)
+    width = batch["width"][row].as_py()
+    return np.frombuffer(pa.decompress(batch["ids"][row].as_buffer(), int(sizes.sum()) * width, "zstd"), f"<u{width}"), sizes
 
 
-def planes(numbers: np.ndarray) -> bytes:
-    """Numbers as all their first bytes, then all their second ones, and so on.
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers, compressed as all their first bytes, then all their second ones, and so on.
 
-    Most high bytes are 0, and in a row they compress to nearly nothing.
+    Most high bytes are 0, and in a row they take nearly no room.
     """
-    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    return pa.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), "zstd", asbytes=True)
 
 
-def from_planes(data: bytes, dtype: str) -> np.ndarray:
-    """The numbers that ``planes`` wrote."""
-    return np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T.copy().view(dtype).ravel()
+def from_packed(data: bytes, length: int, dtype: str) -> np.ndarray:
+    """The ``length`` numbers that ``packed`` wrote."""
+    width = np.dtype(dtype).itemsize
+    planes = np.frombuffer(pa.decompress(data, length * width, "zstd"), np.uint8).reshape(width, -1)
+    return planes.T.copy().view(dtype).ravel()
 
 
-def by_share(keys: np.ndarray, shares: int) -> tuple[np.ndarray, np.ndarray]:
-    """An order that puts sorted different keys share by share, and where each share ends."""
+def by_share(keys: np.ndarray, shares: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that puts sorted different keys share by share, the shares that have any, and their bounds."""
     share = ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(shares)
-    return np.argsort(share, kind="stable"), np.cumsum(np.bincount(share.astype(np.int64), minlength=shares))
-
-
-def chunk_scores(ids: np.ndarray, sizes: np.ndarray, keys: np.ndarray, totals: np.ndarray, corpus_tokens: int) -> np.ndarray:
-    """The summed log score of each document, from the corpus ``totals`` of the sorted ``keys``."""
-    found = grams(ids, sizes)
-    document = np.repeat(np.arange(len(sizes)), sizes)
-    left = corpus_tokens - sizes[document]
-    # per order and position, how often the n-gram occurs in other documents
-    elsewhere = np.zeros((ORDER + 1, len(ids)), dtype=np.int64)
-    elsewhere[0] = left
-    for order, (own, at) in enumerate(found, 1):
-        different, which = np.unique(own, return_inverse=True)
-        total = totals[np.searchsorted(keys, different)]
-        _, pair, times = np.unique(which * len(sizes) + document[at], return_inverse=True, return_counts=True)
-        elsewhere[order, at] = total[which] - times[pair]
-    score = np.log(BACKOFF ** np.minimum(ORDER - 1, np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes))
-                   / np.maximum(left, 1))  # a token that no other document has counts as seen once
-    for order in range(1, ORDER + 1):
-        at = found[order - 1][1]
-        context = elsewhere[order - 1, at - 1] if order > 1 else left[at]
-        seen = elsewhere[order, at] > 0
-        at, context = at[seen], context[seen]
-        steps = np.minimum(ORDER - 1, at - (np.cumsum(sizes) - sizes)[document[at]]) - (order - 1)
-        score[at] = np.log(BACKOFF**steps * elsewhere[order, at] / np.maximum(context, elsewhere[order, at]))
-    return np.add.reduceat(score, np.cumsum(sizes) - sizes)
+    share = share.astype(np.min_scalar_type(shares))
+    order = np.argsort(share, kind="stable")
+    ends = bounds(share[order])
+    return order, share[order][ends[:-1]], ends
+
+
+def chunk_scores(found: list[Grams], sizes: np.ndarray, totals: np.ndarray, corpus_tokens: int) -> np.ndarray:
+    """The summed log score of each document, from the corpus ``totals`` of the chunk's different n-grams."""
+    steps = np.minimum(ORDER - 1, places(sizes))
+    powers = BACKOFF ** np.arange(ORDER)
+    context = np.repeat(corpus_tokens - sizes, sizes)
+    chance = powers[steps] / np.maximum(context, 1)  # a token that no other document has counts as seen once
+    start = 0
+    for order, (at, number, own, keys, _) in enumerate(found, 1):
+        elsewhere = np.zeros(len(steps), dtype=np.int64)
+        elsewhere[at] = totals[start:start + len(keys)][number] - own
+        start += len(keys)
+        seen = np.flatnonzero(elsewhere)
+        chance[seen] = powers[steps[seen] - (order - 1)] * elsewhere[seen] / context[seen - (order > 1)]
+        context = elsewhere
+    return np.add.reduceat(np.log(chance), np.cumsum(sizes) - sizes)
 
 
 def score_documents(docs: DataFrame, tokenizer: str | None = None, shares: int | None = None) -> DataFrame:
@@ -94,9 +135,9 @@ def score_documents(docs: DataFrame, tokenizer: str | None = None, shares: int |
     documents; a document's own are taken off, so it does not vouch for itself.
 
     Documents are handled in chunks of some million tokens. Each chunk sends its different
-    n-grams with their counts to ``shares`` tables by hash (default: the session's shuffle
-    partitions); each table adds up what it receives and answers every chunk. A frequent
-    n-gram is thus one entry per chunk, and a table's size is the corpus' over ``shares``.
+    n-grams with their counts to ``shares`` tables by hash (default: one for every four
+    million tokens of the corpus, so that none outgrows a task); each table adds up what it
+    receives and answers every chunk. A frequent n-gram is thus one entry per chunk.
 
     Result: ``doc_id``, ``n_tokens`` (with the end token), ``log_score`` (the sum) and
     ``mean_log_score``. Null and empty texts are their end token alone; repeated rows are
@@ -105,7 +146,6 @@ def score_documents(docs: DataFrame, tokenizer: str | None = None, shares: int |
     spark = docs.sparkSession
     ship_package(spark)
     spec = spark.sparkContext.broadcast(tokenizer_content(tokenizer or default_tokenizer()))
-    shares = shares or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_text, names, texts, tokens, number = encoder(spec.value).encode, [], [], 0, 0
@@ -115,7 +155,8 @@ def score_documents(docs: DataFrame, tokenizer: str | None = None, shares: int |
             return pa.RecordBatch.from_pydict({
                 "chunk": pa.array([part << 32 | number]), "doc_ids": pa.array([names], pa.list_(pa.int64())),
                 "sizes": pa.array([[len(t) for t in texts]], pa.list_(pa.int32())),
-                "ids": pa.array([np.concatenate(texts).tobytes()], pa.binary())})
+                "width": pa.array([end.itemsize], pa.int32()),
+                "ids": pa.array([pa.compress(np.concatenate(texts).tobytes(), "zstd", asbytes=True)], pa.binary())})
 
         for batch in batches:
             part = batch["part"][0].as_py() if batch.num_rows else 0
@@ -126,55 +167,61 @@ def score_documents(docs: DataFrame, tokenizer: str | None = None, shares: int |
                 if tokens >= CHUNK_TOKENS:
                     yield chunk(part)
                     names, texts, tokens, number = [], [], 0, number + 1
+        release_encoder()
         if texts:
             yield chunk(part)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                ids, sizes = unpacked(batch, row)
-                keys, times = np.unique(np.concatenate([k for k, _ in grams(ids, sizes)]), return_counts=True)
-                order, ends = by_share(keys, shares)
-                for share, (k, n) in enumerate(zip(np.split(keys[order], ends[:-1]), np.split(times[order], ends[:-1]))):
-                    if len(k):
-                        yield pa.RecordBatch.from_pydict({
-                            "share": pa.array([share], pa.int32()), "chunk": batch["chunk"].slice(row, 1),
-                            "grams": pa.array([planes(np.diff(k, prepend=0))], pa.binary()), "times": pa.array([planes(n.astype("<i4"))], pa.binary())})
+                found = grams(*unpacked(batch, row))
+                keys, times = np.concatenate([g.keys for g in found]), np.concatenate([g.times for g in found]).astype("<i4")
+                order, filled, ends = by_share(keys, shares)
+                keys, times = keys[order], times[order]
+                for share, start, end in zip(filled, ends[:-1], ends[1:]):
+                    yield pa.RecordBatch.from_pydict({
+                        "share": pa.array([share], pa.int32()), "chunk": batch["chunk"].slice(row, 1), "n": pa.array([end - start], pa.int32()),
+                        "grams": pa.array([packed(np.diff(keys[start:end], prepend=0))], pa.binary()),
+                        "times": pa.array([packed(times[start:end])], pa.binary())})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "share", 1):
-            yield from add_up(table).to_batches()
+            for group in np.split(np.arange(table.num_rows), bounds(table["share"].to_numpy())[1:-1]):
+                yield from add_up(table.slice(group[0], len(group))).to_batches()
 
     def add_up(table: pa.Table) -> pa.Table:
         # keys come as differences, which are small and compress well
-        blocks = [np.cumsum(from_planes(x, "<i8")) for x in table["grams"].to_pylist()]
-        times = np.concatenate([from_planes(x, "<i4") for x in table["times"].to_pylist()])
-        different, which = np.unique(np.concatenate(blocks), return_inverse=True)
-        totals = np.bincount(which, times, len(different)).astype(np.int64)[which]
-        answers = np.split(totals, np.cumsum([len(b) for b in blocks])[:-1])
-        return pa.table({"chunk": table["chunk"], "share": table["share"], "totals": pa.array([planes(a) for a in answers], pa.binary())})
+        sizes = table["n"].to_pylist()
+        keys = np.concatenate([np.cumsum(from_packed(x.as_buffer(), n, "<i8")) for x, n in zip(table["grams"], sizes)])
+        times = np.concatenate([from_packed(x.as_buffer(), n, "<i4") for x, n in zip(table["times"], sizes)])
+        order = np.argsort(keys)
+        starts = bounds(keys[order])
+        totals = np.empty(len(keys), dtype=np.int64)
+        totals[order] = np.repeat(np.add.reduceat(times[order], starts[:-1], dtype=np.int64), np.diff(starts))
+        answers = [packed(x) for x in np.split(totals, np.cumsum(sizes)[:-1])]
+        return pa.table({"chunk": table["chunk"], "share": table["share"], "totals": pa.array(answers, pa.binary())})
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 ids, sizes = unpacked(batch, row)
-                keys = np.unique(np.concatenate([k for k, _ in grams(ids, sizes)]))
-                totals = np.empty(len(keys), dtype=np.int64)
-                answers = sorted(batch["answers"][row].as_py(), key=lambda x: x["share"])
-                totals[by_share(keys, shares)[0]] = np.concatenate([from_planes(x["totals"], "<i8") for x in answers])
-                ends = np.cumsum(sizes)
-                cuts = [0, *(np.flatnonzero(np.diff(ends // SCORED_TOKENS)) + 1), len(sizes)]
-                logs = np.concatenate([chunk_scores(ids[ends[a] - sizes[a]:ends[b - 1]], sizes[a:b], keys, totals, corpus_tokens)
-                                       for a, b in zip(cuts[:-1], cuts[1:])])
+                found = grams(ids, sizes)
+                order, _, ends = by_share(np.concatenate([g.keys for g in found]), shares)
+                answers = sorted(zip(batch["answers"][row].values.field("share").to_pylist(), batch["answers"][row].values.field("totals")),
+                                 key=lambda x: x[0])
+                totals = np.empty(len(order), dtype=np.int64)
+                totals[order] = np.concatenate([from_packed(x.as_buffer(), n, "<i8") for (_, x), n in zip(answers, np.diff(ends))])
+                logs = chunk_scores(found, sizes, totals, corpus_tokens)
                 yield pa.RecordBatch.from_arrays([batch["doc_ids"][row].values, pa.array(sizes), pa.array(logs), pa.array(logs / sizes)],
                                                  names=["doc_id", "n_tokens", "log_score", "mean_log_score"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
                        F.spark_partition_id().alias("part"))
-    chunks = keep(rows.mapInArrow(encode, "chunk long, doc_ids array<long>, sizes array<int>, ids binary"), "chunks")
+    chunks = keep(rows.mapInArrow(encode, "chunk long, doc_ids array<long>, sizes array<int>, width int, ids binary"), "chunks")
     corpus_tokens = chunks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda n, size: n + size))).first()[0] or 0
-    counted = chunks.select("chunk", "sizes", "ids").mapInArrow(count, "share int, chunk long, grams binary, times binary")
+    shares = shares or -(-corpus_tokens // SHARE_TOKENS) or 1
+    counted = chunks.select("chunk", "sizes", "width", "ids").mapInArrow(count, "share int, chunk long, n int, grams binary, times binary")
     answers = (counted.repartition("share").sortWithinPartitions("share").mapInArrow(answer, "chunk long, share int, totals binary")
                .groupBy("chunk").agg(F.collect_list(F.struct("share", "totals")).alias("answers")))
-    return chunks.join(answers, "chunk").select("doc_ids", "sizes", "ids", "answers").mapInArrow(
+    return chunks.join(answers, "chunk").select("doc_ids", "sizes", "width", "ids", "answers").mapInArrow(
         score, "doc_id long, n_tokens long, log_score double, mean_log_score double")

@@ -6,6 +6,7 @@ import math
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from stancewire.llm import backoff
@@ -39,7 +40,6 @@ def test_scores_match_plain_counts(spark, monkeypatch, chunk):
     from tokenizers import Tokenizer
 
     monkeypatch.setattr(backoff, "CHUNK_TOKENS", chunk)
-    monkeypatch.setattr(backoff, "SCORED_TOKENS", 900)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     docs = documents(spark)
     rows = docs.collect()
@@ -52,3 +52,10 @@ def test_scores_match_plain_counts(spark, monkeypatch, chunk):
 
 def test_empty_table(spark):
     assert backoff.score_documents(empty(spark)).count() == 0
+
+
+def test_numbering_does_not_depend_on_the_size_of_codes():
+    codes, document = np.array([7, 5, 7, 7, 5, 9]), np.array([0, 0, 0, 1, 1, 1])
+    for large in (0, 1 << 62):
+        number, own, first, times = backoff.numbered(codes + large, document)
+        assert [x.tolist() for x in (number, own, first, times)] == [[1, 0, 1, 1, 0, 2], [2, 1, 2, 1, 1, 1], [1, 0, 5], [2, 3, 1]]
