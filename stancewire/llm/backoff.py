@@ -17,7 +17,7 @@ from stancewire.session import ship_package
 ORDER = 3
 BACKOFF = 0.4
 BITS = 21  # of a token id within the key of an n-gram
-CHUNK_TOKENS = 2_000_000
+CHUNK_TOKENS = 1_500_000
 SHARE_TOKENS = 4_000_000  # of the corpus for each table of counts
 
 
@@ -56,27 +56,25 @@ def numbered(codes: np.ndarray, document: np.ndarray) -> tuple[np.ndarray, np.nd
     return number, own, at[starts[:-1]], times
 
 
-def grams(ids: np.ndarray, sizes: np.ndarray) -> list[Grams]:
+def grams(ids: np.ndarray, sizes: np.ndarray) -> Iterator[Grams]:
     """The n-grams of each order; ``ids`` are the documents of a chunk in a row, ``sizes`` their lengths."""
     document = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     place = places(sizes)
     token = before = None
-    found = []
     for order in range(1, ORDER + 1):
         at = np.flatnonzero(place >= order - 1).astype(np.int32)
         codes = ids.astype(np.int64) if order == 1 else before[at - 1] * (np.int64(token.max()) + 1) + token[at]
         number, own, first, times = numbered(codes, document[at])
         keys = sum((ids[at[first] - back].astype(np.int64) + 1) << (BITS * back) for back in range(order))
-        found.append(Grams(at, number, own, keys, times))
         before = np.zeros(len(ids), np.int64)
         before[at] = number
         token = before if order == 1 else token
-    return found
+        yield Grams(at, number, own, keys, times)
 
 
 def places(sizes: np.ndarray) -> np.ndarray:
     """The place of each token in its document."""
-    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return np.arange(sizes.sum(), dtype=np.int32) - np.repeat((np.cumsum(sizes) - sizes).astype(np.int32), sizes)
 
 
 def unpacked(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
@@ -174,8 +172,7 @@ def score_documents(docs: DataFrame, tokenizer: str | None = None, shares: int |
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                found = grams(*unpacked(batch, row))
-                keys, times = np.concatenate([g.keys for g in found]), np.concatenate([g.times for g in found]).astype("<i4")
+                keys, times = map(np.concatenate, zip(*((g.keys, g.times.astype("<i4")) for g in grams(*unpacked(batch, row)))))
                 order, filled, ends = by_share(keys, shares)
                 keys, times = keys[order], times[order]
                 for share, start, end in zip(filled, ends[:-1], ends[1:]):
@@ -205,7 +202,7 @@ def score_documents(docs: DataFrame, tokenizer: str | None = None, shares: int |
         for batch in batches:
             for row in range(batch.num_rows):
                 ids, sizes = unpacked(batch, row)
-                found = grams(ids, sizes)
+                found = list(grams(ids, sizes))
                 order, _, ends = by_share(np.concatenate([g.keys for g in found]), shares)
                 answers = sorted(zip(batch["answers"][row].values.field("share").to_pylist(), batch["answers"][row].values.field("totals")),
                                  key=lambda x: x[0])
