@@ -18,6 +18,7 @@ MIN_CHARS = 12
 KEYS_AT_ONCE = 200_000
 PAIRS_AT_ONCE = 1_000_000
 BLOCK_ROWS = 2_000  # lines of a more frequent segment are compared in several blocks
+MAX_FREQUENT = 1_000_000  # segments that every task may be told about: 16 MB
 
 
 def segments(length: int, edits: int) -> list[tuple[int, int]]:
@@ -138,7 +139,11 @@ def spread(keys: np.ndarray, owners: np.ndarray, asks: np.ndarray, frequent: np.
 
 
 def _frequent_segments(lines: DataFrame, edits: int, min_chars: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys under which more than ``BLOCK_ROWS`` lines are stored, sorted, and their numbers of blocks."""
+    """The keys under which more than ``BLOCK_ROWS`` lines are stored, sorted, and their numbers of blocks.
+
+    On corpora of billions of lines a block is larger: one ``MAX_FREQUENT``-th of the lines under such keys.
+    Fewer than ``MAX_FREQUENT`` keys can exceed that, which bounds what is collected here.
+    """
     def stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest, plans = xxhash.xxh3_64_intdigest, {}
         for batch in batches:
@@ -153,7 +158,9 @@ def _frequent_segments(lines: DataFrame, edits: int, min_chars: int) -> tuple[np
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(times)], names=["key", "n"])
 
     counts = lines.select("line").mapInArrow(stored, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    found = sorted((r.key, -(-r.n // BLOCK_ROWS)) for r in counts.where(F.col("n") > BLOCK_ROWS).collect())
+    counts = keep(counts.where(F.col("n") > BLOCK_ROWS), "frequent-segments")
+    block = max(BLOCK_ROWS, (counts.agg(F.sum("n")).first()[0] or 0) // MAX_FREQUENT)
+    found = sorted((r.key, -(-r.n // block)) for r in counts.where(F.col("n") > block).collect())
     return np.array([k for k, _ in found], np.int64), np.array([n for _, n in found], np.int64)
 
 
@@ -180,15 +187,17 @@ def _candidates(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
                 owners += [name] * (len(own) + len(other))
                 asks += [False] * len(own) + [True] * len(other)
                 times.append(len(own) + len(other))
-            marks = np.repeat(sketches(list(different.values())), times).view(np.int64)
+            marks = np.repeat(sketches(list(different.values())), times)
             owners, asks = np.array(owners, np.int64), np.array(asks, bool)
+            marks = (marks & ~np.uint64(1) | asks).view(np.int64)  # the lowest bit tells seeking lines, which saves shuffling a column
             places, rows = spread(np.array(hashes, np.uint64).view(np.int64), owners, asks, *frequent.value)
-            yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(owners[rows]), pa.array(asks[rows]), pa.array(marks[rows])],
-                                             names=["key", "line_id", "asks", "sketch"])
+            yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(owners[rows]), pa.array(marks[rows])],
+                                             names=["key", "line_id", "sketch"])
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "key", KEYS_AT_ONCE):
-            key, line, asks, mark = (table[c].to_numpy() for c in ("key", "line_id", "asks", "sketch"))
+            key, line, mark = (table[c].to_numpy() for c in ("key", "line_id", "sketch"))
+            asks = (mark & 1).astype(bool)
             alone = np.append(True, key[1:] != key[:-1]) & np.append(key[1:] != key[:-1], True)
             key, line, asks, mark = key[~alone], line[~alone], asks[~alone], mark[~alone].view(np.uint64)
             order = np.lexsort((line, asks, key))
@@ -209,13 +218,13 @@ def _candidates(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
                 found = np.repeat(first[at:to], n) + nth
                 a, b = np.repeat(seeking_lines[at:to], n), stored_lines[found]
                 apart = np.repeat(seeking_marks[at:to], n) ^ stored_marks[found]
-                able = (np.bitwise_count(apart & np.uint64(0xFFFFFFFF)) <= 2 * edits) & (np.bitwise_count(apart >> np.uint64(32)) <= 4 * edits)
+                able = (np.bitwise_count(apart & np.uint64(0xFFFFFFFE)) <= 2 * edits) & (np.bitwise_count(apart >> np.uint64(32)) <= 4 * edits)
                 pairs = np.column_stack([np.maximum(a, b), np.minimum(a, b)])[(a != b) & able]
                 pairs = np.unique(pairs, axis=0) if len(pairs) else pairs
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
                 at = to
 
-    return (lines.mapInArrow(keys, "key long, line_id long, asks boolean, sketch long").repartition("key").sortWithinPartitions("key")
+    return (lines.mapInArrow(keys, "key long, line_id long, sketch long").repartition("key").sortWithinPartitions("key")
             .mapInArrow(pair, "a long, b long").distinct())
 
 

@@ -56,10 +56,11 @@ def test_lines_of_a_frequent_segment_are_divided():
     assert pairs == len(together) == sum((asks[keys == k]).sum() * (~asks[keys == k]).sum() for k in (5, 9))
 
 
-@pytest.mark.parametrize("block", [3, 2_000])
-def test_line_classes_match_all_pairs(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, most", [(3, 1_000_000), (2_000, 1_000_000), (3, 5)])
+def test_line_classes_match_all_pairs(spark, monkeypatch, block, most):
     monkeypatch.setattr(lines, "PAIRS_AT_ONCE", 7)
     monkeypatch.setattr(lines, "BLOCK_ROWS", block)
+    monkeypatch.setattr(lines, "MAX_FREQUENT", most)
     rng, texts = random.Random(8), [r.text for r in documents(spark).collect()][:20]
     for _ in range(30):
         start = "".join(rng.choice("abcd ") for _ in range(rng.randrange(8, 40)))
