@@ -46,3 +46,14 @@ def decode_logits(logits: Column, labels=LABELS) -> Column:
     n = len(labels)
     valid = logits.isNotNull() & (F.size(logits) == n) & F.forall(logits, lambda x: x.isNotNull())
     return F.when(valid, argmax_label([F.get(logits, i) for i in range(n)], labels))
+
+
+def margin(logits: Column, labels=LABELS) -> Column:
+    """How far the greatest logit is ahead of the second, 0 when two share the top.
+
+    Null when the array is null, does not have one value per label or holds a null or NaN.
+    """
+    valid = (F.size(logits) == len(labels)) & F.forall(logits, lambda x: x.isNotNull() & ~F.isnan(x))
+    ordered = F.sort_array(logits, asc=False)
+    first, second = F.get(ordered, 0), F.get(ordered, 1)
+    return F.when(valid, F.when(first == second, 0.0).otherwise(first - second))

@@ -83,3 +83,26 @@ def model_disagreement(predictions: DataFrame, model_a: str, model_b: str) -> Da
 
     pairs = side(model_a, "label_a").join(side(model_b, "label_b"), "comment_id")
     return pairs.groupBy("label_a", "label_b").agg(F.count(F.lit(1)).alias("comments"))
+
+
+def adjust_counts(labelled: DataFrame, matrix: DataFrame, group: str, labels=LABELS) -> DataFrame:
+    """``group, label, comments, adjusted`` for each label of every group of labelled rows.
+
+    ``matrix`` holds ``truth, predicted, n`` of the model that gave the labels. Of the rows
+    labelled ``p``, each label gets the part that it has of the truths found under ``p``; all
+    stay with ``p`` when none was found.
+    """
+    found = matrix.groupBy(F.col("predicted").alias("given")).agg(
+        F.sum("n").alias("of"), *[F.sum(F.when(F.col("truth") == name, F.col("n"))).alias(f"t{i}") for i, name in enumerate(labels)])
+    counts = labelled.groupBy(group).agg(*[F.count_if(F.col("label") == name).alias(f"n{i}") for i, name in enumerate(labels)])
+    given = counts.select(group, F.inline(F.array(*[
+        F.struct(F.lit(name).alias("given"), F.col(f"n{i}").alias("rows")) for i, name in enumerate(labels)]))).join(found, "given", "left")
+
+    def share(i: int, name: str):
+        own = F.when(F.col("given") == name, 1.0).otherwise(0.0)
+        return F.when(F.col("of") > 0, F.col(f"t{i}") / F.col("of")).otherwise(own)
+
+    parts = given.select(group, F.inline(F.array(*[
+        F.struct(F.lit(name).alias("label"), F.when(F.col("given") == name, F.col("rows")).otherwise(0).alias("own"),
+                 (F.col("rows") * share(i, name)).alias("part")) for i, name in enumerate(labels)])))
+    return parts.groupBy(group, "label").agg(F.sum("own").alias("comments"), F.sum("part").alias("adjusted"))

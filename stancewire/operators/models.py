@@ -1,26 +1,17 @@
-"""Trainable stance classifier and transformer-input encoding, run on the executors.
+"""Trainable stance classifier.
 
-* ``train_classifier`` fits a Spark ML pipeline (tokens, stop words, hashed term
-  frequencies, IDF, multinomial logistic regression); fitting is distributed.
-* ``MLlibScorer`` labels rows with a fitted pipeline.
-* ``fit_wordpiece_vocab`` derives a word-piece vocabulary from a text column with one
-  grouped count (bounded by ``size``), when no pre-trained vocabulary file is supplied.
-* ``encode_texts`` turns prompts into uncased word-piece ids and attention masks in Arrow
-  batches, one tokenizer per Python worker, truncated to the model window.
+``train_classifier`` fits a Spark ML pipeline (tokens, stop words, hashed term frequencies,
+IDF, multinomial logistic regression) on the executors; ``MLlibScorer`` labels rows with it.
 """
 
 from __future__ import annotations
 
-from typing import Iterator, Tuple
-
-import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, functions as F
 
-from ..config import LABELS, MAX_PROMPT_TOKENS, TOKEN_PATTERN
-from ..session import ship_package
+from ..config import LABELS, TOKEN_PATTERN
 
 # Fields the classifier reads, each with its own feature namespace.
 TEXT_FIELDS = ("title", "post", "comment")
@@ -28,7 +19,7 @@ TEXT_FIELDS = ("title", "post", "comment")
 
 def normalise_stance(col):
     """Stance label trimmed and lower-cased; null unless it is one of the known labels."""
-    s = F.lower(F.trim(col))
+    s = F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
     return F.when(s.isin(list(LABELS)), s)
 
 
@@ -104,220 +95,3 @@ class MLlibScorer:
 
 def load_scorer(path: str) -> MLlibScorer:
     return MLlibScorer(PipelineModel.load(path))
-
-
-# ---- word-piece encoding --------------------------------------------------------------------
-
-# Special tokens of an uncased BERT-style vocabulary.
-SPECIAL_TOKENS = ("[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]")
-
-# Pre-tokenisation of an uncased BERT tokenizer: runs of letters/digits, or one punctuation
-# or symbol character.
-_PRETOKEN = r"[\p{L}\p{N}\p{M}]+|[^\s\p{L}\p{N}\p{M}]"
-
-
-def fit_wordpiece_vocab(texts: DataFrame, column: str, size: int = 30_000,
-                        min_count: int = 2) -> list[str]:
-    """A word-piece vocabulary of at most ``size`` entries from a text column.
-
-    Special tokens, then every character seen at least ``min_count`` times (alone and as a
-    ``##`` continuation), then the most frequent whole words. Counting is one grouped
-    aggregate; only the bounded top of it reaches the driver.
-    """
-    words = texts.select(F.explode(F.regexp_extract_all(F.lower(F.col(column)), F.lit(_PRETOKEN), 0)).alias("w"))
-    all_counts = words.groupBy("w").agg(F.count(F.lit(1)).alias("n")).persist()
-    counts = all_counts.where(F.col("n") >= min_count)
-    # Character counts come from the (much smaller) table of distinct words, weighted.
-    chars = (all_counts.select(F.explode(F.split(F.col("w"), "")).alias("c"), "n").where(F.col("c") != "")
-             .groupBy("c").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-             .orderBy(F.desc("n"), "c").limit(max(0, size // 4)).collect())
-    vocab = list(SPECIAL_TOKENS)
-    seen = set(vocab)
-    for row in chars:
-        for piece in (row["c"], "##" + row["c"]):
-            if piece not in seen:
-                seen.add(piece)
-                vocab.append(piece)
-    room = max(0, size - len(vocab))
-    for row in counts.where(F.length("w") > 1).orderBy(F.desc("n"), "w").limit(room).collect():
-        if row["w"] not in seen:
-            seen.add(row["w"])
-            vocab.append(row["w"])
-    all_counts.unpersist()
-    return vocab
-
-
-def read_vocab_file(path: str) -> list[str]:
-    """Tokens of a ``vocab.txt`` file, one per line, in id order."""
-    with open(path, encoding="utf-8") as fh:
-        return [line.rstrip("\n") for line in fh]
-
-
-_TOKENIZERS: dict = {}
-
-
-def _tokenizer(vocab: tuple, max_length: int):
-    key = (id(vocab), max_length)
-    tok = _TOKENIZERS.get(key)
-    if tok is None:
-        from tokenizers import BertWordPieceTokenizer
-
-        tok = BertWordPieceTokenizer({w: i for i, w in enumerate(vocab)}, lowercase=True,
-                                     strip_accents=True, clean_text=True,
-                                     unk_token="[UNK]", sep_token="[SEP]", cls_token="[CLS]",
-                                     pad_token="[PAD]", mask_token="[MASK]")
-        tok.enable_truncation(max_length)
-        _TOKENIZERS[key] = tok
-    return tok
-
-
-ENCODING_TYPE = T.StructType([
-    T.StructField("input_ids", T.ArrayType(T.IntegerType())),
-    T.StructField("attention_mask", T.ArrayType(T.IntegerType())),
-    T.StructField("n_tokens", T.IntegerType()),
-    T.StructField("truncated", T.BooleanType()),
-])
-
-
-def encode_texts(df: DataFrame, column: str, vocab: list[str],
-                 max_length: int = MAX_PROMPT_TOKENS) -> DataFrame:
-    """Add ``input_ids, attention_mask, n_tokens, truncated`` for a text column.
-
-    ``n_tokens`` counts word pieces before truncation (with the two special tokens);
-    ``truncated`` tells whether the window cut the text. The vocabulary is broadcast once.
-    """
-    spark = df.sparkSession
-    ship_package(spark)
-    vocab_bc = spark.sparkContext.broadcast(tuple(vocab))
-
-    @F.pandas_udf(ENCODING_TYPE)
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        tok = _tokenizer(vocab_bc.value, max_length)
-        values = texts.fillna("").tolist()
-        encodings = tok.encode_batch(values)
-        ids, masks, totals, cut = [], [], [], []
-        for enc in encodings:
-            ids.append(list(enc.ids))
-            masks.append(list(enc.attention_mask))
-            total = len(enc.ids) + sum(len(o.ids) - 2 for o in enc.overflowing)
-            totals.append(total)
-            cut.append(bool(enc.overflowing))
-        return pd.DataFrame({"input_ids": ids, "attention_mask": masks, "n_tokens": totals,
-                             "truncated": cut})
-
-    out = df.withColumn("_enc", encode(F.col(column)))
-    return out.select(*[c for c in df.columns], "_enc.*")
-
-
-# ---- caller-supplied transformer -------------------------------------------------------------
-
-_SESSIONS: dict = {}
-
-
-def _onnx_session(path: str):
-    session = _SESSIONS.get(path)
-    if session is None:
-        import onnxruntime
-
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = 1
-        session = onnxruntime.InferenceSession(path, options, providers=["CPUExecutionProvider"])
-        _SESSIONS[path] = session
-    return session
-
-
-# Files handed to ``addFile`` in this driver process: (application, file name) -> source.
-_DISTRIBUTED: dict = {}
-
-
-def distribute_file(spark, path: str) -> str:
-    """Ship a file to every executor once and return the name to look up with SparkFiles.
-
-    Spark keys shipped files by name, so a different file under a name already shipped in
-    this application is first copied to a unique name in the shared scratch folder.
-    """
-    import os
-    import uuid
-
-    from ..session import scratch_path
-
-    jvm = spark.sparkContext._jvm
-    src = jvm.org.apache.hadoop.fs.Path(path)
-    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(src)
-    identity = (str(status.getPath()), status.getLen(), status.getModificationTime())
-    name = os.path.basename(path)
-    key = (spark.sparkContext.applicationId, name)
-    if key in _DISTRIBUTED and _DISTRIBUTED[key] != identity:
-        name = f"{uuid.uuid4().hex[:12]}-{name}"
-        copy = jvm.org.apache.hadoop.fs.Path(f"{scratch_path(spark, 'files')}/{name}")
-        jvm.org.apache.hadoop.fs.FileUtil.copy(fs, src, copy.getFileSystem(
-            spark.sparkContext._jsc.hadoopConfiguration()), copy, False,
-            spark.sparkContext._jsc.hadoopConfiguration())
-        path = str(copy)
-        key = (spark.sparkContext.applicationId, name)
-    if key not in _DISTRIBUTED:
-        spark.sparkContext.addFile(path)
-        _DISTRIBUTED[key] = identity
-    return name
-
-
-class OnnxScorer:
-    """Scores prompts with a fine-tuned transformer exported to ONNX, on the executors.
-
-    The model file is shipped once (``distribute_file``) and loaded once per Python worker;
-    prompts are encoded to word pieces, padded per Arrow batch and scored in batches of
-    ``batch_size``. The label is the arg-max of the logits (native expression). The graph
-    takes ``input_ids`` and ``attention_mask`` (int64, batch x length) and returns logits
-    (batch x labels) as its first output. A source with few partitions (a topic with one
-    partition) would score in few tasks; ``partitions`` spreads the rows first.
-    """
-
-    def __init__(self, model_path: str, vocab: list[str], max_length: int = MAX_PROMPT_TOKENS,
-                 batch_size: int = 32, labels=LABELS, partitions: int | None = None):
-        self.partitions = partitions
-        self.model_path = model_path
-        self.vocab = vocab
-        self.max_length = max_length
-        self.batch_size = batch_size
-        self.labels = labels
-
-    def logits(self, df: DataFrame, column: str = "prompt") -> DataFrame:
-        import numpy as np
-        from pyspark import SparkFiles
-
-        spark = df.sparkSession
-        file_name = distribute_file(spark, self.model_path)
-        batch_size = self.batch_size
-        if self.partitions:
-            df = df.repartition(self.partitions)
-        encoded = encode_texts(df, column, self.vocab, self.max_length)
-
-        @F.pandas_udf(T.ArrayType(T.DoubleType()))
-        def score(batches: Iterator[Tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-            session = _onnx_session(SparkFiles.get(file_name))
-            names = [i.name for i in session.get_inputs()]
-            for ids, masks in batches:
-                out = []
-                for start in range(0, len(ids), batch_size):
-                    chunk_ids = ids.iloc[start:start + batch_size]
-                    chunk_masks = masks.iloc[start:start + batch_size]
-                    width = max(len(x) for x in chunk_ids)
-                    id_arr = np.zeros((len(chunk_ids), width), dtype=np.int64)
-                    mask_arr = np.zeros((len(chunk_ids), width), dtype=np.int64)
-                    for row, (a, m) in enumerate(zip(chunk_ids, chunk_masks)):
-                        id_arr[row, :len(a)] = a
-                        mask_arr[row, :len(m)] = m
-                    feeds = dict(zip(names, (id_arr, mask_arr)))
-                    result = session.run(None, feeds)[0]
-                    out.extend(result.astype(np.float64).tolist())
-                yield pd.Series(out)
-
-        scored = encoded.withColumn("logits", score(F.col("input_ids"), F.col("attention_mask")))
-        return scored.drop("input_ids", "attention_mask", "n_tokens")
-
-    def label(self, df: DataFrame) -> DataFrame:
-        from ..functions.labels import decode_logits
-
-        scored = self.logits(df)
-        return scored.withColumn("label", decode_logits(F.col("logits"), self.labels))

@@ -7,7 +7,9 @@ stemmed on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+import re
+
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ..config import DEFAULT_KEYWORDS
 from ..session import ship_package
@@ -47,6 +49,12 @@ def _keyword_table(keywords, stem_keywords: bool):
     return list(zip(keywords, targets))
 
 
+def matched_keywords(stems: Column, keywords=DEFAULT_KEYWORDS, stem_keywords: bool = True) -> Column:
+    """The keywords that match one of the ``stems``, distinct and sorted."""
+    hits = [F.when(F.array_contains(stems, target), F.lit(kw)) for kw, target in _keyword_table(keywords, stem_keywords)]
+    return F.array_sort(F.array_distinct(F.filter(F.array(*hits), lambda x: x.isNotNull())))
+
+
 def match_keywords(posts: DataFrame, keywords=DEFAULT_KEYWORDS, stem_keywords: bool = True,
                    stop_words=None, keys=("post_id",), find=written_tokens) -> DataFrame:
     """``post_id, relevant, matched``: which keywords match a stem of the post.
@@ -57,14 +65,24 @@ def match_keywords(posts: DataFrame, keywords=DEFAULT_KEYWORDS, stem_keywords: b
     the keyword itself must equal a token's stem (the original, stricter test).
     ``matched`` is distinct and sorted.
     """
-    pairs = _keyword_table(keywords, stem_keywords)
     stems = post_stems(posts, stop_words, keys, find)
-    hits = [F.when(F.array_contains(F.col("stems"), target), F.lit(kw)) for kw, target in pairs]
-    matched = F.array_sort(F.array_distinct(F.filter(F.array(*hits), lambda x: x.isNotNull())))
+    matched = matched_keywords(F.col("stems"), keywords, stem_keywords)
     return stems.select(*keys, matched.alias("matched")).select(
         *keys, (F.size("matched") > 0).alias("relevant"), "matched")
 
 
+def match_texts(df: DataFrame, column: str, keywords=DEFAULT_KEYWORDS, output: str = "matched") -> DataFrame:
+    """Replace a text column by the keywords that match one of its words, both sides stemmed.
+
+    Stemming changes only how a word ends: the stem's letters but the last two are the word's
+    too. So only words that begin like a keyword's stem are sent to the stemmer.
+    """
+    begins = "|".join(sorted({re.escape(stem[:max(len(stem) - 2, 1)]) for _, stem in _keyword_table(keywords, True)}))
+    likely = F.filter(without_stop_words(written_tokens(F.col(column))), lambda word: word.rlike(f"^(?:{begins})"))
+    stems = stem_corpus(df.withColumn("_words", likely).drop(column), "_words", "_stems")
+    return stems.withColumn(output, matched_keywords(F.col("_stems"), keywords)).drop("_words", "_stems")
+
+
 def relevant_post_ids(posts: DataFrame, keywords=DEFAULT_KEYWORDS, stem_keywords: bool = True,
                       stop_words=None) -> DataFrame:
     """Ids of the posts whose comments ingestion collects."""

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..config import DEFAULT_KEYWORDS, LABELS
 from ..functions.labels import argmax_label
+from ..functions.text import stem_words
 from ..functions.time import day_start
 from ..operators import records, relevance, threads
 from ..operators.aggregate import hourly_stance_counts
 from ..operators.classify import (label_comments, label_from_counts, reply_text, thread_text,
                                   with_lexicon_counts)
+from ..operators.terms import marking_terms
 from ..sources.tables import read_table
 
 
@@ -143,6 +145,35 @@ def keyword_trend(spark: SparkSession, root: str, keywords=DEFAULT_KEYWORDS) ->
     return exploded.groupBy("day", "keyword").agg(F.count(F.lit(1)).alias("posts"))
 
 
+def suggest_keywords(spark: SparkSession, root: str, keywords=DEFAULT_KEYWORDS) -> DataFrame:
+    """Terms that could join the keyword list: ``term, on_topic, admits, lift``.
+
+    A term is a stem found in on-topic posts. A keyword with that stem would bring in the
+    ``admits`` posts that have it and are not on the topic yet; a ``lift`` above 1 says that
+    on-topic posts have it more often than all posts do.
+    """
+    known = F.array(*[F.lit(stem) for stem in sorted(set(stem_words(keywords)))])
+    stems = relevance.post_stems(_current_posts(spark, root))
+    posts = stems.select(F.when(F.arrays_overlap("stems", known), "on topic").alias("label"), F.array_except("stems", known).alias("terms"))
+    found = marking_terms(posts, "terms", labels=("on topic",))
+    return found.select("term", F.col("texts").alias("on_topic"), F.col("others").alias("admits"), "lift")
+
+
+def missed_topic_comments(spark: SparkSession, root: str, keywords=DEFAULT_KEYWORDS) -> DataFrame:
+    """Comments of tracked communities that name the topic in a thread whose post does not.
+
+    Ingestion judges a thread by its post, so these are never collected. Every landing is
+    reduced to its matching keywords where it lies; texts are not shuffled.
+    """
+    complete = (F.col("author").isNotNull() & F.col("body").isNotNull()).alias("complete")
+    landings = comment_landings(spark, root).select("comment_id", "fetched_at", "subreddit", "link_id", complete, "body")
+    current = records.latest_landing(relevance.match_texts(landings, "body", keywords), "comment_id")
+    named = records.filter_communities(current.where(F.col("complete") & (F.size("matched") > 0)), tracked_communities(spark, root))
+    off_topic = relevance.match_keywords(_current_posts(spark, root), keywords).where(~F.col("relevant")).select("post_id")
+    return named.withColumn("post_id", records.thread_id(F.col("link_id"))).join(off_topic, "post_id").select(
+        "comment_id", "post_id", "subreddit", "matched")
+
+
 # ---- ingestion ---------------------------------------------------------------------------
 
 def on_topic_comments(spark: SparkSession, root: str, communities=None,

@@ -11,6 +11,8 @@ Command line::
     python -m stancewire.plans.jobs dashboard --root R --out O
     python -m stancewire.plans.jobs post-messages --root R --out O
     python -m stancewire.plans.jobs erase-deleted --root R --out O
+    python -m stancewire.plans.jobs annotations --root R --out O
+    python -m stancewire.plans.jobs missed-comments --root R --out O
     python -m stancewire.plans.jobs run --name stance_counts_backfill --root R --out O
 """
 
@@ -26,7 +28,7 @@ from ..sources.sinks import publish_messages, write_keyed_table
 from ..sources.schemas import COMMENT_FEED
 from ..sources.storage import DayTable, write_once
 from ..sources.tables import read_table
-from . import dashboard, feed, topic
+from . import dashboard, evaluation, feed, models, monitoring, streams, topic
 
 ARCHIVE_KEYS = {"comments": ("comment_feed", "comment_id"), "posts": ("post_feed", "post_id")}
 
@@ -115,8 +117,6 @@ def dashboard_job(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 def find_job(name: str):
     """A named job of the plan modules, as a function of ``(spark, root)``."""
-    from . import evaluation, models, monitoring, streams
-
     for module in (feed, topic, dashboard, monitoring, evaluation, models, streams):
         fn = getattr(module, name, None)
         if callable(fn) and not name.startswith("_"):
@@ -134,10 +134,11 @@ def main(argv=None) -> None:
     from ..session import build_session
 
     parser = argparse.ArgumentParser(prog="stancewire.plans.jobs")
-    parser.add_argument("job", choices=["merge-archive", "feed-counts", "topic-counts", "dashboard", "post-messages", "erase-deleted", "run"])
+    parser.add_argument("job", choices=["merge-archive", "feed-counts", "topic-counts", "dashboard", "post-messages", "erase-deleted",
+                                        "annotations", "missed-comments", "run"])
     parser.add_argument("--name", help="job to run with 'run'")
     parser.add_argument("--root", required=True, help="folder of the landed tables")
-    parser.add_argument("--out", required=True, help="output folder (new, except for erase-deleted)")
+    parser.add_argument("--out", required=True, help="output folder (new, except for erase-deleted; for missed-comments that of the ingestion)")
     parser.add_argument("--kind", choices=sorted(ARCHIVE_KEYS), default="comments")
     parser.add_argument("--previous", help="archive to merge into")
     args = parser.parse_args(argv)
@@ -152,6 +153,10 @@ def main(argv=None) -> None:
         post_messages_job(spark, args.root, args.out)
     elif args.job == "erase-deleted":
         erase_deleted_job(spark, args.root, args.out)
+    elif args.job == "annotations":
+        models.consolidate_annotations(spark, args.root, args.out)
+    elif args.job == "missed-comments":
+        streams.publish_missed_comments(spark, args.root, args.out)
     elif args.job == "run":
         run_job(spark, args.name, args.root, args.out)
     else:

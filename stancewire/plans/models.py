@@ -1,14 +1,17 @@
-"""Model jobs: train and evaluate the stance classifier, label the topic with it, and
-prepare transformer inputs (word pieces, truncation)."""
+"""Model jobs: merge annotations, train and evaluate the stance classifier, and label the topic
+with it or with an exported transformer."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 
 from ..config import MAX_PROMPT_TOKENS
-from ..operators import evaluate, models
+from ..operators import evaluate, models, transformer
+from ..operators.annotations import agree
 from ..operators.aggregate import hourly_stance_counts
 from ..operators.classify import build_context, build_prompt
+from ..session import scratch_path
+from ..sources.storage import stored, write_once
 from ..sources.tables import read_table
 from .topic import valid_messages
 
@@ -21,6 +24,19 @@ def _split_examples(spark: SparkSession, root: str):
     return examples.where(~held), examples.where(held)
 
 
+def consolidate_annotations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One row per annotated text with the stance most annotations give it.
+
+    Texts with a stance are written to ``out/training``, those without one to ``out/review``
+    (default: a new folder under the shared checkpoint folder). A rerun leaves them as they are.
+    """
+    out = out or scratch_path(spark, "annotations")
+    texts = stored(agree(read_table(spark, root, "stance_examples")), "annotated-texts")
+    write_once(texts.where("stance is not null"), f"{out}/training")
+    write_once(texts.where("stance is null"), f"{out}/review")
+    return spark.read.schema(texts.schema).parquet(f"{out}/training", f"{out}/review")
+
+
 def fit_stance_model(spark: SparkSession, root: str, model_path: str | None = None):
     """Fit the classifier on the training part of the annotated examples; save it if asked.
 
@@ -62,55 +78,53 @@ def stance_counts_with_trained_model(spark: SparkSession, root: str, model=None)
     return hourly_stance_counts(labelled)
 
 
+# ---- labels from an exported transformer ------------------------------------------------------
+
 def _prompts(spark: SparkSession, root: str) -> DataFrame:
-    return build_prompt(build_context(valid_messages(spark, root))).select("partition", "offset", "id", "prompt")
+    """Prompts of the valid messages, spread over all cores: scoring them outweighs the shuffle."""
+    prompts = build_prompt(build_context(valid_messages(spark, root))).select("partition", "offset", "id", "prompt", "comment")
+    return prompts.repartition(spark.sparkContext.defaultParallelism, "partition", "offset")
 
 
-def message_vocab(spark: SparkSession, root: str, vocab_path: str | None = None) -> list[str]:
-    """The caller's vocabulary file, or one fitted on the topic's prompts."""
-    if vocab_path:
-        return models.read_vocab_file(vocab_path)
-    return models.fit_wordpiece_vocab(_prompts(spark, root), "prompt")
+def exported_model(spark: SparkSession, root: str, name: str | None = None) -> Row:
+    """One stored model: ``model_name``, ``model`` (an ONNX file) and ``vocabulary``; by default the last by name."""
+    models_ = read_table(spark, root, "stance_models")
+    found = (models_ if name is None else models_.where(F.col("model_name") == name)).orderBy(F.desc("model_name")).first()
+    if found is None:
+        raise ValueError(f"no stored model {name or ''}".rstrip())
+    return found
 
 
-def encode_prompts(spark: SparkSession, root: str, vocab_path: str | None = None,
+def encode_prompts(spark: SparkSession, root: str, model_name: str | None = None,
                    max_length: int = MAX_PROMPT_TOKENS) -> DataFrame:
-    """Word-piece ids and attention mask of every valid message's prompt, truncated to the
-    model window, with the untruncated length and a truncation flag."""
-    vocab = message_vocab(spark, root, vocab_path)
-    encoded = models.encode_texts(_prompts(spark, root), "prompt", vocab, max_length)
-    return encoded.select("partition", "offset", "id", "input_ids", "attention_mask", "n_tokens", "truncated")
+    """What a stored model reads of every valid message: word-piece ids and attention mask.
+
+    ``n_tokens`` is the length of the whole prompt, ``truncated`` says that it was cut.
+    """
+    vocabulary = exported_model(spark, root, model_name).vocabulary
+    return transformer.encode_texts(_prompts(spark, root).drop("comment"), "prompt", vocabulary, max_length).drop("prompt")
 
 
-def truncated_prompts(spark: SparkSession, root: str, vocab_path: str | None = None,
+def truncated_prompts(spark: SparkSession, root: str, model_name: str | None = None,
                       max_length: int = MAX_PROMPT_TOKENS) -> DataFrame:
-    """Messages whose prompt is longer than the model window, with how much of the comment
-    (which comes last) the window keeps.
+    """Messages whose prompt is longer than a stored model's window, and how much of the comment it keeps.
 
-    Word pieces never span the space after ``comment:``, so the prompt's pieces are those of
-    the text before the comment followed by those of the comment; encoding that prefix alone
-    tells where the comment starts.
+    The comment comes last and no word piece spans the space before it, so the pieces of the
+    text before it tell where it starts.
     """
-    vocab = message_vocab(spark, root, vocab_path)
-    prompts = build_prompt(build_context(valid_messages(spark, root))).select(
-        "partition", "offset", "id", "prompt",
-        F.expr("left(prompt, length(prompt) - length(comment))").alias("_prefix"))
-    cut = models.encode_texts(prompts, "prompt", vocab, max_length).where("truncated").select(
-        "partition", "offset", "id", F.col("n_tokens").alias("prompt_tokens"), "_prefix")
-    heads = models.encode_texts(cut, "_prefix", vocab, max_length)
-    comment_tokens = F.col("prompt_tokens") - F.col("n_tokens")
-    kept = F.least(F.greatest(F.lit(max_length) - F.col("n_tokens"), F.lit(0)), comment_tokens)
-    return heads.select("partition", "offset", "id", "prompt_tokens",
-                        (F.col("prompt_tokens") - F.lit(max_length)).alias("tokens_cut"),
-                        comment_tokens.cast("int").alias("comment_tokens"),
-                        kept.cast("int").alias("comment_tokens_kept"))
-
-
-def score_with_external_model(spark: SparkSession, root: str, model_path: str,
-                              vocab_path: str | None = None,
+    vocabulary = exported_model(spark, root, model_name).vocabulary
+    keys = ["partition", "offset", "id"]
+    cut = transformer.encode_texts(_prompts(spark, root), "prompt", vocabulary, max_length).where("truncated").select(
+        *keys, F.col("n_tokens").alias("prompt_tokens"), F.expr("left(prompt, length(prompt) - length(comment))").alias("before"))
+    of_comment = F.col("prompt_tokens") - F.col("n_tokens")
+    kept = F.least(F.greatest(F.lit(max_length) - F.col("n_tokens"), F.lit(0)), of_comment)
+    return transformer.encode_texts(cut, "before", vocabulary, max_length).select(
+        *keys, "prompt_tokens", of_comment.alias("comment_tokens"), kept.alias("comment_tokens_kept"))
+
+
+def score_with_external_model(spark: SparkSession, root: str, model_name: str | None = None,
                               max_length: int = MAX_PROMPT_TOKENS) -> DataFrame:
-    """Label every valid message with a caller's fine-tuned transformer (ONNX) by arg-max,
-    keeping the logits and whether the prompt was cut to the model window."""
-    scorer = models.OnnxScorer(model_path, message_vocab(spark, root, vocab_path), max_length)
-    labelled = scorer.label(_prompts(spark, root))
-    return labelled.select("partition", "offset", "id", "logits", "truncated", "label")
+    """Every valid message labelled by a stored transformer, with its logits and whether the prompt was cut."""
+    model = exported_model(spark, root, model_name)
+    scorer = transformer.TransformerScorer(model.model, model.vocabulary, max_length)
+    return scorer.label(_prompts(spark, root)).select("partition", "offset", "id", "logits", "truncated", "label")

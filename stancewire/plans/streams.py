@@ -17,6 +17,7 @@ from ..sources.schemas import COMMENT_MESSAGE, POST_MESSAGE
 from ..sources.sinks import read_upserts
 from ..sources.tables import read_messages, read_table, stream_table
 from ..streaming import counts, ingest
+from . import feed
 from .models import fit_stance_model
 
 
@@ -70,6 +71,21 @@ def ingest_comment_stream(spark: SparkSession, root: str) -> DataFrame:
     return ingest.read_published(spark, f"{run}/out", "comments", COMMENT_MESSAGE)
 
 
+def publish_missed_comments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Comment messages that continuous ingestion passed over, published after it.
+
+    It judges a comment by what had landed before, so it misses those whose post, author or
+    text came later. ``out`` is the folder of such an ingestion; by default the landed feeds
+    are first ingested into a new one.
+    """
+    if out is None:
+        run = scratch_path(spark, "missed-comments")
+        _ingest(spark, root, run)
+        out = f"{run}/out"
+    ingest.publish_missed(feed.ingest_comment_feed(spark, root), out)
+    return ingest.read_published(spark, out, "missed_comments", COMMENT_MESSAGE)
+
+
 def stance_counts_feed_stream(spark: SparkSession, root: str) -> DataFrame:
     """The whole system as streams: feeds in, published comments labelled, counts upserted."""
     run = scratch_path(spark, "feed-stream")

@@ -139,7 +139,7 @@ def stance_terms(spark: SparkSession, root: str, scorer=None) -> DataFrame:
     """Words that mark each stance, by how much more often its comments have them than all do."""
     labelled = label_comments(valid_messages(spark, root), scorer)
     found = marking_terms(labelled.select("label", written_tokens(F.col("body")).alias("terms")), "terms")
-    return found.withColumnRenamed("texts", "comments")
+    return found.withColumnRenamed("texts", "comments").drop("others")
 
 
 OFFSETS_TOGETHER = 1 << 20  # of one partition that a task looks through

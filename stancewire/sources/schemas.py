@@ -67,6 +67,12 @@ SCORED_COMMENTS = T.StructType([
     T.StructField("scored_at", T.TimestampType()),
 ])
 
+STANCE_MODELS = T.StructType([
+    T.StructField("model_name", T.StringType()),
+    T.StructField("model", T.BinaryType()),
+    T.StructField("vocabulary", T.ArrayType(T.StringType())),
+])
+
 COUNT_BATCHES = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("date", T.TimestampType()),
@@ -126,4 +132,5 @@ TABLES = {
     "stance_examples": STANCE_EXAMPLES,
     "scored_comments": SCORED_COMMENTS,
     "count_batches": COUNT_BATCHES,
+    "stance_models": STANCE_MODELS,
 }

@@ -52,12 +52,12 @@ def comment_log(spark: SparkSession, out: str) -> BatchLog:
 
 
 def published_ids(spark: SparkSession, out: str, kind: str) -> BatchLog:
-    """Ids of the ``posts`` or ``comments`` published so far, in buckets."""
+    """Ids of the ``posts``, ``comments`` or ``missed_comments`` published so far, in buckets."""
     return BatchLog(spark, _under(out, f"{kind}_ids"), IDS, "id")
 
 
-def not_published(rows: DataFrame, key: str, log: BatchLog, batch_id: int) -> DataFrame:
-    """Rows whose ``key`` no earlier batch has published."""
+def not_published(rows: DataFrame, key: str, log: BatchLog, batch_id: int | None = None) -> DataFrame:
+    """Rows whose ``key`` no earlier batch (or none at all) has published."""
     done = log.read(rows.select(key), before=batch_id).select(F.col("id").alias(key))
     return rows.join(done, key, "left_anti")
 
@@ -171,7 +171,8 @@ def ingest_comment_batch(batch: DataFrame, batch_id: int, out: str, names,
     judged = waiting.where(due).persist()
     threads = post_log(spark, out).read(judged.select(records.thread_id(F.col("link_id"))))
     done = published_ids(spark, out, "comments")
-    accepted = not_published(on_topic_landings(judged, threads), "comment_id", done, batch_id).persist()
+    new = not_published(on_topic_landings(judged, threads), "comment_id", done, batch_id)
+    accepted = not_published(new, "comment_id", published_ids(spark, out, "missed_comments")).persist()
     parents = bodies.read(accepted.select(records.parent_comment_id(F.col("parent_id"))), before=batch_id + 1)
     publish_batch(records.shape_comments(with_parent_text(accepted, parents)), _under(out, "comments"), batch_id)
     done.append(accepted.select(F.col("comment_id").alias("id")), batch_id)
@@ -179,6 +180,26 @@ def ingest_comment_batch(batch: DataFrame, batch_id: int, out: str, names,
     judged.unpersist()
 
 
+def publish_missed(messages: DataFrame, out: str) -> None:
+    """Publish those comment ``messages`` whose ids the ingestion into ``out`` has not published.
+
+    They become a batch of ``out/missed_comments``, and neither a later run nor the continuous
+    ingestion publishes them again. What counts as published are the messages themselves, so
+    a run that was stopped half way is simply repeated. Run it while no ingestion is at work.
+    """
+    spark, target = messages.sparkSession, _under(out, "missed_comments")
+    log, batches = published_ids(spark, out, "missed_comments"), len(folder_names(spark, target))
+
+    def note(batch_id: int) -> None:
+        log.append(read_published(spark, target, f"batch_id={batch_id}", IDS), batch_id)
+
+    if batches:
+        note(batches - 1)  # does nothing unless the last run stopped before it
+    done = [read_published(spark, out, kind, IDS) for kind in ("comments", "missed_comments")]
+    publish_batch(messages.join(done[0].unionByName(done[1]), "id", "left_anti").select(*messages.columns), target, batches)
+    note(batches)
+
+
 def run_post_ingest(post_stream: DataFrame, out: str, checkpoint: str, names,
                     keywords=DEFAULT_KEYWORDS, trigger: str = "availableNow") -> StreamingQuery:
     """Start post ingestion: post landing log and published post messages under ``out``."""

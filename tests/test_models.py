@@ -50,48 +50,6 @@ def test_trained_counts_keep_backfill_totals(spark, medium):
     assert {r.label for r in trained.select("label").distinct().collect()} <= set(LABELS)
 
 
-def test_wordpiece_encoding_and_truncation(spark):
-    vocab = list(models.SPECIAL_TOKENS) + ["the", "war", "##s", "w", "##a", "##r", "a", "##t", "s", "t"]
-    df = spark.createDataFrame([("The wars",), ("the " * 20,), (None,)], "text string")
-    out = models.encode_texts(df, "text", vocab, max_length=8).collect()
-    ids = {w: i for i, w in enumerate(vocab)}
-    assert out[0].input_ids == [ids["[CLS]"], ids["the"], ids["war"], ids["##s"], ids["[SEP]"]]
-    assert out[0].attention_mask == [1] * 5 and not out[0].truncated and out[0].n_tokens == 5
-    assert len(out[1].input_ids) == 8 and out[1].truncated and out[1].n_tokens == 22
-    assert out[2].input_ids == [ids["[CLS]"], ids["[SEP]"]]
-
-
-def test_fitted_vocabulary_is_bounded(spark, small):
-    prompts = topic.build_stance_prompts(spark, small)
-    vocab = models.fit_wordpiece_vocab(prompts, "prompt", size=500)
-    assert len(vocab) <= 500 and vocab[:5] == list(models.SPECIAL_TOKENS)
-    assert len(set(vocab)) == len(vocab)
-
-
-def test_external_model_scores_on_executors(spark, small, scratch):
-    import os
-
-    from stancewire.plans.models import message_vocab, score_with_external_model
-
-    from .onnx_graph import sum_threshold_model
-
-    vocab = message_vocab(spark, small)
-    encoded = {(r.partition, r.offset): r for r in models.encode_texts(
-        topic.build_stance_prompts(spark, small), "prompt", vocab).collect()}
-    sums = sorted(sum(r.input_ids) for r in encoded.values())
-    bias = float(sums[len(sums) // 2])
-    path = os.path.join(scratch, "stance.onnx")
-    with open(path, "wb") as fh:
-        fh.write(sum_threshold_model(bias=bias))
-    scored = score_with_external_model(spark, small, path).collect()
-    assert len(scored) == len(encoded)
-    for r in scored:
-        total = sum(encoded[(r.partition, r.offset)].input_ids)
-        assert r.logits == [bias, float(total), -float(total)]
-        assert r.label == ("with palestine" if total > bias else "neutral")
-    assert {r.label for r in scored} == {"neutral", "with palestine"}
-
-
 def test_saved_model_and_metrics(spark, small, scratch):
     import os
 
@@ -105,47 +63,3 @@ def test_saved_model_and_metrics(spark, small, scratch):
     assert again.where("again != predicted").count() == 0
     metrics = spark.read.parquet(path + "_metrics")
     assert {r.row for r in metrics.collect()} >= {"accuracy", "macro avg", "weighted avg"}
-
-
-def test_external_scores_do_not_depend_on_batch_size(spark, small, scratch):
-    import os
-
-    from stancewire.plans.models import message_vocab
-
-    from .onnx_graph import sum_threshold_model
-
-    path = os.path.join(scratch, "stance.onnx")
-    with open(path, "wb") as fh:
-        fh.write(sum_threshold_model(bias=5000.0))
-    prompts = topic.build_stance_prompts(spark, small)
-    vocab = message_vocab(spark, small)
-    runs = [models.OnnxScorer(path, vocab, batch_size=b).label(prompts).select("partition", "offset", "logits", "label")
-            for b in (1, 7, 64)]
-    first = runs[0]
-    for other in runs[1:]:
-        assert first.exceptAll(other).count() == 0 and other.exceptAll(first).count() == 0
-
-
-def test_truncated_prompts_locate_the_comment(spark, small):
-    from stancewire.plans.models import message_vocab, truncated_prompts
-
-    short = truncated_prompts(spark, small, max_length=64).collect()
-    assert short, "a 64-piece window cuts some prompts"
-    vocab = message_vocab(spark, small)
-    prompts = {(r.partition, r.offset): r for r in topic.build_stance_prompts(spark, small).collect()}
-    contexts = {(r.partition, r.offset): r for r in topic.build_comment_context(spark, small).collect()}
-    rows = []
-    for r in short:
-        p = prompts[(r.partition, r.offset)].prompt
-        comment = contexts[(r.partition, r.offset)].comment
-        rows.append((r.partition, r.offset, p, comment))
-    df = spark.createDataFrame(rows, "partition int, offset bigint, prompt string, comment string")
-    full = {(x.partition, x.offset): x for x in models.encode_texts(df, "prompt", vocab, 10_000).collect()}
-    alone = {(x.partition, x.offset): x.n_tokens for x in
-             models.encode_texts(df.drop("prompt"), "comment", vocab, 10_000).collect()}
-    for r in short:
-        enc = full[(r.partition, r.offset)]
-        assert r.comment_tokens == alone[(r.partition, r.offset)] - 2
-        assert r.prompt_tokens == enc.n_tokens > 64 and r.tokens_cut == enc.n_tokens - 64
-        assert 0 <= r.comment_tokens_kept <= r.comment_tokens
-        assert r.comment_tokens_kept == max(0, min(r.comment_tokens, 64 - (enc.n_tokens - r.comment_tokens)))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from stancewire.config import DEFAULT_KEYWORDS, TOKEN_PATTERN
 from stancewire.functions.porter import stem
-from stancewire.plans import streams, topic
+from stancewire.plans import feed, streams, topic
+from stancewire.sources.schemas import COMMENT_MESSAGE
 from stancewire.sources.sinks import read_upserts, upsert_counts
 from stancewire.sources.tables import read_messages, read_table, stream_table
 from stancewire.streaming import counts, ingest
@@ -184,8 +185,6 @@ def _read_cut(spark, feed, pattern):
 
 
 def _published_comments(spark, out):
-    from stancewire.sources.schemas import COMMENT_MESSAGE
-
     rows = ingest.read_published(spark, out, "comments", COMMENT_MESSAGE).collect()
     found = {r.id: tuple(r) for r in rows}
     assert len(found) == len(rows)
@@ -344,8 +343,6 @@ def test_live_job_command_drains_a_folder(spark, scratch):
 
 
 def test_ingest_command_publishes_comments(spark, small, scratch):
-    from stancewire.sources.schemas import COMMENT_MESSAGE
-
     for name in ("post_feed", "comment_feed", "communities"):
         read_table(spark, small, name).write.parquet(os.path.join(scratch, name))
     out = os.path.join(scratch, "out")
@@ -354,3 +351,26 @@ def test_ingest_command_publishes_comments(spark, small, scratch):
                  "--checkpoint", os.path.join(scratch, "ckpt")])
     got = {r.id: tuple(r) for r in ingest.read_published(spark, out, "comments", COMMENT_MESSAGE).collect()}
     assert got == brute_force_comment_ingest(spark, small)
+
+
+def test_missed_comments_are_published_once(spark, small, scratch):
+    """Half of the comments are ingested, the catch-up runs twice, then the other half arrives."""
+    names = streams._tracked(spark, small)
+    landed, out, ckpt = read_table(spark, small, "comment_feed"), os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    _cut(landed, scratch, 2)
+    counts.drain([ingest.run_post_ingest(stream_table(spark, small, "post_feed"), out, ckpt, names)])
+    halves = [spark.read.schema(landed.schema).parquet(os.path.join(scratch, f"chunk={i}")) for i in range(2)]
+    ingest.ingest_comment_batch(halves[0], 0, out, names, posts_until=LATER)
+    wanted = {r.id: r for r in feed.ingest_comment_feed(spark, small).collect()}
+
+    def published(kind):
+        return [r.id for r in ingest.read_published(spark, out, kind, COMMENT_MESSAGE).collect()]
+
+    first = set(published("comments"))
+    missed = streams.publish_missed_comments(spark, small, out).collect()
+    assert {r.id: r for r in missed} == {key: row for key, row in wanted.items() if key not in first}
+    assert len(missed) == len({r.id for r in missed}) > 0
+    assert streams.publish_missed_comments(spark, small, out).count() == len(missed)
+    ingest.ingest_comment_batch(halves[1], 1, out, names, posts_until=LATER)
+    every = published("comments") + published("missed_comments")
+    assert len(every) == len(set(every)) and set(wanted) <= set(every)
