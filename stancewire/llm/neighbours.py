@@ -13,7 +13,7 @@ from stancewire.llm.groups import bounds, whole_groups
 from stancewire.llm.storage import keep
 from stancewire.session import ship_package
 
-BLOCK_ROWS = 4_000  # larger buckets are searched in several blocks, and smaller groups whole
+BLOCK_ROWS = 4_000  # larger buckets are searched in several blocks
 QUERY_ROWS = 500
 FOUND_ROWS = 400_000
 SAMPLE_ROWS = 2_000  # sent to every task, to know early which candidates cannot be among the nearest found
@@ -103,15 +103,14 @@ def group_scales(lengths: list[float]) -> np.ndarray:
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 6, functions: int = 8,
-                       width: float = 3.0, probes: int = 18, seed: int = 11) -> DataFrame:
+                       width: float = 3.0, probes: int = 24, seed: int = 11) -> DataFrame:
     """The ``k`` rows with the largest inner product found for every query row.
 
     Vectors are grouped by length, scaled so that the longest of their group has length 1,
     and get one more component that brings each to length 1: nearness in space then follows
     the inner product. Every row enters one bucket of each table. A query visits ``probes``
-    buckets of each table in every group, those with the best estimated chance first; a group
-    of at most ``BLOCK_ROWS`` rows is a single bucket. A query that finds fewer than ``k`` is
-    compared with all rows. Candidates are ranked by the exact product of the original
+    buckets of each table in every group, those with the best estimated chance first. A query
+    that finds fewer than ``k`` is compared with all rows. Candidates are ranked by the exact product of the original
     vectors. A bucket of many rows or queries is searched in blocks of about ``BLOCK_ROWS``
     of each, so no task needs to hold more at a time. Of ``SAMPLE_ROWS`` fixed rows,
     those in a query's buckets are looked at first: if ``k`` of them are nearer than some
@@ -129,11 +128,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables
     rows = rows.withColumn("largest", largest).withColumn(
         "length", F.col("largest") * F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + (x / F.col("largest")) ** 2)))
     lengths = rows.groupBy(F.floor(F.log2("length") * 8)).agg(
-        F.max("length").alias("longest"), F.count(F.lit(1)).alias("n"), F.first(F.size("embedding")).alias("dims")).collect()
+        F.max("length").alias("longest"), F.first(F.size("embedding")).alias("dims")).collect()
     scales, dims = group_scales([r.longest for r in lengths]), lengths[0].dims if lengths else 1
-    sizes = np.bincount(np.searchsorted(scales, [r.longest for r in lengths]), [r.n for r in lengths], len(scales))
-    # a small group has one bucket, the first of all that others have
-    small = sizes <= BLOCK_ROWS
 
     def hash_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = BucketHasher(dims, tables, functions, width, probes, seed)
@@ -143,17 +139,14 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables
                 group = np.minimum(np.searchsorted(scales, part["length"].to_numpy()), len(scales) - 1)
                 points = part["embedding"].flatten().to_numpy(zero_copy_only=False).reshape(-1, dims) / scales[group][:, None]
                 rest = np.sqrt(np.maximum(0, 1 - (points**2).sum(axis=1)))
-                own = np.where(small[group][:, None], 0, hasher.own(np.column_stack([points, rest]))) + (group * GROUP)[:, None]
-                enters = ~small[group][:, None] | (np.arange(tables) == 0)
+                own = hasher.own(np.column_stack([points, rest])) + (group * GROUP)[:, None]
                 asks = part["asks"].to_numpy(zero_copy_only=False).astype(bool)
                 seek = points[asks] / np.linalg.norm(points[asks], axis=1, keepdims=True)
-                likely = hasher.likely(np.column_stack([seek, np.zeros(len(seek))]))[:, None]
-                likely = np.where(small[:, None], 0, likely) + (np.arange(len(scales)) * GROUP)[:, None]
-                visits = ~small[:, None] | (np.arange(likely.shape[2]) == 0)
-                likely, visited = likely[:, visits], np.where(asks, visits.sum(), 0)
+                likely = hasher.likely(np.column_stack([seek, np.zeros(len(seek))]))[:, None] + (np.arange(len(scales)) * GROUP)[:, None]
+                visited = np.where(asks, likely.shape[1] * likely.shape[2], 0)
                 yield pa.RecordBatch.from_arrays(
                     [part["vec_id"], part["embedding"], part["asks"],
-                     pa.ListArray.from_arrays(np.append(0, np.cumsum(enters.sum(axis=1))).astype(np.int32), own[enters]),
+                     pa.ListArray.from_arrays((np.arange(part.num_rows + 1) * tables).astype(np.int32), own.ravel()),
                      pa.ListArray.from_arrays(np.append(0, np.cumsum(visited)).astype(np.int32), likely.ravel())],
                     names=["vec_id", "embedding", "asks", "own", "likely"])
 
@@ -161,7 +154,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables
         hash_rows, "vec_id long, embedding array<double>, asks boolean, own array<long>, likely array<long>"), "buckets")
     some = hashed.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("vec_id", "embedding", "own").collect()
     sample = spark.sparkContext.broadcast((np.array([r.vec_id for r in some]), np.array([r.embedding for r in some]).reshape(-1, dims),
-                                           np.array([(r.own * tables)[:tables] for r in some]).reshape(-1, tables)))
+                                           np.array([r.own for r in some]).reshape(-1, tables)))
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, points, own = sample.value

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,8 @@ from stancewire.llm.storage import keep
 from stancewire.session import ship_package
 
 SEED = 42
-PREFIX_BITS = 10
+GROUP_ROWS = 50_000  # fingerprints that a group has on average, at most
+PREFIX_BITS = range(10, 41)
 MAX_VARIANTS = 4_000_000  # generated at once in a task
 HASHES_AT_ONCE = 1 << 16
 
@@ -96,7 +98,13 @@ def colliding(origin: np.ndarray, base: np.ndarray, left: np.ndarray, bits: int)
     return np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
 
 
-def close_pairs(prints: DataFrame, max_distance: int = 4, prefix_bits: int = PREFIX_BITS) -> DataFrame:
+def prefix_length(prints: int, radius: int) -> int:
+    """How many bits divide so many fingerprints into groups of at most ``GROUP_ROWS`` on average."""
+    sent = (sum(comb(bits, n) for n in range(radius + 1)) for bits in PREFIX_BITS)
+    return next((bits for bits, copies in zip(PREFIX_BITS, sent) if prints * copies <= GROUP_ROWS << bits), PREFIX_BITS[-1])
+
+
+def close_pairs(prints: DataFrame, max_distance: int = 4, prefix_bits: int | None = None) -> DataFrame:
     """Links between different fingerprints at ``max_distance`` or fewer bits: ``a``, ``b``.
 
     Two such fingerprints both reach some 64-bit value by flipping at most half of
@@ -107,15 +115,19 @@ def close_pairs(prints: DataFrame, max_distance: int = 4, prefix_bits: int = PRE
 
     Variants are shuffled by their first ``prefix_bits`` bits: a fingerprint is sent once
     for each prefix that its variants have, and the receiving task makes the rest. More
-    bits make smaller groups and more rows; the result is the same.
+    bits make smaller groups and more rows; the result is the same. By default their number
+    follows that of the fingerprints, so that groups stay as small when the corpus grows.
     """
     if max_distance % 2:
         raise ValueError("max_distance must be even: variants lie within half of it")
     ship_package(prints.sparkSession)
-    radius, low = max_distance // 2, 64 - prefix_bits
+    different, radius = prints.select("fingerprint").distinct(), max_distance // 2
+    if prefix_bits is None:
+        prefix_bits = prefix_length(different.count(), radius)
+    low = 64 - prefix_bits
     masks = [int(m) for m in flips(prefix_bits, radius)]
-    prefix = F.shiftrightunsigned("fingerprint", low).cast("int")
-    buckets = F.explode(F.array(*[prefix.bitwiseXOR(F.lit(m)) for m in masks])).alias("bucket")
+    prefix = F.shiftrightunsigned("fingerprint", low)
+    buckets = F.explode(F.array(*[prefix.bitwiseXOR(F.lit(m).cast("long")) for m in masks])).alias("bucket")
 
     def meet(key: tuple, rows: pa.Table) -> pa.Table:
         origin = rows["fingerprint"].to_numpy().view(np.uint64)
@@ -125,7 +137,7 @@ def close_pairs(prints: DataFrame, max_distance: int = 4, prefix_bits: int = PRE
         pairs = colliding(origin, base, radius - spent, low).view(np.int64)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    found = (prints.select("fingerprint").distinct().select("fingerprint", buckets)
+    found = (different.select("fingerprint", buckets)
              .groupBy("bucket").applyInArrow(meet, "a long, b long"))
     return found.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance).distinct()
 
