@@ -1,8 +1,8 @@
 """Stance labels from a fine-tuned transformer that was exported to ONNX.
 
 The network and its word pieces are values, sent to the executors once. Each task loads them
-once and then encodes and scores its prompts in Arrow batches, so memory follows the batch and
-not the table.
+once and then encodes and scores its prompts a few at a time, so memory follows neither the
+table nor the size of its Arrow batches.
 """
 
 from __future__ import annotations
@@ -18,6 +18,14 @@ from ..functions.labels import decode_logits
 from ..session import ship_package
 
 TOGETHER = 32  # prompts that are padded to one length and scored at a time
+ENCODED = 256  # texts whose word pieces a task holds at a time
+
+
+def in_parts(batches: Iterator[pd.Series], size: int) -> Iterator[pd.Series]:
+    """The same values in the same order, at most ``size`` at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), size):
+            yield batch.iloc[start:start + size]
 
 
 def encode_texts(df: DataFrame, column: str, vocabulary: Sequence[str], max_length: int = MAX_PROMPT_TOKENS) -> DataFrame:
@@ -36,7 +44,7 @@ def encode_texts(df: DataFrame, column: str, vocabulary: Sequence[str], max_leng
 
         pieces = BertWordPieceTokenizer({piece: i for i, piece in enumerate(shared.value)}, lowercase=True, strip_accents=True)
         pieces.enable_truncation(max_length)
-        for texts in batches:
+        for texts in in_parts(batches, ENCODED):
             found = pieces.encode_batch(texts.fillna("").tolist())
             cut = [sum(len(rest.ids) - 2 for rest in one.overflowing) for one in found]
             yield pd.DataFrame({"input_ids": [one.ids for one in found], "attention_mask": [one.attention_mask for one in found],

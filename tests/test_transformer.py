@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import onnxruntime
+import pandas as pd
 import pytest
 
 from stancewire.config import LABELS
-from stancewire.operators.transformer import TransformerScorer, encode_texts
+from stancewire.operators.transformer import ENCODED, TransformerScorer, encode_texts, in_parts
 from stancewire.plans import models, topic
 
 PIECES = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]", "the", "war", "##s", "w", "##a", "##r", "a", "##t", "s", "t"]
@@ -25,6 +26,14 @@ def test_word_pieces_and_truncation(spark):
     assert out[3].input_ids == [ids["[CLS]"], ids["the"], ids["[SEP]"]]
 
 
+def test_a_large_batch_is_encoded_in_parts(spark):
+    parts = list(in_parts(iter([pd.Series(range(5)), pd.Series([], dtype=int), pd.Series(range(5, 7))]), 2))
+    assert [part.tolist() for part in parts] == [[0, 1], [2, 3], [4], [5, 6]]
+    texts = spark.range(0, 3 * ENCODED + 1, 1, 1).selectExpr("id", "repeat('war ', cast(id % 7 as int)) as text")
+    out = encode_texts(texts, "text", PIECES).collect()
+    assert [(r.id, r.n_tokens) for r in out] == [(i, i % 7 + 2) for i in range(3 * ENCODED + 1)]
+
+
 def test_every_message_gets_the_scores_of_its_prompt(spark, small):
     stored = models.exported_model(spark, small)
     session = onnxruntime.InferenceSession(bytes(stored.model), providers=["CPUExecutionProvider"])
