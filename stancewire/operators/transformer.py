@@ -80,6 +80,7 @@ class TransformerScorer:
 
             options = onnxruntime.SessionOptions()
             options.intra_op_num_threads = 1  # Spark runs a task on every core
+            options.enable_cpu_mem_arena = False  # it would keep the memory of every length of prompt
             session = onnxruntime.InferenceSession(shared.value, options, providers=["CPUExecutionProvider"])
             for ids, masks in batches:
                 # Prompts of like length together, so that little of the work is padding.
