@@ -105,9 +105,14 @@ def on_topic_landings(landings: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def with_parent_text(landings: DataFrame, comments: DataFrame) -> DataFrame:
-    """Add ``parent_content``, the parent's text as it was when the reply landed."""
-    parents = _holding(comments, "comment_id", {"body": "parent_content"})
-    return landings.join(parents, _holds(records.parent_comment_id(F.col("parent_id"))), "left").drop("_key", "_start", "_end")
+    """Add ``parent_content``, the parent's text as it was when the reply landed.
+
+    Comments that answer the post itself stay out of the join: without a parent's id, all of
+    them would meet in one task.
+    """
+    parents, parent = _holding(comments, "comment_id", {"body": "parent_content"}), records.parent_comment_id(F.col("parent_id"))
+    replies = landings.where(parent.isNotNull()).join(parents, _holds(parent), "left").drop("_key", "_start", "_end")
+    return replies.unionByName(landings.where(parent.isNull()).withColumn("parent_content", F.lit(None).cast("string")))
 
 
 def ingest_post_batch(batch: DataFrame, batch_id: int, out: str, names, keywords) -> None:

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 import time
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -374,3 +375,21 @@ def test_missed_comments_are_published_once(spark, small, scratch):
     ingest.ingest_comment_batch(halves[1], 1, out, names, posts_until=LATER)
     every = published("comments") + published("missed_comments")
     assert len(every) == len(set(every)) and set(wanted) <= set(every)
+
+
+def test_comments_without_a_parent_are_spread_over_the_tasks(spark):
+    when, off = dt.datetime(2024, 3, 8), {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    parent = F.when(F.col("id") % 10 == 0, F.lit("t1_c1")).otherwise(F.lit("t3_p"))
+    landings = spark.range(0, 1000, 1, 4).select(F.concat(F.lit("c"), "id").alias("comment_id"), parent.alias("parent_id"),
+                                                 F.lit(when).alias("fetched_at"))
+    texts = spark.createDataFrame([("c1", when, "text")], ingest.COMMENT_BODIES)
+    before = {key: spark.conf.get(key) for key in off}
+    try:
+        for key, value in off.items():
+            spark.conf.set(key, value)
+        found = ingest.with_parent_text(landings, texts).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert {r.comment_id: r.parent_content for r in found} == {f"c{i}": None if i % 10 else "text" for i in range(1000)}
+    assert max(Counter(r.task for r in found).values()) < 300
