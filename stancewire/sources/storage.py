@@ -113,10 +113,15 @@ class BatchLog:
                 return number, buckets, folder, batches
         return 0, BUCKETS, f"{self.path}/generation=0-{BUCKETS}", []
 
+    def is_empty(self) -> bool:
+        """Whether no batch has been written yet."""
+        return not self.generation()[3]
+
     def _write(self, rows: DataFrame, folder: str, batch_id: int, buckets: int) -> None:
         rows = rows.select(*self.columns)
         if self.key:
-            rows = rows.withColumn("bucket", bucket_of(F.col(self.key), buckets)).repartition("bucket")
+            # Rebalancing writes a large bucket in several tasks, and small ones together.
+            rows = rows.withColumn("bucket", bucket_of(F.col(self.key), buckets)).hint("rebalance", F.col("bucket"))
         write_once(rows, f"{folder}/batch_id={batch_id}", partition_by="bucket" if self.key else None)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:

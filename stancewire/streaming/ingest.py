@@ -58,6 +58,8 @@ def published_ids(spark: SparkSession, out: str, kind: str) -> BatchLog:
 
 def not_published(rows: DataFrame, key: str, log: BatchLog, batch_id: int | None = None) -> DataFrame:
     """Rows whose ``key`` no earlier batch (or none at all) has published."""
+    if log.is_empty():
+        return rows
     done = log.read(rows.select(key), before=batch_id).select(F.col("id").alias(key))
     return rows.join(done, key, "left_anti")
 

@@ -56,6 +56,18 @@ def test_folding_keeps_the_rows_and_spreads_them(spark, scratch, monkeypatch):
     assert {r.name for r in log.read().collect()} == expected
 
 
+def test_a_large_bucket_is_written_by_several_tasks(spark, scratch):
+    log, size = storage.BatchLog(spark, scratch, WORDS, "name"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "20k")
+    try:
+        log.append(spark.range(0, 100_000, 1, 8).select(F.lit("same").alias("name"), F.hash("id").alias("size")), 0)
+    finally:
+        spark.conf.set(size, before)
+    assert log.read().select("size").distinct().count() > 99_000
+    assert log.read().select(F.input_file_name()).distinct().count() > 1
+
+
 def test_upserts_are_the_same_after_folding(spark, scratch, medium, monkeypatch):
     batches = read_table(spark, medium, "count_batches")
     most, found = batches.agg(F.max("batch_id")).first()[0] + 1, []
