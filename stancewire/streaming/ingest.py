@@ -39,6 +39,7 @@ COMMENT_BODIES = T.StructType().add("comment_id", "string").add("fetched_at", "t
 POST_LANDINGS = (T.StructType().add("post_id", "string").add("fetched_at", "timestamp").add("title", "string")
                  .add("selftext", "string").add("relevant", "boolean"))
 IDS = T.StructType().add("id", "string")
+THREAD_ROWS = 20_000  # landings of one thread that a task joins with its post; larger threads are divided
 
 
 def post_log(spark: SparkSession, out: str) -> BatchLog:
@@ -94,16 +95,31 @@ def _holds(key) -> Column:
             & (F.col("_end").isNull() | (F.col("fetched_at") < F.col("_end"))))
 
 
+def _with_parts(rows: DataFrame, thread: Column, large: DataFrame) -> DataFrame:
+    """Add ``_parts``, into how many parts the row's thread is divided."""
+    found = rows.join(F.broadcast(large), thread == F.col("_large"), "left")
+    return found.withColumn("_parts", F.coalesce("_parts", F.lit(1))).drop("_large")
+
+
 def on_topic_landings(landings: DataFrame, posts: DataFrame) -> DataFrame:
     """Per comment id its first landing in a thread that was on the topic then, with the thread's text.
 
     ``posts``: ``post_id, fetched_at, title, selftext, relevant`` of every landing of the
     threads' posts. Each holds until the next one of its id, so a comment meets one landing
     of its post, however often that was fetched.
+
+    One thread can hold a tenth of all comments, which would meet in one task. Large threads
+    are therefore divided, and each part meets a copy of the post. There is at most one of
+    them for ``THREAD_ROWS`` landings, so every task gets their list.
     """
     threads = _holding(posts, "post_id", {"title": "submission_title", "selftext": "submission_text", "relevant": "_relevant"})
-    joined = landings.join(threads.where("_relevant"), _holds(records.thread_id(F.col("link_id"))))
-    return records.first_landing(joined.drop("_key", "_start", "_end", "_relevant"), "comment_id")
+    thread = records.thread_id(F.col("link_id"))
+    large = landings.groupBy(thread.alias("_large")).agg(F.ceil(F.count("*") / THREAD_ROWS).alias("_parts")).where("_parts > 1")
+    dealt = _with_parts(landings, thread, large).withColumn("_part", F.pmod(F.xxhash64("comment_id", "fetched_at"), "_parts"))
+    copies = _with_parts(threads.where("_relevant"), F.col("_key"), large).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)))
+    joined = dealt.drop("_parts").join(copies, _holds(thread) & (F.col("_part") == F.col("_copy")))
+    return records.first_landing(joined.select(*landings.columns, "submission_title", "submission_text"), "comment_id")
 
 
 def with_parent_text(landings: DataFrame, comments: DataFrame) -> DataFrame:

@@ -393,3 +393,33 @@ def test_comments_without_a_parent_are_spread_over_the_tasks(spark):
             spark.conf.set(key, value)
     assert {r.comment_id: r.parent_content for r in found} == {f"c{i}": None if i % 10 else "text" for i in range(1000)}
     assert max(Counter(r.task for r in found).values()) < 300
+
+
+def test_the_comments_of_a_large_thread_meet_their_post_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "THREAD_ROWS", 100)
+    first, later = dt.datetime(2024, 3, 8), dt.datetime(2024, 3, 9)
+    off = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}
+    number = F.col("id")
+    landings = spark.range(0, 2000, 1, 4).select(
+        F.concat(F.lit("c"), number).alias("comment_id"), F.when(number % 10 == 0, F.concat(F.lit("t3_s"), number)).otherwise("t3_large").alias("link_id"),
+        F.when(number % 2 == 0, F.lit(first)).otherwise(F.lit(later)).alias("fetched_at"))
+    small = landings.where("link_id != 't3_large'").select(F.substring("link_id", 4, 9).alias("post_id"), F.lit(first).alias("fetched_at"),
+                                                            F.lit("small").alias("title"), F.lit("").alias("selftext"), F.lit(True).alias("relevant"))
+    posts = small.unionByName(spark.createDataFrame([("large", first, "old", "", True), ("large", later, "new", "", True)], ingest.POST_LANDINGS))
+    before = {key: spark.conf.get(key) for key in off}
+    tasks = []
+
+    def watched(joined, key):
+        tasks.extend(r[0] for r in joined.where("link_id = 't3_large'").select(F.spark_partition_id()).collect())
+        return joined
+
+    monkeypatch.setattr(ingest.records, "first_landing", watched)
+    try:
+        for key, value in off.items():
+            spark.conf.set(key, value)
+        found = {r.comment_id: r.submission_title for r in ingest.on_topic_landings(landings, posts).collect()}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert found == {f"c{i}": "small" if i % 10 == 0 else "old" if i % 2 == 0 else "new" for i in range(2000)}
+    assert len(tasks) == 1800 and max(Counter(tasks).values()) < 900
